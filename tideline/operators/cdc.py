@@ -167,3 +167,12 @@ def key_history(rows: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("op") == "delete", 1)).alias("deletes"),
                  F.max_by("op", order).alias("last_op"))
             .withColumn("alive", F.col("last_op") == "upsert"))
+
+
+def batch_changes(records: DataFrame, database: str) -> DataFrame:
+    """Last change per (tbl, key) in one micro-batch: tbl, key, op, row."""
+    rows = with_message_ts(change_rows(for_database(decode_changes(records), database)))
+    order = F.struct("partition", "offset", "pos")
+    return (rows.groupBy("tbl", "key")
+            .agg(F.max_by(F.struct("op", "row"), order).alias("last"))
+            .select("tbl", "key", F.col("last.op").alias("op"), F.col("last.row").alias("row")))

@@ -158,7 +158,8 @@ def _ordered(df: DataFrame, spec: TableSpec) -> DataFrame:
 def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str,
              touched: list[tuple] | None) -> None:
     """Write ``merged`` to staging, then replace the touched partitions."""
-    merged = _ordered(merged, spec)
+    # INSERT matches columns by position, so follow the table's own order.
+    merged = merged.select(*read_table(spark, spec).columns)
     staging = _staging_path(spec, token)
     if not _exists(spark, f"{staging}/_SUCCESS"):
         merged.write.mode("overwrite").parquet(staging)
@@ -280,68 +281,83 @@ def _restrict(old: DataFrame, spec: TableSpec, touched: list[tuple]) -> DataFram
     return old.filter(cond)
 
 
-def upsert(spark: SparkSession, df: DataFrame, spec: TableSpec,
-           seq: str | None = None, token: str | None = None) -> None:
-    """Add new identities and replace the whole stored row of existing ones.
-
-    Incoming rows are first reduced to one per identity (greatest
-    ``order_by``, then lowest ``seq``).  An incoming row replaces the stored
-    row even when its ordering value is older.  Only partitions that receive
-    a row are read and rewritten; their old rows are kept by an anti join.
+def _delete_scope(old: DataFrame, deletes: DataFrame, spec: TableSpec):
+    """Split delete keys into exact identities and keys to remove anywhere."""
+    keys = list(spec.keys)
+    parts = [c for c in spec.partition_by if c in deletes.columns]
+    if not parts:
+        return None, deletes.select(*keys).distinct()
+    given = F.col(parts[0]).isNotNull()
+    for c in parts[1:]:
+        given = given & F.col(c).isNotNull()
+    exact = deletes.filter(given).select(*spec.identity).distinct()
+    anywhere = deletes.filter(~given).select(*keys).distinct()
+    return exact, anywhere
+
+
+def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None,
+          deletes: DataFrame | None = None, seq: str | None = None,
+          token: str | None = None) -> None:
+    """Apply one write: upsert ``upserts``, then remove the ``deletes`` keys.
+
+    Upserts are reduced to one row per identity (greatest ``order_by``, then
+    lowest ``seq``) and replace the whole stored row, even an older one.
+    A delete row that carries partition values removes that identity; one
+    whose partition values are null (or absent) removes the key from every
+    partition.  Deletes apply after the upserts of the same write.  Only the
+    partitions that receive a row or lose one are read and rewritten, and
+    the whole change is published with one overwrite.
     """
-    rows = _dedupe(df, spec, seq)
-    create_table(spark, spec, _ordered(rows, spec).schema)
+    rows = _dedupe(upserts, spec, seq) if upserts is not None else None
+    if rows is not None:
+        create_table(spark, spec, _ordered(rows, spec).schema)
+    elif not spark.catalog.tableExists(_quote(spec.name)):
+        return
     old = read_table(spark, spec)
+    if rows is not None:
+        rows = rows.select(*old.columns)
     token = token or uuid.uuid4().hex
+    exact = anywhere = None
+    if deletes is not None:
+        exact, anywhere = _delete_scope(old, deletes, spec)
+
+    touched: list[tuple] | None = None
+    scope = old
     if spec.partition_by:
-        touched = _touched(rows, spec)
+        hit = [rows] if rows is not None else []
+        if anywhere is not None:
+            hit.append(old.join(anywhere, list(spec.keys), "left_semi"))
+        if exact is not None:
+            hit.append(old.join(exact, spec.identity, "left_semi"))
+        found: set[tuple] = set()
+        for h in hit:
+            found.update(_touched(h, spec))
+        touched = sorted(found, key=lambda t: tuple("" if v is None else v for v in t))
         if not touched:
             return
-        old = _restrict(old, spec, touched)
-    else:
-        touched = None
-    kept = old.join(rows.select(*spec.identity), spec.identity, "left_anti")
-    merged = kept.unionByName(rows.select(*old.columns))
+        scope = _restrict(old, spec, touched)
+
+    merged = scope
+    if rows is not None:
+        merged = (merged.join(rows.select(*spec.identity), spec.identity, "left_anti")
+                  .select(*old.columns).unionByName(rows))
+    if anywhere is not None:
+        merged = merged.join(anywhere, list(spec.keys), "left_anti").select(*old.columns)
+    if exact is not None:
+        merged = merged.join(exact, spec.identity, "left_anti").select(*old.columns)
     _publish(spark, spec, merged, token, touched)
 
 
+def upsert(spark: SparkSession, df: DataFrame, spec: TableSpec,
+           seq: str | None = None, token: str | None = None) -> None:
+    """Add new identities and replace the whole stored row of existing ones."""
+    merge(spark, spec, upserts=df, seq=seq, token=token)
+
+
 def delete(spark: SparkSession, keys_df: DataFrame, spec: TableSpec,
            token: str | None = None) -> None:
-    """Remove rows by key.
-
-    ``keys_df`` holds the key columns and, optionally, partition columns.  A
-    row with partition values removes that identity only; a row whose
-    partition values are null (or absent) removes the key from every
-    partition.  Unknown keys change nothing.
-    """
-    old = read_table(spark, spec)
-    token = token or uuid.uuid4().hex
-    keys = list(spec.keys)
-    parts = [c for c in spec.partition_by if c in keys_df.columns]
-    if parts:
-        exact = keys_df.filter(F.greatest(*[F.col(c).isNotNull() for c in parts])
-                               if len(parts) > 1 else F.col(parts[0]).isNotNull())
-        anywhere = keys_df.filter(F.col(parts[0]).isNull())
-    else:
-        exact = None
-        anywhere = keys_df
-    hit_any = old.join(anywhere.select(*keys).distinct(), keys, "left_semi")
-    hits = hit_any
-    if exact is not None:
-        hit_exact = old.join(exact.select(*spec.identity).distinct(), spec.identity, "left_semi")
-        hits = hit_any.unionByName(hit_exact)
-    if spec.partition_by:
-        touched = _touched(hits, spec)
-        if not touched:
-            return
-        scope = _restrict(old, spec, touched)
-    else:
-        touched = None
-        scope = old
-    kept = scope.join(anywhere.select(*keys).distinct(), keys, "left_anti")
-    if exact is not None:
-        kept = kept.join(exact.select(*spec.identity).distinct(), spec.identity, "left_anti")
-    _publish(spark, spec, kept, token, touched)
+    """Remove rows by key; unknown keys change nothing (see ``merge``)."""
+    merge(spark, spec, deletes=keys_df, token=token)
 
 
 def query_table(spark: SparkSession, spec: TableSpec, view: str, sql: str) -> DataFrame:
