@@ -11,6 +11,7 @@ from tideline.operators import readings as R
 from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.sinks import files as file_sinks
 from tideline.sinks import stores
+from tideline.sources.sql import read_jdbc
 from tideline.sources.topics import read_records, stream_records
 from tideline.streaming.runner import run_to_end
 
@@ -282,5 +283,5 @@ def sensor_last_temperature_sql(spark: SparkSession, root: str) -> DataFrame:
     rows = readings(spark, root).select("id", F.col("temperature").alias("temp"), "offset")
     stores.upsert_jdbc(spark, rows, url, "sensor", ["id"], "offset",
                        column_types="id VARCHAR(256)")
-    return stores.read_jdbc(spark, url, "sensor").select(
+    return read_jdbc(spark, url, "sensor").select(
         F.col("ID").alias("id"), F.col("TEMP").alias("temp"))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +32,53 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_library(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def _package_zip() -> tuple[bytes, str]:
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join("tideline", os.path.relpath(full, root))
+                    z.writestr(zipfile.ZipInfo(arc, (2020, 1, 1, 0, 0, 0)),
+                               open(full, "rb").read())
+    data = buf.getvalue()
+    return data, hashlib.sha1(data).hexdigest()[:12]
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (``addPyFile``).
+
+    Jobs that run Python on executors (the workbook parser, store clients)
+    need the package there.  It is zipped once per application into the
+    shared folder, so every executor can fetch it.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    data, digest = _package_zip()
+    path = f"{shared_dir(spark)}/tideline/_lib/tideline-{digest}.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        out = fs.create(jpath, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
+
+
 def build_session(master: str | None = None, app: str = "tideline",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

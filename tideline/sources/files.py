@@ -38,14 +38,17 @@ def stream_lines(spark: SparkSession, source: str, fmt: str = "text",
 
 
 def read_files(spark: SparkSession, root: str, pattern: str, suffix: str = ".parquet",
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", schema: T.StructType | str | None = None) -> DataFrame:
     """Data files under ``root`` chosen by a directory ``pattern`` and suffix.
 
     ``pattern`` is a glob over the partition directory (for example
     ``partition_date=2026-03-1*``); ``basePath`` keeps the partition column
     parsed from the directory name, and ``pathGlobFilter`` picks the files.
+    A ``schema`` that lists the partition column fixes its type (otherwise
+    Spark infers one from the directory names).
     """
-    return (spark.read.format(fmt).option("basePath", root)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return (reader.format(fmt).option("basePath", root)
             .option("pathGlobFilter", f"*{suffix}")
             .load(f"{root.rstrip('/')}/{pattern}"))
 
