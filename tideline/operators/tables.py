@@ -25,7 +25,7 @@ import re
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]{0,127}$")
@@ -161,8 +161,18 @@ def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str
     # INSERT matches columns by position, so follow the table's own order.
     merged = merged.select(*read_table(spark, spec).columns)
     staging = _staging_path(spec, token)
+    written = None
     if not _exists(spark, f"{staging}/_SUCCESS"):
-        merged.write.mode("overwrite").parquet(staging)
+        if spec.partition_by:
+            # The partition values written are observed during the write
+            # itself (a set bounded by the partitions touched).
+            seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
+            part_text = F.struct(*[F.col(c).cast("string").alias(c) for c in spec.partition_by])
+            merged.observe(seen, F.collect_set(part_text).alias("parts")) \
+                .write.mode("overwrite").parquet(staging)
+            written = {tuple(r) for r in (seen.get.get("parts") or [])}
+        else:
+            merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging)
     view = f"tideline_staged_{uuid.uuid4().hex[:10]}"
     staged.createOrReplaceTempView(view)
@@ -177,7 +187,8 @@ def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str
                           f"SELECT * FROM {view}")
             # Partitions the change touched that now hold no row.
             if touched:
-                written = set(_touched(staged, spec))
+                if written is None:
+                    written = set(_touched(staged, spec))
                 types = dict(staged.dtypes)
                 data_cols = ", ".join(_quote(c) for c in staged.columns
                                       if c not in spec.partition_by)
@@ -190,7 +201,9 @@ def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str
                         spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({pspec}) "
                                   f"SELECT {data_cols} FROM {view} WHERE false")
                     spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({pspec})")
-        sync_catalog(spark, spec)
+        # INSERT registers new partitions itself; cached file listings of
+        # this session are refreshed.
+        spark.sql(f"REFRESH TABLE {target}")
     finally:
         spark.catalog.dropTempView(view)
         _remove_staging(spark, staging)
@@ -324,15 +337,18 @@ def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None
     touched: list[tuple] | None = None
     scope = old
     if spec.partition_by:
-        hit = [rows] if rows is not None else []
+        parts = list(spec.partition_by)
+        hit = [rows.select(*parts)] if rows is not None else []
         if anywhere is not None:
-            hit.append(old.join(anywhere, list(spec.keys), "left_semi"))
+            hit.append(old.join(anywhere, list(spec.keys), "left_semi").select(*parts))
         if exact is not None:
-            hit.append(old.join(exact, spec.identity, "left_semi"))
-        found: set[tuple] = set()
-        for h in hit:
-            found.update(_touched(h, spec))
-        touched = sorted(found, key=lambda t: tuple("" if v is None else v for v in t))
+            hit.append(old.join(exact, spec.identity, "left_semi").select(*parts))
+        every = hit[0]
+        for h in hit[1:]:
+            every = every.unionByName(h)
+        # One job finds every partition the write touches.
+        touched = sorted(_touched(every, spec),
+                         key=lambda t: tuple("" if v is None else v for v in t))
         if not touched:
             return
         scope = _restrict(old, spec, touched)

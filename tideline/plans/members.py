@@ -68,18 +68,18 @@ def maintain(spark: SparkSession, root: str, work: str) -> TableSpec:
     w = writes(spark, root).select(*COLUMNS)
     d = deletes(spark, root)
     # Write numbers only: a handful of values, not data rows.
-    numbers = sorted({r[0] for r in w.select("write_no").distinct().collect()}
-                     | {r[0] for r in d.select("write_no").distinct().collect()})
-    for n in numbers:
-        batch = w.filter(F.col("write_no") == n)
+    written = {r[0] for r in w.select("write_no").distinct().collect()}
+    removed = {r[0] for r in d.select("write_no").distinct().collect()}
+    for n in sorted(written | removed):
+        batch = w.filter(F.col("write_no") == n) if n in written else None
+        gone = (d.filter(F.col("write_no") == n).select("member_id", "ts")
+                if n in removed else None)
         if n == 0:
             overwrite(spark, batch, spec, seq="seq", token=f"write-{n}")
-            gone = d.filter(F.col("write_no") == n)
-            merge(spark, spec, deletes=gone.select("member_id", "ts"), token=f"delete-{n}")
+            if gone is not None:
+                merge(spark, spec, deletes=gone, token=f"delete-{n}")
         else:
-            merge(spark, spec, upserts=batch,
-                  deletes=d.filter(F.col("write_no") == n).select("member_id", "ts"),
-                  seq="seq", token=f"write-{n}")
+            merge(spark, spec, upserts=batch, deletes=gone, seq="seq", token=f"write-{n}")
     return spec
 
 

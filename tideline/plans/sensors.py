@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline import session
+from tideline.functions.times import day_partition
 from tideline.operators import readings as R
 from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.sinks import files as file_sinks
 from tideline.sinks import stores
 from tideline.sources.sql import read_jdbc
 from tideline.sources.topics import read_records, stream_records
+from tideline.streaming.merge import upsert_batches
 from tideline.streaming.runner import run_to_end
 
 TABLE = "sensor_feed"
@@ -91,16 +93,6 @@ def stream_readings(stream: DataFrame, dedupe_delay: str | None = "1 hour") -> D
                        F.col("timestamp").alias("record_ts"))
 
 
-def upsert_batches(spec: TableSpec):
-    """``foreachBatch`` function upserting each micro-batch into ``spec``.
-
-    The staging token is the batch id, so a replayed batch reuses its staging
-    copy and leaves the table as it was.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, spec, token=f"batch-{batch_id}")
-    return write
-
 
 def sliding_min_stream(spark: SparkSession, root: str, work: str, time: str,
                        size: str, slide: str, max_files: int | None = None) -> DataFrame:
@@ -113,7 +105,7 @@ def sliding_min_stream(spark: SparkSession, root: str, work: str, time: str,
     stream = stream_readings(record_stream(spark, root, max_files), dedupe_delay=None)
     t = R.reading_time("ts") if time == "ts" else F.col(time)
     agg = R.sliding_min(stream, "id", "temperature", t, size, slide)
-    agg = agg.withColumn("window_date", F.to_date("window_start"))
+    agg = agg.withColumn("window_date", day_partition("window_start"))
     spec = TableSpec(path=f"{work}/result", name=_table_name(work, "sliding_min"),
                      keys=("id", "window_start"), partition_by=("window_date",))
     run_to_end(agg, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),

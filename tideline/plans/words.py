@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import session
+from tideline.functions.times import day_partition
 from tideline.operators import words as W
 from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.schemas import WORD_LINE
 from tideline.sources.files import stream_lines
+from tideline.streaming.merge import upsert_batches
 from tideline.streaming.runner import run_to_end
 
 TABLE = "word_lines"
@@ -68,11 +70,6 @@ def _table_name(work: str, label: str) -> str:
     return f"{label}_{work.rsplit('-', 1)[-1]}"
 
 
-def _upsert_batches(spec: TableSpec):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, spec, token=f"batch-{batch_id}")
-    return write
-
 
 def running_count_stream(spark: SparkSession, root: str, work: str,
                          max_files: int | None = None) -> DataFrame:
@@ -86,7 +83,7 @@ def running_count_stream(spark: SparkSession, root: str, work: str,
     agg = toks.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     spec = TableSpec(path=f"{work}/counts", name=_table_name(work, "running_words"),
                      keys=("word",))
-    run_to_end(agg, f"{work}/checkpoint", foreach_batch=_upsert_batches(spec),
+    run_to_end(agg, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),
                output_mode="update")
     return read_table(spark, spec)
 
@@ -106,10 +103,10 @@ def windowed_count_stream(spark: SparkSession, root: str, work: str, split: str,
     """
     toks = W.tokens(line_stream(spark, root, max_files), split=split, keep=("arrived",))
     agg = (W.windowed_count(toks, "arrived", size, slide)
-           .withColumn("window_date", F.date_format("window_start", "yyyy-MM-dd")))
+           .withColumn("window_date", day_partition("window_start")))
     spec = TableSpec(path=f"{work}/counts", name=_table_name(work, "window_words"),
                      keys=("window_start", "word"), partition_by=("window_date",))
-    run_to_end(agg, f"{work}/checkpoint", foreach_batch=_upsert_batches(spec),
+    run_to_end(agg, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),
                output_mode="update")
     return read_table(spark, spec).drop("window_date")
 
