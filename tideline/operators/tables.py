@@ -211,11 +211,12 @@ def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str
 
 def _literal(value: str | None, dtype: str) -> str:
     # Partition values travel as text (Spark's own rendering, which also
-    # covers dates beyond year 9999) and are cast back to the column type.
+    # covers dates beyond year 9999); a partition spec casts a quoted value
+    # to the column's type.
     if value is None:
         raise ValueError("null partition values are not supported")
     text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"CAST('{text}' AS {dtype})"
+    return f"'{text}'"
 
 
 def overwrite(spark: SparkSession, df: DataFrame, spec: TableSpec,

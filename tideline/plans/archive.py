@@ -57,7 +57,7 @@ def archive_topic(spark: SparkSession, root: str, table: str, work: str,
                   names: list[str], max_files: int | None = None) -> list[TableSpec]:
     """Stream topic dump ``table`` into one archive table per name."""
     session.configure(spark)
-    stream = stream_records(spark, root, glob=f"{table}.parquet", max_per_trigger=max_files)
+    stream = stream_records(spark, root, glob=f"{table}*.parquet", max_per_trigger=max_files)
     suffix = work.rsplit("-", 1)[-1]
     targets = [archive_spec(f"{work}/{n}", f"{n}_{suffix}") for n in names]
     log = progress.watch(spark)
@@ -92,7 +92,7 @@ def relay(spark: SparkSession, root: str, work: str, suffix: str = "hello kafka"
     file sink's commit log makes the relay exactly-once across restarts.
     """
     session.configure(spark)
-    stream = stream_records(spark, root, glob="sensor_feed.parquet", max_per_trigger=max_files)
+    stream = stream_records(spark, root, glob="sensor_feed*.parquet", max_per_trigger=max_files)
     out = append_suffix(stream, suffix).select("value", "partition", "offset", "topic")
     query = write_topic(out.withColumnRenamed("topic", "source_topic"), "sensor-relay",
                         f"{work}/checkpoint", fmt="parquet", target=f"{work}/topic")
@@ -122,7 +122,7 @@ def audit_stream(spark: SparkSession, root: str, work: str,
     not double them.
     """
     session.configure(spark)
-    stream = stream_records(spark, root, glob="sensor_feed.parquet", max_per_trigger=max_files)
+    stream = stream_records(spark, root, glob="sensor_feed*.parquet", max_per_trigger=max_files)
     suffix = work.rsplit("-", 1)[-1]
     ledger = TableSpec(path=f"{work}/ledger", name=f"sensor_ledger_{suffix}",
                        keys=("topic", "offset"), partition_by=("partition",))

@@ -28,7 +28,7 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 def record_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The sensor topic dump in ``root`` read as a stream of records."""
     session.configure(spark)
-    return stream_records(spark, root, glob=f"{TABLE}.parquet", max_per_trigger=max_files)
+    return stream_records(spark, root, glob=f"{TABLE}*.parquet", max_per_trigger=max_files)
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:

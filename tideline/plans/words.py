@@ -34,7 +34,7 @@ def line_stream(spark: SparkSession, root: str, max_files: int | None = None,
     """
     session.configure(spark)
     raw = stream_lines(spark, root, fmt="parquet", schema=WORD_LINE,
-                       glob=f"{TABLE}.parquet", max_files_per_trigger=max_files)
+                       glob=f"{TABLE}*.parquet", max_files_per_trigger=max_files)
     return (raw.withWatermark("arrived", dedupe_delay)
             .dropDuplicatesWithinWatermark(["line_id"]))
 
