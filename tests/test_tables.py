@@ -2,6 +2,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from tideline import session
 from tideline.operators.tables import TableSpec, delete, merge, overwrite, read_table, upsert
 
 SCHEMA = "id int, name string, ts date, seq long"
@@ -13,7 +14,7 @@ def frame(spark, rows):
 
 
 def spec_for(work, name="people"):
-    return TableSpec(path=f"{work}/{name}", name=f"{name}_{work.rsplit('-', 1)[-1]}",
+    return TableSpec(path=f"{work}/{name}", name=session.table_name(work, name),
                      keys=("id",), partition_by=("ts",), order_by="ts")
 
 
@@ -40,7 +41,7 @@ def test_overwrite_upsert_delete_steps(spark, work):
 
 
 def test_incoming_row_replaces_newer_stored_row(spark, work):
-    spec = TableSpec(path=f"{work}/flat", name=f"flat_{work.rsplit('-', 1)[-1]}",
+    spec = TableSpec(path=f"{work}/flat", name=session.table_name(work, "flat"),
                      keys=("id",), order_by="ts")
     overwrite(spark, frame(spark, [(1, "new", "2010-05-01", 0)]), spec, seq="seq")
     upsert(spark, frame(spark, [(1, "old", "2010-01-01", 1)]), spec, seq="seq")
@@ -98,9 +99,7 @@ def test_merge_reads_only_touched_partitions(spark, work):
     spec = spec_for(work)
     overwrite(spark, frame(spark, [(1, "a", "2010-01-01", 0), (2, "b", "2010-01-02", 1)]),
               spec, seq="seq")
-    plan = _restrict(read_table(spark, spec), spec, [("2010-01-02",)])._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "PartitionFilters" in plan and "2010-01-02" in plan or "14611" in plan
-    assert _restrict(read_table(spark, spec), spec, [("2010-01-02",)]).inputFiles() and all(
-        "ts=2010-01-02" in f for f in
-        _restrict(read_table(spark, spec), spec, [("2010-01-02",)]).inputFiles())
+    scoped = _restrict(read_table(spark, spec), spec, [("2010-01-02",)])
+    files = scoped.inputFiles()
+    assert files and all("ts=2010-01-02" in f for f in files)
+    assert "PartitionFilters: [isnotnull(ts" in scoped._jdf.queryExecution().executedPlan().toString()

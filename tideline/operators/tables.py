@@ -145,7 +145,12 @@ def sync_catalog(spark: SparkSession, spec: TableSpec) -> None:
 
 
 def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """Current rows of the table (a snapshot read by catalog name)."""
+    """Current rows of the table (a snapshot read by catalog name).
+
+    The file listing is refreshed first: streaming writers change the table
+    from their own session, which leaves other sessions' listings stale.
+    """
+    spark.catalog.refreshTable(_quote(spec.name))
     return spark.table(_quote(spec.name))
 
 

@@ -58,8 +58,7 @@ def archive_topic(spark: SparkSession, root: str, table: str, work: str,
     """Stream topic dump ``table`` into one archive table per name."""
     session.configure(spark)
     stream = stream_records(spark, root, glob=f"{table}*.parquet", max_per_trigger=max_files)
-    suffix = work.rsplit("-", 1)[-1]
-    targets = [archive_spec(f"{work}/{n}", f"{n}_{suffix}") for n in names]
+    targets = [archive_spec(f"{work}/{n}", session.table_name(work, n)) for n in names]
     log = progress.watch(spark)
     try:
         run_to_end(stream, f"{work}/checkpoint",
@@ -123,8 +122,7 @@ def audit_stream(spark: SparkSession, root: str, work: str,
     """
     session.configure(spark)
     stream = stream_records(spark, root, glob="sensor_feed*.parquet", max_per_trigger=max_files)
-    suffix = work.rsplit("-", 1)[-1]
-    ledger = TableSpec(path=f"{work}/ledger", name=f"sensor_ledger_{suffix}",
+    ledger = TableSpec(path=f"{work}/ledger", name=session.table_name(work, "sensor_ledger"),
                        keys=("topic", "offset"), partition_by=("partition",))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -28,7 +28,7 @@ def deletes(spark: SparkSession, root: str) -> DataFrame:
 
 def member_spec(work: str) -> TableSpec:
     """The member table: key member_id, partitioned and ordered by ts."""
-    return TableSpec(path=f"{work}/member", name=f"member_{work.rsplit('-', 1)[-1]}",
+    return TableSpec(path=f"{work}/member", name=session.table_name(work, "member"),
                      keys=("member_id",), partition_by=("ts",), order_by="ts")
 
 

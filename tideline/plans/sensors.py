@@ -114,8 +114,7 @@ def sliding_min_stream(spark: SparkSession, root: str, work: str, time: str,
 
 
 def _table_name(work: str, label: str) -> str:
-    suffix = work.rsplit("-", 1)[-1]
-    return f"{label}_{suffix}"
+    return session.table_name(work, label)
 
 
 def sensor_sliding_min(spark: SparkSession, root: str) -> DataFrame:

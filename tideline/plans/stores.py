@@ -43,7 +43,7 @@ def workbook_rows_table(spark: SparkSession, root: str) -> DataFrame:
     """All workbooks as one table with fixed staff columns, written and read back."""
     work = session.run_dir(spark, "workbook_rows_table")
     rows = X.fixed_columns(workbook_documents(spark, root), STAFF_COLUMNS)
-    spec = TableSpec(path=f"{work}/staff", name=f"staff_{work.rsplit('-', 1)[-1]}",
+    spec = TableSpec(path=f"{work}/staff", name=session.table_name(work, "staff"),
                      keys=("path", "row_no"))
     overwrite(spark, rows, spec)
     return read_table(spark, spec).select("path", "row_no", *STAFF_COLUMNS)

@@ -67,7 +67,7 @@ def running_word_count_per_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _table_name(work: str, label: str) -> str:
-    return f"{label}_{work.rsplit('-', 1)[-1]}"
+    return session.table_name(work, label)
 
 
 

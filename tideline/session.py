@@ -123,3 +123,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of job ``label``."""
     return f"{shared_dir(spark)}/tideline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def table_name(work: str, label: str) -> str:
+    """Catalog name for table ``label`` of the run in folder ``work``."""
+    return f"{label}_{hashlib.sha1(work.encode()).hexdigest()[:12]}"
