@@ -56,7 +56,8 @@ def rows(table: pa.Table, columns: list[str]) -> list[tuple]:
 def compare(spark_df, sql: str, sf_dir: str) -> tuple[list, list]:
     """Return (only in Spark, only in SQL) rows, compared by Spark's column names."""
     got = spark_df.toArrow()
-    want = duck(sf_dir).execute(sql).to_arrow_table()
+    con = duck(sf_dir)
+    want = con.sql(sql).to_arrow_table()
     columns = got.column_names
     a, b = rows(got, columns), rows(want, columns)
     from collections import Counter
