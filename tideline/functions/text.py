@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters String.trim() removes on the JVM: every code point up to U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_CONTROL = "".join(chr(c) for c in range(0x21))
 
 
 def utf8_text(col: Column | str) -> Column:
@@ -17,10 +17,11 @@ def utf8_text(col: Column | str) -> Column:
 def strip_control(col: Column | str) -> Column:
     """Strip leading and trailing characters up to U+0020 (tabs, spaces, ...).
 
-    Spark's ``trim`` removes only spaces, so a regex does the JVM's job.
+    Spark's ``trim`` removes only spaces; ``btrim`` with the full set of
+    control characters does the JVM's job without a regex.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.btrim(c, F.lit(_CONTROL))
 
 
 def _jvm_split(col: Column, sep: str, trailing: str) -> Column:

@@ -53,7 +53,9 @@ def decode_changes(records: DataFrame, distinct: bool = True) -> DataFrame:
     is_ddl, pk_names, data.  Redelivered copies count once when ``distinct``.
     """
     if distinct:
-        records = records.dropDuplicates(RECORD_ID)
+        # Redelivered copies are exact copies: a whole-row distinct (a hash
+        # aggregate) removes them.
+        records = records.distinct()
     rows = parse_messages(records).filter("valid")
     # Rebuilding each map applies the last-wins rule to a key named twice.
     data = F.transform(F.col("msg.data"),

@@ -16,11 +16,17 @@ from tideline.operators.ordered import running_rank
 RECORD_ID = ["topic", "partition", "offset"]
 READING_COLUMNS = ["partition", "offset", "id", "ts", "temperature", "record_ts"]
 
-# Field 2: an optionally signed integer; field 3: an optionally signed decimal
-# number, or NaN.
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-_NAN = r"^[+-]?NaN\z"
+def is_decimal(text: Column) -> Column:
+    """``[+-]?(digits[.digits?] | .digits)``, tested without a regex.
+
+    With the digits removed, what is left must be at most a leading sign and
+    one point, and at least one digit must have been removed.
+    """
+    rest = F.translate(text, "0123456789", "")
+    sign = F.substring(rest, 1, 1).isin("+", "-")
+    return (rest.isin("", ".", "+", "-", "+.", "-.")
+            & (~sign | (F.substring(text, 1, 1) == F.substring(rest, 1, 1)))
+            & (F.length(text) > F.length(rest)))
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -30,20 +36,29 @@ def classify_records(records: DataFrame) -> DataFrame:
     check: ``null`` (no value), ``fields`` (fewer than three comma-separated
     fields), ``id`` (empty sensor id), ``time`` (not a 64-bit integer),
     ``temperature`` (not a decimal number or NaN).  Extra fields are ignored.
+    The trimmed fields come out of a one-row ``inline`` generator: Catalyst
+    cannot push the filter on ``reason`` through it, so the value is decoded
+    and split once per record instead of once per reference.
     """
     text = utf8_text("value")
     # At most four pieces: three fields and the ignored rest, so a long note
     # is never split further.
-    parts = F.split(text, ",", 4)
-    id_txt = strip_control(F.get(parts, 0))
-    ts_txt = strip_control(F.get(parts, 1))
-    t_txt = strip_control(F.get(parts, 2))
-    ts = F.when(ts_txt.rlike(_INTEGER), F.expr("try_cast(__ts_txt AS BIGINT)"))
-    temp = (F.when(t_txt.rlike(_NAN), F.lit(float("nan")))
-            .when(t_txt.rlike(_DECIMAL), F.expr("try_cast(__t_txt AS DOUBLE)")))
-    staged = records.withColumns({
-        "text": text, "__parts": F.size(parts), "id": id_txt,
-        "__ts_txt": ts_txt, "__t_txt": t_txt})
+    parts = F.col("__pieces")
+    fields = F.struct(
+        F.size(parts).alias("__parts"),
+        strip_control(F.get(parts, 0)).alias("id"),
+        strip_control(F.get(parts, 1)).alias("__ts_txt"),
+        strip_control(F.get(parts, 2)).alias("__t_txt"))
+    staged = (records.withColumn("text", text)
+              .withColumn("__pieces", F.split(F.col("text"), ",", 4))
+              .select("*", F.inline(F.array(fields)))
+              .drop("__pieces"))
+    t_txt = F.col("__t_txt")
+    # A trimmed text of an optionally signed integer casts; anything else
+    # (decimals, exponents, overflow) gives null.
+    ts = F.expr("try_cast(__ts_txt AS BIGINT)")
+    temp = (F.when(t_txt.isin("NaN", "+NaN", "-NaN"), F.lit(float("nan")))
+            .when(is_decimal(t_txt), F.expr("try_cast(__t_txt AS DOUBLE)")))
     staged = staged.withColumns({"ts": ts, "temperature": temp})
     reason = (F.when(F.col("value").isNull(), F.lit("null"))
               .when(F.col("__parts") < 3, F.lit("fields"))
@@ -75,7 +90,9 @@ def parse_readings(records: DataFrame, on_error: str = "drop",
         "topic", "partition", "offset", "id", "ts", "temperature",
         F.col("timestamp").alias("record_ts"))
     if distinct:
-        rows = rows.dropDuplicates(RECORD_ID)
+        # Copies of a record are exact copies, so whole-row distinct removes
+        # them; unlike dropDuplicates it runs as a hash aggregate.
+        rows = rows.distinct()
     return rows.drop("topic")
 
 
@@ -84,7 +101,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     return (classify_records(records)
             .filter(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", F.col("text").alias("value"), "reason")
-            .dropDuplicates(RECORD_ID)
+            .distinct()
             .drop("topic"))
 
 

@@ -18,8 +18,12 @@ SPLITTERS = {"space": split_on_space, "whitespace": split_on_whitespace}
 
 
 def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line: replayed copies (same ``key``) count once."""
-    return lines.dropDuplicates([key])
+    """One row per line: replayed copies (same ``key``) count once.
+
+    Replays are exact copies, so a whole-row distinct (a hash aggregate)
+    removes them; ``key`` names the column that identifies a line.
+    """
+    return lines.distinct()
 
 
 def tokens(lines: DataFrame, col: str = "line", split: str = "space",
