@@ -187,9 +187,12 @@ def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str
             spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {view}")
         else:
             parts = ", ".join(_quote(c) for c in spec.partition_by)
+            # REBALANCE lets AQE write each partition value from few tasks
+            # (few files) while still splitting a partition value that holds
+            # a large share of the rows.
             with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
                 spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({parts}) "
-                          f"SELECT * FROM {view}")
+                          f"SELECT /*+ REBALANCE({parts}) */ * FROM {view}")
             # Partitions the change touched that now hold no row.
             if touched:
                 if written is None:
@@ -316,7 +319,7 @@ def _delete_scope(old: DataFrame, deletes: DataFrame, spec: TableSpec):
 
 def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None,
           deletes: DataFrame | None = None, seq: str | None = None,
-          token: str | None = None) -> None:
+          token: str | None = None, unique: bool = False) -> None:
     """Apply one write: upsert ``upserts``, then remove the ``deletes`` keys.
 
     Upserts are reduced to one row per identity (greatest ``order_by``, then
@@ -325,9 +328,24 @@ def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None
     whose partition values are null (or absent) removes the key from every
     partition.  Deletes apply after the upserts of the same write.  Only the
     partitions that receive a row or lose one are read and rewritten, and
-    the whole change is published with one overwrite.
+    the whole change is published with one overwrite.  ``unique=True``
+    skips the per-identity reduction when the caller already guarantees one
+    row per identity.  The incoming rows are cached for the duration of the
+    merge, since they are read several times.
     """
-    rows = _dedupe(upserts, spec, seq) if upserts is not None else None
+    rows = None
+    if upserts is not None:
+        rows = upserts if unique else _dedupe(upserts, spec, seq)
+        rows = rows.persist()
+    try:
+        _merge(spark, spec, rows, deletes, token)
+    finally:
+        if rows is not None:
+            rows.unpersist()
+
+
+def _merge(spark: SparkSession, spec: TableSpec, rows: DataFrame | None,
+           deletes: DataFrame | None, token: str | None) -> None:
     if rows is not None:
         create_table(spark, spec, _ordered(rows, spec).schema)
     elif not spark.catalog.tableExists(_quote(spec.name)):
@@ -371,9 +389,9 @@ def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None
 
 
 def upsert(spark: SparkSession, df: DataFrame, spec: TableSpec,
-           seq: str | None = None, token: str | None = None) -> None:
+           seq: str | None = None, token: str | None = None, unique: bool = False) -> None:
     """Add new identities and replace the whole stored row of existing ones."""
-    merge(spark, spec, upserts=df, seq=seq, token=token)
+    merge(spark, spec, upserts=df, seq=seq, token=token, unique=unique)
 
 
 def delete(spark: SparkSession, keys_df: DataFrame, spec: TableSpec,

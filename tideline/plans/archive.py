@@ -41,14 +41,18 @@ def fan_out(targets: list[TableSpec], audit_path: str | None = None):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()
+        # Copies of a record are exact copies.  Hash-partitioning the records
+        # on their identity is the one shuffle the dedupe needs; the distinct
+        # and the envelope formatting then run inside each partition.
+        rows = archive_rows(cached.repartition(*RECORD_ID).distinct()).persist()
         try:
-            rows = archive_rows(cached).dropDuplicates(["kafka_topic", "kafka_partition_offset"])
             for spec in targets:
-                upsert(batch.sparkSession, rows, spec, token=f"batch-{batch_id}")
+                upsert(batch.sparkSession, rows, spec, token=f"batch-{batch_id}", unique=True)
             if audit_path:
                 (batch_audit(cached, batch_id).write.mode("overwrite")
                  .parquet(f"{audit_path}/batch={batch_id}"))
         finally:
+            rows.unpersist()
             cached.unpersist()
     return write
 
