@@ -106,3 +106,23 @@ def test_archive_replay_changes_nothing(spark, data_root, tmp_path, work):
     assert {tuple(r) for r in spark.table(again[0].name).collect()} == first
     audit = spark.read.parquet(f"{work}/audit")
     assert audit.agg(F.sum("rows")).first()[0] == recs.count()
+
+
+def test_progress_audit_sums_over_batches(spark, data_root, tmp_path, work):
+    recs, folder, files = sensor_feed(spark, data_root, tmp_path)
+    publish(files, folder, "sensor_feed", 2)
+    archive.audit_stream(spark, folder, work, max_files=1, block=64)
+    publish(files, folder, "sensor_feed", 3)
+    audit = archive.audit_stream(spark, folder, work, max_files=1, block=64)
+    got = {r["partition"]: r for r in audit.groupBy("partition").agg(
+        F.sum("records").alias("records"), F.sum("copies").alias("copies"),
+        F.sum("malformed").alias("malformed"), F.sum("rows").alias("rows")).collect()}
+    ids = ["topic", "partition", "offset"]
+    distinct = {r["partition"]: r["n"] for r in
+                recs.select(*ids).distinct().groupBy("partition").agg(F.count("*").alias("n")).collect()}
+    rows = {r["partition"]: r["n"] for r in recs.groupBy("partition").agg(F.count("*").alias("n")).collect()}
+    bad = R.quarantine(recs).groupBy("partition").count().collect()
+    assert {p: g["records"] for p, g in got.items()} == distinct
+    assert {p: g["copies"] for p, g in got.items()} == {p: rows[p] - distinct[p] for p in rows}
+    assert sum(g["malformed"] for g in got.values()) == sum(r["count"] for r in bad)
+    assert audit.select("batch_id").distinct().count() == 3

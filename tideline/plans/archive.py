@@ -116,27 +116,34 @@ def topic_suffix_relay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_stream(spark: SparkSession, root: str, work: str,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int | None = None, block: int = 1 << 20) -> DataFrame:
     """Per-batch ingestion audit of the sensor topic, one row per partition.
 
     A ledger table of record ids seen so far (keyed by topic, partition and
     offset) tells first deliveries from redelivered copies across batches.
-    Audit rows are written per batch id with ``overwrite``, so a replay does
-    not double them.
+    The ledger is partitioned by topic partition and block of ``block``
+    offsets, so a batch reads and rewrites only the blocks its offsets fall
+    in, not the whole history.  Audit rows are written per batch id with
+    ``overwrite``, so a replay does not double them.
     """
     session.configure(spark)
     stream = stream_records(spark, root, glob="sensor_feed*.parquet", max_per_trigger=max_files)
     ledger = TableSpec(path=f"{work}/ledger", name=session.table_name(work, "sensor_ledger"),
-                       keys=("topic", "offset"), partition_by=("partition",))
+                       keys=("topic", "offset"), partition_by=("partition", "offset_block"))
+    offset_block = F.floor(F.col("offset") / F.lit(block)).cast("long")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         per_record = (R.classify_records(batch).groupBy(*RECORD_ID)
                       .agg(F.count(F.lit(1)).alias("rows"),
-                           F.max(F.col("reason").isNotNull()).alias("bad"))).persist()
+                           F.max(F.col("reason").isNotNull()).alias("bad"))
+                      .withColumn("offset_block", offset_block)).persist()
         try:
             if spark_.catalog.tableExists(ledger.name):
-                seen = read_table(spark_, ledger).select(*RECORD_ID)
+                blocks = per_record.select("partition", "offset_block").distinct()
+                seen = (read_table(spark_, ledger)
+                        .join(blocks, ["partition", "offset_block"], "left_semi")
+                        .select(*RECORD_ID))
                 marked = per_record.join(seen.withColumn("seen", F.lit(True)), RECORD_ID, "left")
             else:
                 marked = per_record.withColumn("seen", F.lit(None).cast("boolean"))
@@ -150,7 +157,8 @@ def audit_stream(spark: SparkSession, root: str, work: str,
                      .withColumn("copies", F.col("rows") - F.col("records"))
                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
             audit.write.mode("overwrite").parquet(f"{work}/audit/batch={batch_id}")
-            upsert(spark_, per_record.select(*RECORD_ID), ledger, token=f"batch-{batch_id}")
+            upsert(spark_, per_record.select(*RECORD_ID, "offset_block"), ledger,
+                   token=f"batch-{batch_id}", unique=True)
         finally:
             per_record.unpersist()
 
