@@ -82,17 +82,24 @@ class ChangeApplier:
     stored element as a map (``_row``), which tells a missing column from a
     JSON null.  Table names are checked before they reach a path or SQL.
     Invalid messages are counted per batch in ``skipped``.
+
+    With ``buckets`` each table is partitioned by a hash bucket of its key
+    (``_bucket``), so a micro-batch that changes few keys rewrites only their
+    buckets instead of the whole table.
     """
 
-    def __init__(self, root: str, database: str, prefix: str):
+    def __init__(self, root: str, database: str, prefix: str, buckets: int | None = 16):
         self.root = root.rstrip("/")
         self.database = database
         self.prefix = check_name(prefix)
+        self.buckets = buckets
         self.skipped: dict[int, int] = {}
 
     def spec(self, tbl: str) -> TableSpec:
         check_name(tbl)
-        return TableSpec(path=f"{self.root}/{tbl}", name=f"{self.prefix}_{tbl}", keys=("_key",))
+        parts = ("_bucket",) if self.buckets else ()
+        return TableSpec(path=f"{self.root}/{tbl}", name=f"{self.prefix}_{tbl}", keys=("_key",),
+                         partition_by=parts)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -122,6 +129,8 @@ class ChangeApplier:
         rows = changes.select(
             F.col("key").alias("_key"), F.col("row").alias("_row"), "op",
             *[F.try_element_at(F.col("row"), F.lit(c)).alias(c) for c in columns])
+        if self.buckets:
+            rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(self.buckets)))
         if not known and not spark.catalog.tableExists(spec.name):
             create_table(spark, spec, rows.drop("op").schema)
         else:
@@ -130,8 +139,10 @@ class ChangeApplier:
                 cols = ", ".join(f"`{c}` STRING" for c in added)
                 spark.sql(f"ALTER TABLE `{spec.name}` ADD COLUMNS ({cols})")
         upsert_rows = rows.filter(F.col("op") == "upsert").drop("op")
-        deleted = rows.filter(F.col("op") == "delete").select("_key")
-        merge(spark, spec, upserts=upsert_rows, deletes=deleted, token=f"{tbl}-{batch_id}")
+        deleted = rows.filter(F.col("op") == "delete").select(
+            "_key", *(["_bucket"] if self.buckets else []))
+        merge(spark, spec, upserts=upsert_rows, deletes=deleted, token=f"{tbl}-{batch_id}",
+              unique=True)
 
 
 def replay_stream(spark: SparkSession, root: str, work: str, database: str = DATABASE,
