@@ -4,12 +4,10 @@ A keyed table is a catalog table over a Parquet folder, optionally partitioned
 by columns.  A stored row's identity is its partition values plus its key
 columns.  Every change goes through Spark's own ``INSERT OVERWRITE``:
 
-* the merged content of the partitions a change touches is first written to a
-  staging folder (named by the caller's batch token, so a retry reuses a
-  complete staging copy and the table is never read and overwritten by the
-  same job);
-* the touched partitions are then replaced from staging with a dynamic
-  partition overwrite, so untouched partitions are neither read nor written;
+* the merged content of the partitions a change touches replaces them with a
+  dynamic partition overwrite, so untouched partitions are neither read nor
+  written (an unpartitioned table is rewritten whole, through a staging
+  folder named by the caller's token);
 * partitions a delete emptied are dropped with a static overwrite of nothing
   plus ``ALTER TABLE ... DROP PARTITION``, so no directory is removed by hand.
 
@@ -162,56 +160,65 @@ def _ordered(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str,
              touched: list[tuple] | None) -> None:
-    """Write ``merged`` to staging, then replace the touched partitions."""
+    """Replace the touched partitions (or the whole table) with ``merged``."""
     # INSERT matches columns by position, so follow the table's own order.
     merged = merged.select(*read_table(spark, spec).columns)
+    if spec.partition_by:
+        _publish_partitions(spark, spec, merged, touched or [])
+    else:
+        _publish_whole(spark, spec, merged, token)
+    # Cached file listings of this session are refreshed.
+    spark.sql(f"REFRESH TABLE {_quote(spec.name)}")
+
+
+def _publish_partitions(spark: SparkSession, spec: TableSpec, merged: DataFrame,
+                        touched: list[tuple]) -> None:
+    # A dynamic partition overwrite commits all partitions it wrote after
+    # every task has finished reading, so ``merged`` may read the very
+    # partitions it replaces.  Rebalancing on the partition columns writes
+    # each partition value from few tasks (few files) while AQE still splits
+    # a value that holds a large share of the rows.  The partition values
+    # written are observed during the write (a set bounded by ``touched``).
+    seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
+    part_text = F.struct(*[F.col(c).cast("string").alias(c) for c in spec.partition_by])
+    with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        (merged.hint("rebalance", *spec.partition_by)
+         .observe(seen, F.collect_set(part_text).alias("parts"))
+         .write.insertInto(_quote(spec.name), overwrite=True))
+    written = {tuple(r) for r in (seen.get.get("parts") or [])}
+    emptied = [values for values in touched if tuple(values) not in written]
+    if not emptied:
+        return
+    # Partitions the change emptied: a static overwrite with no rows removes
+    # their files, and the catalog forgets them.
+    target = _quote(spec.name)
+    types = dict(merged.dtypes)
+    data_cols = ", ".join(_quote(c) for c in merged.columns if c not in spec.partition_by)
+    view = f"tideline_empty_{uuid.uuid4().hex[:10]}"
+    spark.createDataFrame([], merged.schema).createOrReplaceTempView(view)
+    try:
+        for values in emptied:
+            pspec = ", ".join(f"{_quote(c)} = {_literal(v, types[c])}"
+                              for c, v in zip(spec.partition_by, values))
+            with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+                spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({pspec}) "
+                          f"SELECT {data_cols} FROM {view}")
+            spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({pspec})")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def _publish_whole(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str) -> None:
+    # An unpartitioned table is replaced as a whole, which Spark refuses
+    # while the same job reads it: the merged rows go to a staging folder
+    # named by the token first (a retry reuses a complete one).
     staging = _staging_path(spec, token)
-    written = None
     if not _exists(spark, f"{staging}/_SUCCESS"):
-        if spec.partition_by:
-            # The partition values written are observed during the write
-            # itself (a set bounded by the partitions touched).
-            seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
-            part_text = F.struct(*[F.col(c).cast("string").alias(c) for c in spec.partition_by])
-            merged.observe(seen, F.collect_set(part_text).alias("parts")) \
-                .write.mode("overwrite").parquet(staging)
-            written = {tuple(r) for r in (seen.get.get("parts") or [])}
-        else:
-            merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging)
+        merged.write.mode("overwrite").parquet(staging)
     view = f"tideline_staged_{uuid.uuid4().hex[:10]}"
-    staged.createOrReplaceTempView(view)
-    target = _quote(spec.name)
+    spark.read.schema(merged.schema).parquet(staging).createOrReplaceTempView(view)
     try:
-        if not spec.partition_by:
-            spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {view}")
-        else:
-            parts = ", ".join(_quote(c) for c in spec.partition_by)
-            # REBALANCE lets AQE write each partition value from few tasks
-            # (few files) while still splitting a partition value that holds
-            # a large share of the rows.
-            with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({parts}) "
-                          f"SELECT /*+ REBALANCE({parts}) */ * FROM {view}")
-            # Partitions the change touched that now hold no row.
-            if touched:
-                if written is None:
-                    written = set(_touched(staged, spec))
-                types = dict(staged.dtypes)
-                data_cols = ", ".join(_quote(c) for c in staged.columns
-                                      if c not in spec.partition_by)
-                for values in touched:
-                    if tuple(values) in written:
-                        continue
-                    pspec = ", ".join(f"{_quote(c)} = {_literal(v, types[c])}"
-                                      for c, v in zip(spec.partition_by, values))
-                    with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-                        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({pspec}) "
-                                  f"SELECT {data_cols} FROM {view} WHERE false")
-                    spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({pspec})")
-        # INSERT registers new partitions itself; cached file listings of
-        # this session are refreshed.
-        spark.sql(f"REFRESH TABLE {target}")
+        spark.sql(f"INSERT OVERWRITE TABLE {_quote(spec.name)} SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
         _remove_staging(spark, staging)
