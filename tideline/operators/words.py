@@ -52,14 +52,18 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "n")
 
 
-def approx_distinct(words: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct words and the exact token total.
-
-    ``rsd`` 0.5% keeps a 2% error bound four standard deviations away; the
-    sketch merges the same way however the input is partitioned.
+def approx_distinct(words: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct words and the exact token total.
+
+    A DataSketches HLL sketch with ``2**lg_k`` buckets (64 KB at the
+    default) has a relative standard error of about ``1.04 / 2**(lg_k/2)``,
+    0.4% here, so the 2% bound sits five standard errors away; small
+    cardinalities are counted exactly.  The sketch is one binary buffer per
+    task, merged the same way however the input is partitioned.
     """
     return words.agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double")
+        .alias("distinct_words"),
         F.count(F.lit(1)).alias("total_tokens"))
 
 

@@ -88,7 +88,7 @@ class ChangeApplier:
     buckets instead of the whole table.
     """
 
-    def __init__(self, root: str, database: str, prefix: str, buckets: int | None = 16):
+    def __init__(self, root: str, database: str, prefix: str, buckets: int | None = None):
         self.root = root.rstrip("/")
         self.database = database
         self.prefix = check_name(prefix)
