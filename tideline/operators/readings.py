@@ -148,6 +148,30 @@ def sliding_min(df: DataFrame, key: str, value: str, time: Column | str,
                       F.col("w.end").alias("window_end"), "min_temperature"))
 
 
+def pane_min(df: DataFrame, key: str, value: str, time: Column | str,
+             slide: str) -> DataFrame:
+    """Lowest ``value`` per ``key`` and tumbling pane of length ``slide``.
+
+    Sliding windows whose size is a multiple of their slide are unions of
+    such panes, so a stream can keep one state entry per pane (instead of
+    one per window a row falls in) and fold panes into windows on read.
+    """
+    t = F.col(time) if isinstance(time, str) else time
+    return (df.groupBy(F.window(t, slide).alias("p"), F.col(key))
+              .agg(nan_min(F.col(value)).alias("min_temperature"))
+              .select(F.col(key), F.col("p.start").alias("pane_start"), "min_temperature"))
+
+
+def windows_from_panes(panes: DataFrame, key: str, size: str, slide: str) -> DataFrame:
+    """Sliding-window minima folded from pane minima (see ``pane_min``).
+
+    A pane starting at ``p`` lies wholly inside exactly the windows starting
+    ``p - size + slide`` .. ``p``, which is what ``window(p, size, slide)``
+    assigns it to.
+    """
+    return sliding_min(panes, key, "min_temperature", "pane_start", size, slide)
+
+
 def reading_time(ts: str = "ts") -> Column:
     """The reading time ``ts`` (epoch seconds) as a timestamp."""
     return F.timestamp_seconds(F.col(ts))

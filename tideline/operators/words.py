@@ -111,6 +111,14 @@ def windowed_count(line_tokens: DataFrame, time: str, size: str,
                     F.col("w.end").alias("window_end"), "word", "n"))
 
 
+def windows_from_panes(panes: DataFrame, size: str, slide: str) -> DataFrame:
+    """Sliding-window counts summed from pane counts (``window_start`` = pane start)."""
+    w = F.window(F.col("window_start"), size, slide)
+    return (panes.groupBy(w.alias("w"), "word").agg(F.sum("n").alias("n"))
+            .select(F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "word", "n"))
+
+
 def tokenize(df: DataFrame, col: str, pattern: str = " ") -> Column:
     """Token array of ``col``: ``" "`` for single spaces, else runs of whitespace."""
     return split_on_space(col) if pattern == " " else split_on_whitespace(col)

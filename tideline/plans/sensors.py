@@ -96,21 +96,24 @@ def stream_readings(stream: DataFrame, dedupe_delay: str | None = "1 hour") -> D
 
 def sliding_min_stream(spark: SparkSession, root: str, work: str, time: str,
                        size: str, slide: str, max_files: int | None = None) -> DataFrame:
-    """Run a sliding-minimum stream into a keyed result table and read it back.
-
-    The state store keeps every window's running minimum (no reading is
-    dropped for lateness); each trigger's updated windows replace their rows
-    in the result table, partitioned by window date.
+    """Run a sliding-minimum stream and read the windows back.
+
+    The stream keeps one running minimum per sensor and pane (a tumbling
+    window of length ``slide``) in the state store, with no watermark, so no
+    reading is dropped for lateness.  Each trigger's updated panes replace
+    their rows in a pane table partitioned by day; the windows are folded
+    from the panes when read.  State holds one entry per pane instead of one
+    per window a reading falls in (``size / slide`` times fewer).
     """
     stream = stream_readings(record_stream(spark, root, max_files), dedupe_delay=None)
     t = R.reading_time("ts") if time == "ts" else F.col(time)
-    agg = R.sliding_min(stream, "id", "temperature", t, size, slide)
-    agg = agg.withColumn("window_date", day_partition("window_start"))
-    spec = TableSpec(path=f"{work}/result", name=_table_name(work, "sliding_min"),
-                     keys=("id", "window_start"), partition_by=("window_date",))
-    run_to_end(agg, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),
+    panes = (R.pane_min(stream, "id", "temperature", t, slide)
+             .withColumn("pane_day", day_partition("pane_start")))
+    spec = TableSpec(path=f"{work}/panes", name=_table_name(work, "sliding_min_panes"),
+                     keys=("id", "pane_start"), partition_by=("pane_day",))
+    run_to_end(panes, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),
                output_mode="update")
-    return read_table(spark, spec).drop("window_date")
+    return R.windows_from_panes(read_table(spark, spec), "id", size, slide)
 
 
 def _table_name(work: str, label: str) -> str:

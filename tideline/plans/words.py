@@ -99,16 +99,25 @@ def windowed_count_stream(spark: SparkSession, root: str, work: str, split: str,
     """Tokens per window of arrival time, as a stream into a keyed table.
 
     No watermark bounds the windows, so late lines still count in their own
-    window; updated windows replace their rows, partitioned by window date.
+    window.  The stream counts tokens per pane (a tumbling window of length
+    ``slide``, or ``size`` for tumbling windows); updated panes replace their
+    rows in a table partitioned by day, and sliding windows are summed from
+    panes on read, so state holds one entry per pane and word.
     """
+    pane = slide or size
     toks = W.tokens(line_stream(spark, root, max_files), split=split, keep=("arrived",))
-    agg = (W.windowed_count(toks, "arrived", size, slide)
-           .withColumn("window_date", day_partition("window_start")))
+    panes = (W.windowed_count(toks, "arrived", pane)
+             .select("window_start", "word", "n")
+             .withColumn("window_date", day_partition("window_start")))
     spec = TableSpec(path=f"{work}/counts", name=_table_name(work, "window_words"),
                      keys=("window_start", "word"), partition_by=("window_date",))
-    run_to_end(agg, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),
+    run_to_end(panes, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),
                output_mode="update")
-    return read_table(spark, spec).drop("window_date")
+    stored = read_table(spark, spec).drop("window_date")
+    if slide is None:
+        return stored.select("window_start", (F.col("window_start") + F.expr(
+            f"INTERVAL {size}")).alias("window_end"), "word", "n")
+    return W.windows_from_panes(stored, size, slide)
 
 
 def microbatch_word_count(spark: SparkSession, root: str) -> DataFrame:
