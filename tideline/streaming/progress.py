@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
@@ -20,6 +21,7 @@ class ProgressLog(StreamingQueryListener):
 
     def __init__(self):
         self.events: list[tuple] = []
+        self._ended = threading.Event()
 
     def onQueryStarted(self, event):
         self.events.append(("start", str(event.id), str(event.runId), None,
@@ -39,6 +41,11 @@ class ProgressLog(StreamingQueryListener):
         self.events.append(("end", str(event.id), str(event.runId), None,
                             datetime.datetime.now(datetime.timezone.utc).isoformat(),
                             None, str(event.exception) if event.exception else None))
+        self._ended.set()
+
+    def wait_for_end(self, timeout: float = 30.0) -> bool:
+        """Wait until a query end has been recorded (events arrive asynchronously)."""
+        return self._ended.wait(timeout)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.events, EVENT_SCHEMA)
@@ -51,5 +58,7 @@ def watch(spark: SparkSession) -> ProgressLog:
     return log
 
 
-def unwatch(spark: SparkSession, log: ProgressLog) -> None:
+def unwatch(spark: SparkSession, log: ProgressLog, timeout: float = 30.0) -> None:
+    """Detach ``log`` once the query's end event has arrived (or ``timeout``)."""
+    log.wait_for_end(timeout)
     spark.streams.removeListener(log)
