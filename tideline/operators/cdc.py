@@ -52,9 +52,10 @@ def decode_changes(records: DataFrame, distinct: bool = True) -> DataFrame:
     Columns: topic, partition, offset, timestamp, database, tbl, type, ts,
     is_ddl, pk_names, data.  Redelivered copies count once when ``distinct``.
     """
+    records = records.select("topic", "partition", "offset", "timestamp", "value")
     if distinct:
         # Redelivered copies are exact copies: a whole-row distinct (a hash
-        # aggregate) removes them.
+        # aggregate) removes them.  The unused key column is pruned first.
         records = records.distinct()
     rows = parse_messages(records).filter("valid")
     # Rebuilding each map applies the last-wins rule to a key named twice.
