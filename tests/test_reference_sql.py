@@ -30,6 +30,8 @@ CASES = {
     "word_counts": (words.batch_word_count, ref.WORD_COUNTS_SQL),
     "running_word_counts": (words.running_word_count, ref.WORD_COUNTS_SQL),
     "top_words": (words.top_words, ref.TOP_WORDS_SQL),
+    "word_counts_per_source": (words.word_counts_per_source, ref.WORD_COUNTS_PER_SOURCE_SQL),
+    "hourly_max": (sensors.sensor_hourly_max, ref.HOURLY_MAX_SQL),
     "running_per_record": (words.running_word_count_per_record, ref.RUNNING_PER_RECORD_SQL),
     "heavy_hitters": (words.approx_heavy_hitter_words, ref.HEAVY_HITTERS_SQL),
     "interval_counts": (words.microbatch_word_count, ref.INTERVAL_COUNTS_SQL),
@@ -49,7 +51,7 @@ CASES = {
 }
 
 # The odd copy of the tables (nulls, repeated rows and keys) for the batch jobs.
-ODD = ["parsed_readings", "malformed_records", "daily_profile", "late_readings",
+ODD = ["parsed_readings", "hourly_max", "word_counts_per_source", "malformed_records", "daily_profile", "late_readings",
        "sliding_min_hours", "rolling_per_record", "word_counts", "top_words",
        "running_per_record", "precombined_members", "final_members", "index_counts",
        "emp_dept", "change_log_audit", "accounts_table", "shipment_legs_table"]

@@ -100,6 +100,13 @@ SLIDING_MIN_HOURS_SQL = _sliding_min("(CAST(floor(ts / 3600) AS BIGINT) - k) * 3
 SLIDING_MIN_APPEND_TIME_SQL = _sliding_min("CAST(floor(epoch(record_ts)) AS BIGINT) - k",
                                            "10 SECOND")
 
+HOURLY_MAX_SQL = f"""WITH {_READINGS}
+SELECT id, make_timestamp(CAST(floor(ts / 3600) AS BIGINT) * 3600 * 1000000) AS hour,
+       CASE WHEN bool_or(isnan(temperature)) THEN CAST('NaN' AS DOUBLE)
+            ELSE max(temperature) END AS max_temperature,
+       count(*) AS readings
+FROM readings GROUP BY 1, 2"""
+
 FIRST_TIME_LAST_VALUE_SQL = f"""WITH {_READINGS}
 SELECT id, arg_min(ts, "offset") AS first_ts, arg_max(temperature, "offset") AS last_temperature,
        count(*) AS readings
@@ -182,6 +189,11 @@ tokens AS (
 
 WORD_COUNTS_SQL = f"WITH {_TOKENS} SELECT word, count(*) AS n FROM tokens GROUP BY word"
 
+WORD_COUNTS_PER_SOURCE_SQL = f"""WITH {_TOKENS},
+sources AS (SELECT DISTINCT line_id, source FROM word_lines)
+SELECT s.source, t.word, count(*) AS n
+FROM tokens t JOIN sources s USING (line_id) GROUP BY 1, 2"""
+
 TOP_WORDS_SQL = f"""WITH {_TOKENS}
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
 FROM (SELECT word, count(*) AS n FROM tokens GROUP BY word)

@@ -56,6 +56,18 @@ def sensor_daily_profile(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_profile(readings(spark, root))
 
 
+def sensor_hourly_max(spark: SparkSession, root: str) -> DataFrame:
+    """Highest temperature per sensor and UTC hour of reading time.
+
+    NaN when any reading of the hour is NaN (Spark orders NaN above every
+    number, so ``max`` already propagates it), with the hour's reading count.
+    """
+    hour = F.date_trunc("hour", R.reading_time("ts"))
+    return (readings(spark, root).groupBy("id", hour.alias("hour"))
+            .agg(F.max("temperature").alias("max_temperature"),
+                 F.count(F.lit(1)).alias("readings")))
+
+
 def sensor_late_readings(spark: SparkSession, root: str) -> DataFrame:
     return R.late_readings(readings(spark, root))
 

@@ -48,6 +48,16 @@ def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     return counts(spark, root)
 
 
+def word_counts_per_source(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every token per collector (``source``), one-space split.
+
+    Shows which collector feeds which vocabulary; summed over sources it
+    gives the batch word count.
+    """
+    toks = W.tokens(lines(spark, root), keep=("source",))
+    return toks.groupBy("source", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_words(spark: SparkSession, root: str) -> DataFrame:
     return W.top_words(counts(spark, root), 100)
 
