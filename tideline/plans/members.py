@@ -58,14 +58,20 @@ def member_initial_load(spark: SparkSession, root: str) -> DataFrame:
 def maintain(spark: SparkSession, root: str, work: str) -> TableSpec:
     """Build the table from write 0, then apply each later write in order.
 
-    Write 0 replaces the whole table.  Every later write is one merge: its
-    rows upsert by (ts, member_id) and its deletes then remove keys, exactly
-    or from every partition when the delete has no ts.  Each merge rewrites
-    only the partitions it touches and re-syncs the catalog, and re-running
-    a write (same staging token) leaves the table unchanged.
+    The write log is first reduced to one row per (write, ts, member_id) and
+    written once, partitioned by write number, so each write reads only its
+    own partition instead of scanning the whole log again.  Write 0 replaces
+    the whole table.  Every later write is one merge: its rows upsert by
+    (ts, member_id) and its deletes then remove keys, exactly or from every
+    partition when the delete has no ts.  Each merge rewrites only the
+    partitions it touches and re-syncs the catalog; re-running a write leaves
+    the table unchanged.
     """
     spec = member_spec(work)
-    w = writes(spark, root).select(*COLUMNS)
+    log_path = f"{work}/writes_by_number"
+    precombine(writes(spark, root).select(*COLUMNS)).write.mode("overwrite") \
+        .partitionBy("write_no").parquet(log_path)
+    w = spark.read.schema(MEMBER_WRITE).parquet(log_path).select(*COLUMNS)
     d = deletes(spark, root)
     # Write numbers only: a handful of values, not data rows.
     written = {r[0] for r in w.select("write_no").distinct().collect()}
@@ -79,7 +85,8 @@ def maintain(spark: SparkSession, root: str, work: str) -> TableSpec:
             if gone is not None:
                 merge(spark, spec, deletes=gone, token=f"delete-{n}")
         else:
-            merge(spark, spec, upserts=batch, deletes=gone, seq="seq", token=f"write-{n}")
+            merge(spark, spec, upserts=batch, deletes=gone, seq="seq", token=f"write-{n}",
+                  unique=True)
     return spec
 
 
