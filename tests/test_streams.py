@@ -126,3 +126,16 @@ def test_progress_audit_sums_over_batches(spark, data_root, tmp_path, work):
     assert {p: g["copies"] for p, g in got.items()} == {p: rows[p] - distinct[p] for p in rows}
     assert sum(g["malformed"] for g in got.values()) == sum(r["count"] for r in bad)
     assert audit.select("batch_id").distinct().count() == 3
+
+
+def test_hash_stream_keeps_highest_offset_across_batches(spark, data_root, tmp_path, work):
+    recs, folder, files = sensor_feed(spark, data_root, tmp_path)
+    publish(files, folder, "sensor_feed", 1)
+    sensors.hash_stream(spark, folder, work, max_files=1)
+    publish(files, folder, "sensor_feed", 3)
+    spec = sensors.hash_stream(spark, folder, work, max_files=1)
+    got = {r["field"]: r["value"] for r in spark.table(spec.name).collect()}
+    readings = R.parse_readings(recs).withColumn("text", R.reading_text())
+    want = {r["id"]: r["t"] for r in
+            readings.groupBy("id").agg(F.max_by("text", "offset").alias("t")).collect()}
+    assert got == want

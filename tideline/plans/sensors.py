@@ -234,18 +234,47 @@ def sensor_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return file_sinks.read_csv(spark, out, "id string, ts bigint, temperature double")
 
 
-def sensor_hash_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Latest reading per sensor as text in hash ``sensor_temperature``.
-
-    The hash is kept as a keyed table (one row per field); a live store is
-    written with ``stores.write_hash`` and a client factory instead.
+def hash_stream(spark: SparkSession, root: str, work: str, name: str = "sensor_temperature",
+                max_files: int | None = None, preview_rows: int = 20) -> TableSpec:
+    """Keep each sensor's latest reading as text in hash ``name``, as a stream.
+
+    The hash is a keyed table (one row per field) that also keeps the offset
+    of the stored reading, so across micro-batches the reading with the
+    highest offset wins even when an old record is redelivered late.  Each
+    batch is teed to a bounded console preview.  A live store is written with
+    ``stores.write_hash`` and a client factory instead.
     """
+    stream = stream_readings(record_stream(spark, root, max_files))
+    spec = TableSpec(path=f"{work}/hash", name=_table_name(work, "hash"), keys=("hash", "field"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        texts = batch.withColumn("value", R.reading_text())
+        rows = (texts.groupBy("id")
+                .agg(F.max_by("value", "offset").alias("value"), F.max("offset").alias("offset"))
+                .select(F.lit(name).alias("hash"), F.col("id").alias("field"), "value", "offset"))
+        if spark_.catalog.tableExists(spec.name):
+            stored = read_table(spark_, spec).join(rows.select("hash", "field"),
+                                                   ["hash", "field"], "left_semi")
+            rows = (rows.unionByName(stored.select(*rows.columns)).groupBy("hash", "field")
+                    .agg(F.max_by("value", "offset").alias("value"),
+                         F.max("offset").alias("offset")))
+        rows = rows.persist()
+        try:
+            upsert(spark_, rows, spec, token=f"batch-{batch_id}", unique=True)
+            file_sinks.preview(rows.select("hash", "field", "value").orderBy("field"),
+                               name, preview_rows).show(preview_rows, truncate=False)
+        finally:
+            rows.unpersist()
+
+    run_to_end(stream, f"{work}/checkpoint", foreach_batch=write)
+    return spec
+
+
+def sensor_hash_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reading per sensor as text in hash ``sensor_temperature``."""
     work = session.run_dir(spark, "sensor_hash_sink")
-    rows = readings(spark, root).withColumn("text", R.reading_text())
-    spec = stores.hash_table(work, "sensor_temperature")
-    spec = TableSpec(path=spec.path, name=_table_name(work, "hash"), keys=spec.keys)
-    stores.write_hash_table(spark, rows, spec, "sensor_temperature", "id", "text", "offset")
-    return read_table(spark, spec).select("hash", "field", "value")
+    return read_table(spark, hash_stream(spark, root, work)).select("hash", "field", "value")
 
 
 def index_stream(spark: SparkSession, root: str, work: str,
