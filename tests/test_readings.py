@@ -123,3 +123,10 @@ def test_reading_text_prints_java_doubles(spark, value, text):
     df = spark.createDataFrame([("1", 5, value)], "id string, ts long, temperature double")
     got = df.select(R.reading_text()).first()[0]
     assert got == f"SensorReading(1,5,{text})"
+
+
+def test_parse_counts_malformed_rows(spark):
+    from pyspark.sql import Observation
+    obs = Observation("counts")
+    R.parse_readings(records(spark, ODD_VALUES), observation=obs).count()
+    assert obs.get == {"rows": len(ODD_VALUES), "malformed": 8}

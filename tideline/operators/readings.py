@@ -69,16 +69,21 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 
 def parse_readings(records: DataFrame, on_error: str = "drop",
-                   distinct: bool = True) -> DataFrame:
+                   distinct: bool = True, observation=None) -> DataFrame:
     """Typed readings of well-formed records.
 
     Columns: partition, offset, id, ts, temperature, record_ts (and topic,
     dropped unless needed by the caller through ``classify_records``).
     ``on_error="fail"`` raises on the first malformed record instead of
     dropping it.  With ``distinct`` redelivered copies of a record (equal
-    topic, partition and offset) count once.
+    topic, partition and offset) count once.  ``observation`` (an
+    ``Observation`` or a name) collects ``rows`` and ``malformed`` (rows
+    failing a check, copies included) for the run.
     """
     rows = classify_records(records)
+    if observation is not None:
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"),
+                            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("malformed"))
     if on_error == "fail":
         rows = rows.withColumn("__check", F.when(
             F.col("reason").isNotNull(),

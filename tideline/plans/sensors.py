@@ -36,8 +36,14 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Typed readings of every distinct well-formed record."""
-    return readings(spark, root).select(*R.READING_COLUMNS)
+    """Typed readings of every distinct well-formed record.
+
+    The frame carries an observation named ``parse_counts`` (rows and
+    malformed rows of the run), reported to query listeners after an action;
+    the malformed records themselves are listed by the quarantine job.
+    """
+    return R.parse_readings(records(spark, root), observation="parse_counts").select(
+        *R.READING_COLUMNS)
 
 
 def sensor_reading_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -193,25 +199,34 @@ def sensor_readings_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def routing_stream(spark: SparkSession, root: str, work: str,
-                   max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, dedupe_delay: str = "1 hour") -> DataFrame:
     """Route readings into separate high and low outputs, exactly once.
 
-    Each micro-batch writes its high rows, low rows and malformed records into
-    folders named by the batch id with ``overwrite``, so a replayed batch
-    replaces its own output instead of adding to it.
+    Redelivered copies are dropped in the stream (see ``stream_readings``).
+    Each micro-batch writes its high rows, low rows and malformed records
+    (with their reason) into folders named by the batch id with
+    ``overwrite``, so a replayed batch replaces its own output instead of
+    adding to it.
     """
-    stream = stream_readings(record_stream(spark, root, max_files))
+    records = (record_stream(spark, root, max_files).withWatermark("timestamp", dedupe_delay)
+               .dropDuplicatesWithinWatermark(R.RECORD_ID))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = R.tag_by_threshold(batch, name="route").persist()
+        rows = R.classify_records(batch).persist()
         try:
+            good = rows.filter(F.col("reason").isNull())
+            tagged = R.tag_by_threshold(good, name="route")
             for route in ("high", "low"):
-                (R.select_tags(tagged, route, col="route").drop("route", "record_ts")
+                (R.select_tags(tagged, route, col="route")
+                 .select("partition", "offset", "id", "ts", "temperature")
                  .write.mode("overwrite").parquet(f"{work}/{route}/batch={batch_id}"))
+            (rows.filter(F.col("reason").isNotNull())
+             .select("partition", "offset", F.col("text").alias("value"), "reason")
+             .write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}"))
         finally:
-            tagged.unpersist()
+            rows.unpersist()
 
-    run_to_end(stream, f"{work}/checkpoint", foreach_batch=write)
+    run_to_end(records, f"{work}/checkpoint", foreach_batch=write)
     schema = T.StructType([T.StructField(n, t) for n, t in [
         ("partition", T.IntegerType()), ("offset", T.LongType()), ("id", T.StringType()),
         ("ts", T.LongType()), ("temperature", T.DoubleType()), ("batch", T.LongType())]])
@@ -281,21 +296,30 @@ def index_stream(spark: SparkSession, root: str, work: str,
                  max_files: int | None = None, with_ids: bool = False) -> DataFrame:
     """Index one ``{id, temperature, timestamp}`` document per reading.
 
-    Documents carry no id by default, so equal readings stay separate.
+    Documents are sent as one batch per micro-batch, into a folder per batch
+    id that a replay replaces.  By default they carry no id, so equal
+    readings at different offsets stay separate documents; ``with_ids`` adds
+    a deterministic id (``partition-offset``) for stores that upsert by id.
     """
     stream = stream_readings(record_stream(spark, root, max_files))
     target = f"{work}/index"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        docs = stores.documents(batch.withColumnRenamed("ts", "timestamp"),
-                                ["id", "temperature", "timestamp"])
-        # One folder per batch, replaced on replay.
-        docs.select("source").write.mode("overwrite").text(f"{target}/sensor/batch={batch_id}")
+        rows = batch.withColumnRenamed("ts", "timestamp").withColumn(
+            "doc_id", F.concat_ws("-", F.col("partition").cast("string"),
+                                  F.col("offset").cast("string")))
+        docs = stores.documents(rows, ["id", "temperature", "timestamp"],
+                                doc_id="doc_id" if with_ids else None)
+        out = (docs.select(F.to_json(F.struct("_id", "source")).alias("value"))
+               if with_ids else docs.select(F.col("source").alias("value")))
+        out.write.mode("overwrite").text(f"{target}/sensor/batch={batch_id}")
 
     run_to_end(stream, f"{work}/checkpoint", foreach_batch=write)
     schema = "id string, temperature double, timestamp bigint"
-    return (spark.read.text(f"{target}/sensor/batch=*")
-            .select(F.from_json("value", schema).alias("d")).select("d.*"))
+    sent = spark.read.text(f"{target}/sensor/batch=*")
+    if with_ids:
+        sent = sent.select(F.get_json_object("value", "$.source").alias("value"))
+    return sent.select(F.from_json("value", schema).alias("d")).select("d.*")
 
 
 def sensor_index_stream(spark: SparkSession, root: str) -> DataFrame:
