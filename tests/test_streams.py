@@ -139,3 +139,20 @@ def test_hash_stream_keeps_highest_offset_across_batches(spark, data_root, tmp_p
     want = {r["id"]: r["t"] for r in
             readings.groupBy("id").agg(F.max_by("text", "offset").alias("t")).collect()}
     assert got == want
+
+
+def test_ingest_and_relay_survive_restart(spark, data_root, tmp_path, work):
+    recs, folder, files = sensor_feed(spark, data_root, tmp_path)
+    publish(files, folder, "sensor_feed", 1)
+    sensors.ingest_stream(spark, folder, f"{work}/ingest", max_files=1)
+    archive.relay(spark, folder, f"{work}/relay", max_files=1)
+    publish(files, folder, "sensor_feed", 3)
+    stored = sensors.ingest_stream(spark, folder, f"{work}/ingest", max_files=1)
+    readings = R.parse_readings(recs)
+    assert stored.count() == readings.count()
+    assert stored.select("partition", "offset").distinct().count() == readings.count()
+    sent = archive.relay(spark, folder, f"{work}/relay", max_files=1)
+    # Every record is forwarded exactly once per delivery, nothing lost.
+    assert sent.count() == recs.count()
+    assert sent.select("partition", "offset").distinct().count() == \
+        recs.select("partition", "offset").distinct().count()
