@@ -231,7 +231,3 @@ def reading_text(id_col: str = "id", ts: str = "ts", value: str = "temperature")
     return F.concat(F.lit("SensorReading("), F.col(id_col), F.lit(","),
                     F.col(ts).cast("string"), F.lit(","),
                     F.col(value).cast("string"), F.lit(")"))
-
-
-def per_partition_window() -> Window:
-    return Window.partitionBy("partition")

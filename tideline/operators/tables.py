@@ -21,7 +21,7 @@ from __future__ import annotations
 import contextlib
 import re
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,7 +59,6 @@ class TableSpec:
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     order_by: str | None = None
-    columns: tuple[str, ...] = field(default=())
 
     @property
     def identity(self) -> list[str]:
