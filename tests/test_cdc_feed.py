@@ -102,3 +102,15 @@ def test_decoded_messages_match_model(spark):
                                            len(r["data"]) if r["data"] is not None else None)
            for r in plans.cdc_decode_messages(spark, data_dir("sf0.01")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_table_summary_matches_model(spark, sf):
+    state = replay(feed(sf))
+    want = {}
+    for (tbl, _), row in state.items():
+        n, cols = want.get(tbl, (0, set()))
+        want[tbl] = (n + 1, cols | set(row))
+    got = {r["tbl"]: (r["rows"], r["columns"])
+           for r in plans.cdc_table_summary(spark, data_dir(sf)).collect()}
+    assert got == {t: (n, len(c)) for t, (n, c) in want.items()}

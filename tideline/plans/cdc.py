@@ -52,6 +52,21 @@ def cdc_key_history(spark: SparkSession, root: str) -> DataFrame:
     return C.key_history(change_rows(spark, root))
 
 
+def cdc_table_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per replayed shopdb table: surviving rows and widened column count.
+
+    ``columns`` is the number of distinct payload columns (``ts`` included)
+    over the surviving rows, i.e. the width the widened table needs.
+    Counted with an explode and a distinct, so no table's rows are gathered
+    into one task.
+    """
+    state = C.replay(records(spark, root), DATABASE)
+    rows = state.groupBy("tbl").agg(F.count(F.lit(1)).alias("rows"))
+    cols = (state.select("tbl", F.explode(F.map_keys("row")).alias("column_name"))
+            .distinct().groupBy("tbl").agg(F.count(F.lit(1)).alias("columns")))
+    return rows.join(cols, "tbl", "left").select("tbl", "rows", "columns")
+
+
 AS_OF = datetime.datetime(2026, 3, 15, tzinfo=datetime.timezone.utc)
 
 
