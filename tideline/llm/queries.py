@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import session
-from tideline.llm import encode, mixing, shingle_join, token_files, token_lengths
+from tideline.llm import decontaminate, encode, mixing, shingle_join, token_files, token_lengths, vector_join
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -46,3 +46,16 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Component of each document under links of shingle similarity 0.8."""
     session.configure(spark)
     return shingle_join.near_duplicates(session.load(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of each vector at cosine 0.9."""
+    session.configure(spark)
+    return vector_join.linked_vectors(session.load(spark, root, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it begins."""
+    session.configure(spark)
+    return decontaminate.find_items(
+        spark, session.load(spark, root, "documents"), session.load(spark, root, "benchmark"))

@@ -31,6 +31,8 @@ def _byte_values() -> np.ndarray:
 
 
 _BYTES = _byte_values()
+#: ASCII punctuation separates words too, so "end," and "end" are alike.
+_PLAIN = np.where([chr(b).isalnum() or b > 127 for b in range(256)], _BYTES, np.uint64(0))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -52,17 +54,18 @@ def _pieces(offsets: np.ndarray):
         first = last
 
 
-def word_hashes(texts: pa.Array):
+def word_hashes(texts: pa.Array, plain: bool = False):
     """Yield (first text, word hashes, bounds) for pieces of the texts.
 
     ``bounds[i]`` to ``bounds[i + 1]`` are the words of text ``first + i``.
-    Null and empty texts have no words.
+    Null and empty texts have no words.  ``plain`` words end at ASCII
+    punctuation as well.
     """
-    for first, _, _, hashes, bounds in word_spans(texts):
+    for first, _, _, hashes, bounds in word_spans(texts, _PLAIN if plain else _BYTES):
         yield first, hashes, bounds
 
 
-def word_spans(texts: pa.Array):
+def word_spans(texts: pa.Array, table: np.ndarray = _BYTES):
     """As ``word_hashes``, with the piece's bytes and where each word starts."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -72,7 +75,7 @@ def word_spans(texts: pa.Array):
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     for first, last in _pieces(offsets):
         ends = offsets[first : last + 1] - offsets[first]
-        values = _BYTES[data[offsets[first] : offsets[last]]]
+        values = table[data[offsets[first] : offsets[last]]]
         inside = values != 0
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
