@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import session
-from tideline.llm import decontaminate, encode, mixing, shingle_join, token_files, token_lengths, vector_join
+from tideline.llm import decontaminate, encode, language, mixing, shingle_join, token_files, token_lengths, toxicity, url_filter, vector_join
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Words of hosts that serve advertisements or adult content.
+SEED_WORDS = ("ads", "adult", "casino", "porn", "track", "xxx")
 
 
 def tokenizer_path() -> str:
@@ -59,3 +62,30 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     session.configure(spark)
     return decontaminate.find_items(
         spark, session.load(spark, root, "documents"), session.load(spark, root, "benchmark"))
+
+
+def held_out():
+    """Documents whose labels are never learnt, so that results can be judged on them."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document."""
+    session.configure(spark)
+    return toxicity.score_toxicity(
+        session.load(spark, root, "documents"), session.load(spark, root, "labels"), held_out())
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document."""
+    session.configure(spark)
+    docs = session.load(spark, root, "documents")
+    found = language.identify_languages(
+        docs.select("doc_id", "text"), docs.filter(~held_out()).select("text", "lang"))
+    return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is blocked, and by which rule."""
+    session.configure(spark)
+    return url_filter.judge_urls(session.load(spark, root, "pages"), URL_RULES, SEED_WORDS)
