@@ -10,8 +10,9 @@ three steps:
    shingles (a MinHash).  Two texts choose alike with a chance equal to their
    similarity, so linked texts share one of the 50 regions but for a chance of
    3e-9 at the threshold, and less above it.
-2. Pivot texts.  In each region one text is compared with all others, exactly.
-   That joins most of a family of near copies with few comparisons.
+2. Pivot texts.  Each region has one, and a text is compared with a few of
+   those of its regions, exactly.  Being the smallest by hash they are mostly
+   the same for a family of near copies, which joins with few comparisons.
 3. The rest.  Only texts of a region that are still in different components
    are compared with each other, block by block, and then verified exactly.
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm import words
+from tideline.llm.bitmaps import bitmap, may_hold
 from tideline.llm.components import connected_components
 from tideline.llm.tables import keep
 
@@ -33,6 +35,8 @@ BANDS, BAND_SIZE = 50, 5
 PIVOTS = BANDS * BAND_SIZE
 #: Estimated similarity, six standard errors under the threshold.
 LEAST_AGREEMENT = int(0.648 * PIVOTS)
+#: Pivot texts that each text is compared with before the rest.
+NEAR_PIVOTS = 4
 _BLOCK_ROWS = 512
 
 
@@ -98,11 +102,33 @@ def _verify(batches):
         yield batch.filter(pa.array(keep_rows, pa.bool_())).select([0, 1])
 
 
-def _sets(batches):
-    for batch in batches:
-        sets = list(shingle_sets(batch.column(0)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_node(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+def _sets(wanted):
+    """Shingle sets of the texts whose ids may be wanted."""
+
+    def sets(batches):
+        for batch in batches:
+            ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
+            texts = batch.column(1).filter(pa.array(may_hold(wanted.value, ids)))
+            found = list(shingle_sets(texts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_node(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
+                ["node", "shingles"])
+
+    return sets
+
+
+def _choices(repeated):
+    """(node, band, region) of the regions that more than one text may share."""
+
+    def choices(batches):
+        for batch in batches:
+            regions = batch.column(1).flatten().to_numpy()
+            place = np.flatnonzero(may_hold(repeated.value, regions))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(place // BANDS)), pa.array((place % BANDS).astype(np.int32)), pa.array(regions[place])],
+                ["node", "band", "region"])
+
+    return choices
 
 
 def _within_blocks(batches):
@@ -157,14 +183,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sketches.filter("n_shingles > 0").groupBy("node", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.first("regions").alias("regions"), F.first("nearest").alias("nearest")), "nodes")
 
-    chosen = distinct.select("node", F.posexplode("regions").alias("band", "region"))
-    shared = (chosen.groupBy("region").agg(F.count("*").alias("texts"), F.min("node").alias("pivot")).filter("texts > 1"))
+    send = docs.sparkSession.sparkContext.broadcast
+    shared = keep(distinct.select("node", F.explode("regions").alias("region"))
+                  .groupBy("region").agg(F.count("*").alias("texts"), F.min("node").alias("pivot")).filter("texts > 1"), "shared")
+    chosen = distinct.select("node", "regions").mapInArrow(
+        _choices(send(bitmap(shared, "region"))), "node long, band int, region long")
     members = keep(chosen.join(shared, "region"), "members")
 
     wanted = keep(distinct.join(members.select("node").distinct(), "node", "left_semi").drop("regions"), "wanted")
     sets = keep(
-        texts.join(wanted.select(F.col("doc_id").alias("id")), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-        .select("text").mapInArrow(_sets, "node long, shingles binary")
+        texts.mapInArrow(_sets(send(bitmap(wanted, "doc_id"))), "node long, shingles binary")
         .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -175,7 +203,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def verified(pairs: DataFrame) -> DataFrame:
         return with_both(pairs, sets, "shingles").mapInArrow(_verify, "a long, b long")
 
-    stars = members.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+    stars = (
+        members.filter("node <> pivot").groupBy("node").agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
+        .select(F.col("node").alias("a"), F.explode(F.slice("pivots", 1, NEAR_PIVOTS)).alias("b")))
     likely = with_both(stars, wanted, "nearest").mapInArrow(_likely, "a long, b long")
     links = keep(verified(likely), "links")
     parts = connected_components(links)
