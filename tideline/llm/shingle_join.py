@@ -13,8 +13,10 @@ three steps:
 2. Pivot texts.  Each region has one, and a text is compared with a few of
    those of its regions, exactly.  Being the smallest by hash they are mostly
    the same for a family of near copies, which joins with few comparisons.
-3. The rest.  Only texts of a region that are still in different components
-   are compared with each other, block by block, and then verified exactly.
+3. The rest.  Where a region still holds several components, their texts'
+   nearest shingles tell which components may link.  These are brought together
+   and compared exactly, block by block; what has been joined isn't compared
+   again, so no step gives out all pairs of a family.
 
 Texts with equal sets are one node throughout.
 """
@@ -37,7 +39,7 @@ PIVOTS = BANDS * BAND_SIZE
 LEAST_AGREEMENT = int(0.648 * PIVOTS)
 #: Pivot texts that each text is compared with before the rest.
 NEAR_PIVOTS = 4
-_BLOCK_ROWS = 512
+_BLOCK_ROWS = 256
 
 
 def _orders() -> np.ndarray:
@@ -132,42 +134,62 @@ def _choices(repeated):
 
 
 def _within_blocks(batches):
-    """Likely pairs between the components of each block pair of a region.
+    """Links between the components of each pair of blocks.
 
-    Rows come sorted by (region, low, high).  A pair is given out only in the
-    first band that its texts share.
+    Rows come sorted by (group, low, high).  With shingle sets, links are
+    verified and given as texts; without, likely links are given as components.
     """
     rest = None
     for batch in batches:
-        table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
         keys = np.stack([table.column(k).to_numpy() for k in range(3)])
         cuts = np.append(0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1)
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            yield from _pairs(table.slice(a, b - a))
+            yield from _links(table.slice(a, b - a))
         rest = table.slice(cuts[-1]).combine_chunks()
     if rest is not None:
-        yield from _pairs(rest)
+        yield from _links(rest)
 
 
-def _pairs(group: pa.Table):
-    low, high, band, block, node, part, size = (group.column(k).to_numpy() for k in range(1, 8))
-    nearest = np.frombuffer(b"".join(group.column(8).to_pylist()), np.uint8).reshape(-1, PIVOTS)
-    left = np.flatnonzero(block == low[0])
-    right = np.flatnonzero(block == high[0])
-    found = []
+def _links(group: pa.Table):
+    low, high, block, node, part, size = (group.column(k).to_numpy() for k in range(1, 7))
+    nearest = np.frombuffer(b"".join(group.column(7).to_pylist()), np.uint8).reshape(-1, PIVOTS)
+    exact = group.num_columns > 8
+    sets = [np.frombuffer(x, np.uint64) for x in group.column(8).to_pylist()] if exact else []
+    left, right = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
+    now, found = part.copy(), []
     for i in left:
-        j = right[(part[right] != part[i]) & (node[right] > node[i] if low[0] == high[0] else True)
-                  & (5 * np.minimum(size[right], size[i]) >= 4 * np.maximum(size[right], size[i]))]
-        same = nearest[j] == nearest[i]
-        likely = same.sum(1) >= LEAST_AGREEMENT
-        j, same = j[likely], same[likely]
-        first = same.reshape(-1, BANDS, BAND_SIZE).all(2).argmax(1)
-        found += [(node[i], x) for x in node[j[first == band[0]]]]
+        j = right[(now[right] != now[i]) & (5 * np.minimum(size[right], size[i]) >= 4 * np.maximum(size[right], size[i]))]
+        j = j[(nearest[j] == nearest[i]).sum(1) >= LEAST_AGREEMENT]
+        if exact and len(j):
+            shingles = np.concatenate([sets[x] for x in j])
+            spot = np.minimum(np.searchsorted(sets[i], shingles), len(sets[i]) - 1)
+            both = np.bincount(np.repeat(np.arange(len(j)), size[j]), sets[i][spot] == shingles, len(j))
+            j = j[100 * both >= 80 * (size[i] + size[j] - both)]
+        if len(j):
+            others, first = np.unique(now[j], return_index=True)
+            found += [(node[i], node[x]) if exact else (part[i], part[x]) for x in j[first]]
+            now[np.isin(now, others)] = now[i]
     if found:
         a, b = np.array(found, np.int64).T
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
+def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Join each ``group`` of ``texts`` rows with itself, in pairs of blocks of bounded size."""
+    blocks = F.ceil(F.col("texts") / _BLOCK_ROWS).cast("int")
+    more = ["shingles"] if "shingles" in rows.columns else []
+    dealt = (
+        rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(group, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "block", "node", "part", "n_shingles", "nearest", *more)
+    )
+    return (dealt.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high")
+            .mapInArrow(_within_blocks, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -210,25 +232,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = keep(verified(likely), "links")
     parts = connected_components(links)
 
-    placed = (
-        members.join(parts, "node", "left").join(wanted.select("node", "n_shingles", "nearest"), "node")
-        .withColumn("part", F.coalesce("label", "node"))
-    )
-    open_regions = (
-        members.join(parts, "node", "left").withColumn("part", F.coalesce("label", "node"))
-        .groupBy("region").agg(F.min("part").alias("least"), F.max("part").alias("most")).filter("least <> most").select("region")
-    )
-    blocks = F.ceil(F.col("texts") / _BLOCK_ROWS).cast("int")
-    dealt = (
-        placed.join(open_regions, "region")
-        .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "band", "block", "node", "part", "n_shingles", "nearest")
-    )
-    rest = (dealt.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
-            .mapInArrow(_within_blocks, "a long, b long"))
-    more = keep(verified(rest), "links")
+    placed = keep(wanted.join(parts, "node", "left").withColumn("part", F.coalesce("label", "node"))
+                  .select("node", "part", "n_shingles", "nearest"), "placed")
+    parted = members.select("region", "texts", "node").join(placed.select("node", "part"), "node")
+    open_regions = (parted.groupBy("region").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+                    .filter("least <> most").select("region"))
+    likely = keep(_in_blocks(
+        parted.join(open_regions, "region").drop("part").join(placed, "node"), "region").distinct(), "likely")
+    together = connected_components(likely).select(F.col("node").alias("part"), F.col("label").alias("family"))
+    family = keep(placed.join(together, "part"), "family")
+    texts_of = keep(family.groupBy("family").agg(F.count("*").alias("texts")), "families")
+    more = keep(_in_blocks(family.join(texts_of, "family").join(sets, "node"), "family"), "links")
     final = connected_components(links.union(more))
 
     named = sketches.select("doc_id", "n_shingles", "node").join(final, "node", "left").withColumn("label", F.coalesce("label", "node"))
