@@ -87,7 +87,9 @@ def marginals(scores: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> np.n
         stepped = (through[on] @ go) * local[on, t, None, :]
         through = through.copy() if t == 0 else through
         through[on] = stepped / stepped.sum((1, 2), keepdims=True)
-    enter, leave = np.full((len(local), k), 1 / k), np.ones((len(local), k))
+    # such that the first word of a text, which nothing precedes, has no move
+    begin = np.linalg.lstsq(go.T, np.ones(k), rcond=None)[0]
+    enter, leave = np.tile(begin, (len(local), 1)), np.ones((len(local), k))
     for b in range(1, blocks.max(initial=0)):
         now = first[blocks > b] + b
         enter[now] = _normal(np.einsum("nk,nkj->nj", enter[now - 1], through[now - 1]))

@@ -15,8 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Long runs of the characters that keys and tokens are written in.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_\-]{16,}+={0,2}"
+#: Long runs, with a digit, of the characters that keys and tokens are written in.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}+={0,2}"
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 300
 TRAINING_ROWS = 50_000
@@ -28,19 +28,18 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, path, place, before, candidate, after) for each candidate of a text.
 
     Texts are split at their candidates, so the pieces between them are the
-    neighbouring text.  Runs without a digit are words, not candidates.
+    neighbouring text.
     """
     text = F.col("text").cast("string")
     found = (
         docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("path"),
                     F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"), text.alias("text"))
-        .filter(F.exists("found", lambda x: x.rlike("[0-9]")))
+        .filter(F.size("found") > 0)
         .withColumn("gaps", F.transform(F.split("text", CANDIDATE, -1), lambda g: F.struct(
             F.right(g, F.lit(CONTEXT_CHARS)).alias("end"), F.left(g, F.lit(CONTEXT_CHARS)).alias("start"))))
         .drop("text")
     )
-    return found.select("doc_id", "path", "gaps", F.posexplode("found").alias("place", "candidate")).filter(
-        F.col("candidate").rlike("[0-9]")).select(
+    return found.select("doc_id", "path", "gaps", F.posexplode("found").alias("place", "candidate")).select(
         "doc_id", "path", "place", F.element_at("gaps", F.col("place") + 1).end.alias("before"), "candidate",
         F.element_at("gaps", F.col("place") + 2).start.alias("after"))
 

@@ -162,6 +162,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out, threshold: floa
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"))
     known = labels.filter(~held_out & F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropDuplicates(["doc_id"])
+    known = known.hint("merge")  # labels grow with the corpus, so they are never sent to every task
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     labelled = texts.join(known, "doc_id")
     models = spark.sparkContext.broadcast(train(labelled.filter(~for_curve).select("text", "toxic")))
