@@ -133,4 +133,30 @@ def test_streaming_replay_across_batches_and_restart(spark, work, tmp_path):
     got = as_state(plans.replayed_tables(spark, second))
     assert got == model(LOG, "app")
     users = spark.table(f"{first.prefix}_users")
-    assert sorted(c for c in users.columns if not c.startswith("_")) == ["id", "name", "tier", "ts"]
+    assert sorted(c for c in users.columns if not c.startswith("__tideline_")) == ["id", "name", "tier", "ts"]
+
+
+def change(offset, table, kind, ident, **row):
+    message = {"database": "app", "table": table, "type": kind, "ts": 1000 + offset, "isDdl": False,
+               "pkNames": ["_id"], "data": [{"_id": ident, **row}]}
+    return offset, json.dumps(message).encode()
+
+
+def test_redelivered_changes_leave_later_rows(spark, work, tmp_path):
+    # Old records come again in later micro-batches; names need quoting.
+    log = [change(0, "Users", "INSERT", "1", **{"first-name": "a"}), change(1, "Users", "INSERT", "2", **{"first-name": "b"}),
+           change(2, "Users", "UPDATE", "1", **{"first-name": "c"}), change(3, "Users", "DELETE", "2"),
+           (4, b'{"database": "app", "table": "Us\xc3'), change(5, "users", "INSERT", "1", name="other")]
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for n, offsets in enumerate([(0, 1), (2, 3), (0, 1, 4), (5, 2)]):
+        rows = [(None, log[o][1], "binlog", 0, o, datetime.datetime(2026, 3, 1)) for o in offsets]
+        part = str(tmp_path / f"part{n}")
+        spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.parquet(part)
+        (name,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
+        os.rename(f"{part}/{name}", feed / f"change_feed-{n}.parquet")
+    applier = plans.replay_stream(spark, str(feed), work, database="app", max_files=1)
+    assert sum(applier.skipped.values()) == 1
+    got = sorted((r.tbl, r.key, r.row) for r in plans.replayed_tables(spark, applier).collect())
+    assert got == [("Users", ["1"], {"_id": "1", "first-name": "c", "ts": "1002"}),
+                   ("users", ["1"], {"_id": "1", "name": "other", "ts": "1005"})]

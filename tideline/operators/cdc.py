@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.text import utf8_text
+from tideline.functions.text import valid_utf8_text
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -36,10 +36,10 @@ DELETE_TYPES = ("DELETE",)
 def parse_messages(records: DataFrame) -> DataFrame:
     """Add ``msg`` (the decoded envelope) and ``valid`` to topic records.
 
-    A value that is not valid JSON (truncated, empty or null) gives
+    A value that is not valid UTF-8 or JSON (truncated, empty or null) gives
     ``valid = false``.
     """
-    text = utf8_text("value")
+    text = valid_utf8_text("value")
     msg = F.from_json(text, ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt",
                                        "mode": "PERMISSIVE"})
     return (records.withColumn("msg", msg)
@@ -126,11 +126,6 @@ def replay(records: DataFrame, database: str) -> DataFrame:
     return last_state(with_message_ts(rows))
 
 
-def widen(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One nullable string column per name in ``columns`` from the ``row`` map."""
-    return rows.select(*[F.try_element_at(F.col("row"), F.lit(c)).alias(c) for c in columns])
-
-
 def column_names(rows: DataFrame) -> list[str]:
     """Sorted union of payload keys.  Only names reach the driver."""
     names = (rows.select(F.explode(F.map_keys("row")).alias("c")).distinct()
@@ -173,9 +168,13 @@ def key_history(rows: DataFrame) -> DataFrame:
 
 
 def batch_changes(records: DataFrame, database: str) -> DataFrame:
-    """Last change per (tbl, key) in one micro-batch: tbl, key, op, row."""
+    """Last change per (tbl, key) in one micro-batch: tbl, key, op, row, position.
+
+    ``position`` is the change's place in the log: (partition, offset, pos).
+    """
     rows = with_message_ts(change_rows(for_database(decode_changes(records), database)))
     order = F.struct("partition", "offset", "pos")
     return (rows.groupBy("tbl", "key")
-            .agg(F.max_by(F.struct("op", "row"), order).alias("last"))
-            .select("tbl", "key", F.col("last.op").alias("op"), F.col("last.row").alias("row")))
+            .agg(F.max_by(F.struct("op", "row"), order).alias("last"), F.max(order).alias("position"))
+            .select("tbl", "key", F.col("last.op").alias("op"), F.col("last.row").alias("row"),
+                    "position"))

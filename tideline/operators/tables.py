@@ -123,9 +123,14 @@ def _staging_path(spec: TableSpec, token: str) -> str:
     return f"{spec.path.rstrip('/')}__work/_staging/{token}"
 
 
+def quote_column(name: str) -> str:
+    """Any column name, quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def create_table(spark: SparkSession, spec: TableSpec, schema) -> None:
     """Create the catalog table over ``spec.path`` if it does not exist."""
-    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    cols = ", ".join(f"{quote_column(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     part = ""
     if spec.partition_by:
         part = " PARTITIONED BY (" + ", ".join(_quote(c) for c in spec.partition_by) + ")"
@@ -337,16 +342,21 @@ def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None
     the whole change is published with one overwrite.  ``unique=True``
     skips the per-identity reduction when the caller already guarantees one
     row per identity.  The incoming rows are cached for the duration of the
-    merge, since they are read several times.
+    merge, since they are read several times; rows that the caller has cached
+    stay cached.  A write without rows or deletes leaves the files alone.
     """
     rows = None
     if upserts is not None:
         rows = upserts if unique else _dedupe(upserts, spec, seq)
-        rows = rows.persist()
+        cached = rows.is_cached
+        rows = rows if cached else rows.persist()
     try:
+        if rows is not None and deletes is None and rows.isEmpty():
+            create_table(spark, spec, _ordered(rows, spec).schema)
+            return
         _merge(spark, spec, rows, deletes, token)
     finally:
-        if rows is not None:
+        if rows is not None and not cached:
             rows.unpersist()
 
 

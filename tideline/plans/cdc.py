@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import session
 from tideline.operators import cdc as C
-from tideline.operators.tables import TableSpec, check_name, create_table, merge, read_table
+from tideline.operators.tables import TableSpec, check_name, create_table, merge, quote_column, read_table
 from tideline.sources.topics import read_records, stream_records
 from tideline.streaming.runner import run_to_end
 
@@ -86,24 +88,31 @@ def cdc_tables_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming replay into one table per source table ---------------------
 
+# Columns that the replay adds; payload columns can't start like this.
+_INTERNAL = "__tideline_"
+KEY, ROW, POSITION, DELETED, TABLE_NAME, BUCKET = (
+    _INTERNAL + c for c in ("key", "row", "position", "deleted", "table", "bucket"))
+
+
 class ChangeApplier:
     """``foreachBatch`` function replaying change messages into keyed tables.
 
     Per micro-batch: decode once, keep the last change per (table, key), then
-    run one merge per source table at ``<root>/<table>``.  A table's columns
-    are the sorted union of payload columns seen so far, all nullable text;
-    a column first seen later is added to the catalog table and reads as
-    null in older files.  Each table also keeps the key (``_key``) and the
-    stored element as a map (``_row``), which tells a missing column from a
-    JSON null.  Table names are checked before they reach a path or SQL.
-    Invalid messages are counted per batch in ``skipped``.
-
-    With ``buckets`` each table is partitioned by a hash bucket of its key
-    (``_bucket``), so a micro-batch that changes few keys rewrites only their
-    buckets instead of the whole table.
+    run one merge per source table.  A table's columns are the sorted union of
+    payload columns seen so far, all nullable text; a column first seen later
+    is added to the catalog table and reads as null in older files.
+
+    Each stored row keeps its place in the log, and deleted keys stay as marked
+    rows.  A change applies only if it comes later in the log than what is
+    stored, so redelivered records, in whatever batch, change nothing.  The
+    element is stored as a map too, which tells a missing column from a JSON
+    null.  Invalid messages are counted per batch in ``skipped``.
+
+    Tables are partitioned by a hash bucket of the key, so a micro-batch that
+    changes few keys rewrites only their buckets.
     """
 
-    def __init__(self, root: str, database: str, prefix: str, buckets: int | None = None):
+    def __init__(self, root: str, database: str, prefix: str, buckets: int = 8):
         self.root = root.rstrip("/")
         self.database = database
         self.prefix = check_name(prefix)
@@ -111,10 +120,17 @@ class ChangeApplier:
         self.skipped: dict[int, int] = {}
 
     def spec(self, tbl: str) -> TableSpec:
-        check_name(tbl)
-        parts = ("_bucket",) if self.buckets else ()
-        return TableSpec(path=f"{self.root}/{tbl}", name=f"{self.prefix}_{tbl}", keys=("_key",),
-                         partition_by=parts)
+        """Where source table ``tbl`` is kept.
+
+        Catalogs ignore case and allow few characters, so any but a plain name
+        in lower case is told apart by a hash.
+        """
+        name = tbl
+        if not re.fullmatch("[a-z][a-z0-9_]*", tbl):
+            plain = re.sub("[^a-z0-9_]", "_", tbl.lower())
+            name = f"{plain}_{hashlib.sha1(tbl.encode()).hexdigest()[:10]}"
+        return TableSpec(path=f"{self.root}/{name}", name=f"{self.prefix}_{name}", keys=(KEY,),
+                         partition_by=(BUCKET,))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -135,29 +151,28 @@ class ChangeApplier:
     def _merge(self, spark: SparkSession, changes: DataFrame, tbl: str, batch_id: int) -> None:
         spec = self.spec(tbl)
         new_cols = C.column_names(changes.filter(F.col("op") == "upsert"))
-        known = []
-        if spark.catalog.tableExists(spec.name):
-            known = [c for c in read_table(spark, spec).columns if not c.startswith("_")]
+        exists = spark.catalog.tableExists(spec.name)
+        known = [c for c in read_table(spark, spec).columns if not c.startswith(_INTERNAL)] if exists else []
         columns = sorted(set(known) | set(new_cols) | {"ts"})
-        for c in columns:
-            check_name(c)
+        kept = F.when(F.col("op") == "upsert", F.col("row"))
         rows = changes.select(
-            F.col("key").alias("_key"), F.col("row").alias("_row"), "op",
-            *[F.try_element_at(F.col("row"), F.lit(c)).alias(c) for c in columns])
-        if self.buckets:
-            rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(self.buckets)))
-        if not known and not spark.catalog.tableExists(spec.name):
-            create_table(spark, spec, rows.drop("op").schema)
+            F.col("key").alias(KEY), kept.alias(ROW), F.col("position").alias(POSITION),
+            (F.col("op") == "delete").alias(DELETED), F.lit(tbl).alias(TABLE_NAME),
+            *[F.try_element_at(kept, F.lit(c)).alias(c) for c in columns],
+            F.pmod(F.xxhash64("key"), F.lit(self.buckets)).alias(BUCKET))
+        if not exists:
+            create_table(spark, spec, rows.schema)
         else:
             added = [c for c in columns if c not in known]
             if added:
-                cols = ", ".join(f"`{c}` STRING" for c in added)
+                cols = ", ".join(f"{quote_column(c)} STRING" for c in added)
                 spark.sql(f"ALTER TABLE `{spec.name}` ADD COLUMNS ({cols})")
-        upsert_rows = rows.filter(F.col("op") == "upsert").drop("op")
-        deleted = rows.filter(F.col("op") == "delete").select(
-            "_key", *(["_bucket"] if self.buckets else []))
-        merge(spark, spec, upserts=upsert_rows, deletes=deleted, token=f"{tbl}-{batch_id}",
-              unique=True)
+            stored = read_table(spark, spec).select(
+                F.col(KEY).alias("_stored"), F.col(POSITION).alias("_at"), F.col(BUCKET).alias("_in"))
+            rows = (rows.join(stored, F.col(KEY).eqNullSafe(F.col("_stored")) & (F.col(BUCKET) == F.col("_in")), "left")
+                    .filter(F.col("_at").isNull() | (F.col(POSITION) > F.col("_at")))
+                    .drop("_stored", "_at", "_in"))
+        merge(spark, spec, upserts=rows, token=f"{spec.name}-{batch_id}", unique=True)
 
 
 def replay_stream(spark: SparkSession, root: str, work: str, database: str = DATABASE,
@@ -176,10 +191,9 @@ def replayed_tables(spark: SparkSession, applier: ChangeApplier) -> DataFrame:
     frames = []
     for t in spark.catalog.listTables():
         if t.name.startswith(prefix):
-            tbl = t.name[len(prefix):]
-            frames.append(read_table(spark, applier.spec(tbl))
-                          .select(F.lit(tbl).alias("tbl"), F.col("_key").alias("key"),
-                                  F.col("_row").alias("row")))
+            spark.catalog.refreshTable(t.name)
+            frames.append(spark.table(t.name).filter(~F.col(DELETED)).select(
+                F.col(TABLE_NAME).alias("tbl"), F.col(KEY).alias("key"), F.col(ROW).alias("row")))
     if not frames:
         return spark.createDataFrame([], "tbl string, key array<string>, row map<string,string>")
     out = frames[0]
@@ -196,7 +210,7 @@ def cdc_replay_to_tables(spark: SparkSession, root: str) -> DataFrame:
 def replayed_table(spark: SparkSession, root: str, tbl: str, columns: list[str]) -> DataFrame:
     work = session.run_dir(spark, f"cdc_{tbl}")
     applier = replay_stream(spark, root, work)
-    return read_table(spark, applier.spec(tbl)).select(*columns)
+    return read_table(spark, applier.spec(tbl)).filter(~F.col(DELETED)).select(*columns)
 
 
 def cdc_accounts_table(spark: SparkSession, root: str) -> DataFrame:
