@@ -63,7 +63,7 @@ def test_index_documents_returns_rejected_rows(spark):
 def test_documents_write_nan_as_null(spark):
     df = spark.createDataFrame([("a", float("nan"), 5)], "id string, temperature double, ts long")
     src = stores.documents(df, ["id", "temperature", "ts"]).first()["source"]
-    assert json.loads(src) == {"id": "a", "ts": 5}
+    assert json.loads(src) == {"id": "a", "temperature": None, "ts": 5}
 
 
 def test_csv_round_trip_with_quotes_and_nan(spark, work):

@@ -156,3 +156,15 @@ def test_ingest_and_relay_survive_restart(spark, data_root, tmp_path, work):
     assert sent.count() == recs.count()
     assert sent.select("partition", "offset").distinct().count() == \
         recs.select("partition", "offset").distinct().count()
+
+
+def test_streams_out_of_time_order_lose_nothing(spark, data_root, tmp_path, work):
+    # One file per micro-batch, ordered by collector or by topic partition, so
+    # later batches hold rows that are far older than those before.
+    lines = spark.read.schema(WORD_LINE).parquet(f"{data_root}/sf0.001/word_lines.parquet")
+    lines = lines.unionByName(lines.filter(F.col("line_id") % 7 == 0).withColumn("source", F.lit("zz")))
+    folder = str(tmp_path / "lines")
+    publish(split_into_files(lines, "source", 5, folder, "word_lines"), folder, "word_lines", 5)
+    got = words.running_count_stream(spark, folder, f"{work}/w", max_files=1)
+    want = W.word_count(lines.dropDuplicates(["line_id"]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

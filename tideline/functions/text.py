@@ -10,8 +10,17 @@ _CONTROL = "".join(chr(c) for c in range(0x21))
 
 
 def utf8_text(col: Column | str) -> Column:
-    """Decode a binary column as UTF-8 text; null stays null."""
-    return F.decode(F.col(col) if isinstance(col, str) else col, "UTF-8")
+    """Decode a binary column as UTF-8 text; null stays null.
+
+    Bytes that are no valid UTF-8 become U+FFFD, so one bad record can't stop a
+    job.
+    """
+    return F.make_valid_utf8((F.col(col) if isinstance(col, str) else col).cast("string"))
+
+
+def valid_utf8_text(col: Column | str) -> Column:
+    """As ``utf8_text``, but null where any byte is invalid."""
+    return F.try_validate_utf8((F.col(col) if isinstance(col, str) else col).cast("string"))
 
 
 def strip_control(col: Column | str) -> Column:

@@ -96,17 +96,16 @@ def sensor_rolling_per_record(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming jobs -------------------------------------------------------
 
-def stream_readings(stream: DataFrame, dedupe_delay: str | None = "1 hour") -> DataFrame:
+def stream_readings(stream: DataFrame, dedupe: bool = True) -> DataFrame:
     """Well-formed readings of a record stream.
 
-    With ``dedupe_delay`` redelivered copies are dropped: a copy carries the
-    original's append time, so it either meets the original in the dedupe
-    state or falls behind the watermark.
+    With ``dedupe`` redelivered copies are dropped.  Record ids are remembered
+    in the state store for good, since partitions advance at their own pace and
+    a watermark would drop first deliveries of a slow one.
     """
     rows = R.classify_records(stream).filter(F.col("reason").isNull())
-    if dedupe_delay:
-        rows = (rows.withWatermark("timestamp", dedupe_delay)
-                .dropDuplicatesWithinWatermark(R.RECORD_ID))
+    if dedupe:
+        rows = rows.dropDuplicates(R.RECORD_ID)
     return rows.select("partition", "offset", "id", "ts", "temperature",
                        F.col("timestamp").alias("record_ts"))
 
@@ -123,7 +122,7 @@ def sliding_min_stream(spark: SparkSession, root: str, work: str, time: str,
     from the panes when read.  State holds one entry per pane instead of one
     per window a reading falls in (``size / slide`` times fewer).
     """
-    stream = stream_readings(record_stream(spark, root, max_files), dedupe_delay=None)
+    stream = stream_readings(record_stream(spark, root, max_files), dedupe=False)
     t = R.reading_time("ts") if time == "ts" else F.col(time)
     panes = (R.pane_min(stream, "id", "temperature", t, slide)
              .withColumn("pane_day", day_partition("pane_start")))
@@ -199,7 +198,7 @@ def sensor_readings_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def routing_stream(spark: SparkSession, root: str, work: str,
-                   max_files: int | None = None, dedupe_delay: str = "1 hour") -> DataFrame:
+                   max_files: int | None = None) -> DataFrame:
     """Route readings into separate high and low outputs, exactly once.
 
     Redelivered copies are dropped in the stream (see ``stream_readings``).
@@ -208,8 +207,7 @@ def routing_stream(spark: SparkSession, root: str, work: str,
     ``overwrite``, so a replayed batch replaces its own output instead of
     adding to it.
     """
-    records = (record_stream(spark, root, max_files).withWatermark("timestamp", dedupe_delay)
-               .dropDuplicatesWithinWatermark(R.RECORD_ID))
+    records = record_stream(spark, root, max_files).dropDuplicates(R.RECORD_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = R.classify_records(batch).persist()
@@ -333,14 +331,17 @@ def derby_url(work: str) -> str:
     return f"jdbc:derby:{path}/sqldb;create=true"
 
 
-def sensor_last_temperature_sql(spark: SparkSession, root: str) -> DataFrame:
-    """Maintain SQL table ``sensor(id, temp)`` by upsert and read it back."""
+def sensor_last_temperature_sql(spark: SparkSession, root: str, id_length: int = 32672) -> DataFrame:
+    """Maintain SQL table ``sensor(id, temp)`` by upsert and read it back.
+
+    ``id_length`` defaults to the longest text column that the database has.
+    """
     work = session.run_dir(spark, "sensor_last_temperature_sql")
     url = derby_url(work)
     stores.execute_sql(spark, url, [
-        "CREATE TABLE sensor (id VARCHAR(256) PRIMARY KEY, temp DOUBLE)"])
+        f"CREATE TABLE sensor (id VARCHAR({id_length}) PRIMARY KEY, temp DOUBLE)"])
     rows = readings(spark, root).select("id", F.col("temperature").alias("temp"), "offset")
     stores.upsert_jdbc(spark, rows, url, "sensor", ["id"], "offset",
-                       column_types="id VARCHAR(256)")
+                       column_types=f"id VARCHAR({id_length})")
     return read_jdbc(spark, url, "sensor").select(
         F.col("ID").alias("id"), F.col("TEMP").alias("temp"))

@@ -24,19 +24,17 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return W.distinct_lines(raw)
 
 
-def line_stream(spark: SparkSession, root: str, max_files: int | None = None,
-                dedupe_delay: str = "1 day") -> DataFrame:
-    """The feed as a stream with a declared schema; replays count once.
+def line_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The line feed as a stream, each line once.
 
-    Replays are exact copies (same ``line_id`` and ``arrived``), so a dedupe
-    bounded by a watermark on ``arrived`` catches them; ``dedupe_delay`` must
-    exceed how late a line can arrive.
+    Replayed copies share their ``line_id``.  Ids are remembered in the state
+    store for good: lines come in no order of time, so no watermark could tell
+    a copy from a late first delivery.
     """
     session.configure(spark)
     raw = stream_lines(spark, root, fmt="parquet", schema=WORD_LINE,
                        glob=f"{TABLE}*.parquet", max_files_per_trigger=max_files)
-    return (raw.withWatermark("arrived", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["line_id"]))
+    return raw.dropDuplicates(["line_id"])
 
 
 def counts(spark: SparkSession, root: str) -> DataFrame:
