@@ -34,8 +34,9 @@ def bitmap(df: DataFrame, column: str) -> np.ndarray:
              .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
     out = np.zeros(BITS // 64, np.int64)
     out[found.column(0).to_numpy()] = found.column(1).to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return out
 
 
 def may_hold(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return bits[_slots(values)]
+    slots = _slots(values)
+    return (bits[slots >> 6] >> (slots & 63) & 1).astype(bool)

@@ -22,7 +22,7 @@ from tideline.llm import characters
 from tideline.llm.words import mix
 
 #: Labelled texts in the training sample, and characters taken from each.
-SAMPLE_TEXTS = 4_000
+SAMPLE_TEXTS = 2_000
 SAMPLE_CHARS = 600
 UNDETERMINED = "und"
 SLOTS = 1 << 18
@@ -45,7 +45,7 @@ def _spellings(piece: characters.Piece) -> tuple[np.ndarray, np.ndarray]:
         if n in _SIZES:
             slots.append(mix(gram[whole]))
             owners.append(word[: len(gram)][whole])
-    return (np.concatenate(slots) & np.uint64(SLOTS - 1)).astype(np.int64), np.concatenate(owners)
+    return (np.concatenate(slots) & np.uint64(SLOTS - 1)).astype(np.int32), np.concatenate(owners).astype(np.int32)
 
 
 def _word_scores(slots: np.ndarray, owners: np.ndarray, n: int, weights: np.ndarray) -> np.ndarray:
@@ -124,7 +124,7 @@ def train(texts: list[str], labels: list[str]) -> tuple[list[str], np.ndarray, n
         new = np.array([h not in vocabulary for h in piece.hashes.tolist()], bool)
         place = np.cumsum(new) - 1 + len(vocabulary)
         vocabulary.update(zip(piece.hashes[new].tolist(), place[new].tolist(), strict=True))
-        spelled.append((slots[new[owners]], place[owners[new[owners]]]))
+        spelled.append((slots[new[owners]], place[owners[new[owners]]].astype(np.int32)))
     slots, owners = (np.concatenate(x) for x in zip(*spelled, strict=True))
     # half of the stretches stay with their text, half are shuffled
     order = np.arange(len(stretches))
