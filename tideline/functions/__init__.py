@@ -3,7 +3,7 @@
 from tideline.functions.text import (
     split_on_space, split_on_whitespace, strip_control, utf8_text,
 )
-from tideline.functions.times import day_partition
+from tideline.functions.times import day_bucket
 
-__all__ = ["day_partition", "split_on_space", "split_on_whitespace", "strip_control",
+__all__ = ["day_bucket", "split_on_space", "split_on_whitespace", "strip_control",
            "utf8_text"]

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Days outside these years share one partition, so a few readings written in
-# the wrong unit cannot create thousands of one-row partitions.
-FIRST_YEAR = 1900
-LAST_YEAR = 2199
 
+def day_bucket(ts: Column | str, buckets: int = 64) -> Column:
+    """The UTC day of ``ts`` dealt over ``buckets`` partition values.
 
-def day_partition(ts: Column | str) -> Column:
-    """``yyyy-MM-dd`` of a timestamp as a partition value, or ``other``."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    year = F.year(c)
-    return (F.when(year.between(FIRST_YEAR, LAST_YEAR), F.date_format(c, "yyyy-MM-dd"))
-            .otherwise(F.lit("other")))
+    Neighbouring days get different buckets, so a batch of recent rows touches
+    few of them, while the number of partitions stays the same however far
+    apart the times lie (readings in the wrong unit give days of any year).
+    """
+    return F.pmod(F.unix_date(F.to_date(ts)), F.lit(buckets))

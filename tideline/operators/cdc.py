@@ -10,7 +10,7 @@ record position ``(partition, offset)`` and then the element position in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,3 +178,33 @@ def batch_changes(records: DataFrame, database: str) -> DataFrame:
             .agg(F.max_by(F.struct("op", "row"), order).alias("last"), F.max(order).alias("position"))
             .select("tbl", "key", F.col("last.op").alias("op"), F.col("last.row").alias("row"),
                     "position"))
+
+
+def columns_gained(rows: DataFrame) -> DataFrame:
+    """Per table: the columns that appear after its first change, and where.
+
+    One aggregate finds where each column is first seen; the table's own first
+    change is the least of those places (an empty element counts as a place
+    without columns), so the window runs over one row per column.
+    """
+    seen = (rows.select("tbl", F.struct("partition", "offset", "pos").alias("at"),
+                        F.explode_outer(F.map_keys("row")).alias("column_name"))
+            .groupBy("tbl", "column_name").agg(F.min("at").alias("at")))
+    start = F.min("at").over(Window.partitionBy("tbl"))
+    return (seen.withColumn("start", start)
+            .filter((F.col("at") > F.col("start")) & F.col("column_name").isNotNull())
+            .select("tbl", "column_name", "at.*"))
+
+
+def versions(rows: DataFrame) -> DataFrame:
+    """Every version each row had: an upsert, and the key's next change that ends it.
+
+    The log position alone decides what comes next; times are given as recorded.
+    """
+    later = Window.partitionBy("tbl", "key").orderBy("partition", "offset", "pos")
+    return (with_message_ts(rows)
+            .withColumn("end", F.lead(F.struct("timestamp", "op")).over(later))
+            .filter(F.col("op") == "upsert")
+            .select("partition", "offset", "pos", "tbl", "key", "row",
+                    F.col("timestamp").alias("valid_from"), F.col("end.timestamp").alias("valid_to"),
+                    F.col("end.op").alias("ended_by")))

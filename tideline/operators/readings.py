@@ -231,3 +231,25 @@ def reading_text(id_col: str = "id", ts: str = "ts", value: str = "temperature")
     return F.concat(F.lit("SensorReading("), F.col(id_col), F.lit(","),
                     F.col(ts).cast("string"), F.lit(","),
                     F.col(value).cast("string"), F.lit(")"))
+
+
+def threshold_crossings(readings: DataFrame, threshold: float = 30.0,
+                        bucket_span: int = 1 << 16) -> DataFrame:
+    """Per sensor: how often consecutive readings (by offset) cross ``threshold``.
+
+    Steps are taken inside buckets of ``bucket_span`` offsets, so a sensor with
+    a large share of the readings is spread over many tasks; the steps from one
+    bucket to the next follow from each bucket's first and last reading.
+    """
+    high = is_high(F.col("temperature"), threshold).cast("int")
+    rows = readings.select("id", "offset", high.alias("high"),
+                           F.floor(F.col("offset") / F.lit(bucket_span)).alias("bucket"))
+    step = F.col("high") - F.lag("high").over(Window.partitionBy("id", "bucket").orderBy("offset"))
+    buckets = (rows.withColumn("step", step).groupBy("id", "bucket")
+               .agg(F.count_if(F.col("step") == 1).alias("up"), F.count_if(F.col("step") == -1).alias("down"),
+                    F.min_by("high", "offset").alias("first"), F.max_by("high", "offset").alias("last")))
+    between = F.col("first") - F.lag("last").over(Window.partitionBy("id").orderBy("bucket"))
+    return (buckets.withColumn("step", between).groupBy("id")
+            .agg((F.sum("up") + F.count_if(F.col("step") == 1)).alias("to_high"),
+                 (F.sum("down") + F.count_if(F.col("step") == -1)).alias("to_low"))
+            .withColumn("crossings", F.col("to_high") + F.col("to_low")))

@@ -10,7 +10,7 @@ from tideline.operators import readings as R
 from tideline.operators.messages import ENVELOPE_COLUMNS, append_suffix, archive_rows
 from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.sinks.topics import write_topic
-from tideline.sources.topics import stream_records
+from tideline.sources.topics import read_records, stream_records
 from tideline.streaming import progress
 from tideline.streaming.runner import run_to_end
 
@@ -59,7 +59,7 @@ def fan_out(targets: list[TableSpec], audit_path: str | None = None):
 
 def archive_topic(spark: SparkSession, root: str, table: str, work: str,
                   names: list[str], max_files: int | None = None) -> list[TableSpec]:
-    """Stream topic dump ``table`` into one archive table per name."""
+    """Stream topic dump ``table`` (or a ``{one,other}`` pattern) into one archive table per name."""
     session.configure(spark)
     stream = stream_records(spark, root, glob=f"{table}*.parquet", max_per_trigger=max_files)
     targets = [archive_spec(f"{work}/{n}", session.table_name(work, n)) for n in names]
@@ -74,6 +74,27 @@ def archive_topic(spark: SparkSession, root: str, table: str, work: str,
     return targets
 
 
+def archive_gaps(records: DataFrame, archived: DataFrame) -> DataFrame:
+    """Per topic, partition and date: distinct records in the topics against archived rows."""
+    place = ["topic", "partition", "partition_date"]
+    sent = (records.select(*RECORD_ID, F.date_format("timestamp", "yyyy-MM-dd").alias("partition_date")).distinct()
+            .groupBy(*place).agg(F.count("*").alias("source_records")))
+    offset = F.col("kafka_offset").cast("long")
+    partition = F.substring_index("kafka_partition_offset", "-", 1).cast("int")
+    held = (archived.groupBy(F.col("kafka_topic").alias("topic"), partition.alias("partition"), "partition_date")
+            .agg(F.count("*").alias("archived_rows"), F.min(offset).alias("first_offset"), F.max(offset).alias("last_offset")))
+    return (sent.join(held, place, "full").fillna(0, ["source_records", "archived_rows"])
+            .select(*place, "source_records", "archived_rows", "first_offset", "last_offset"))
+
+
+def multi_topic_archive_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the sensor topic and the binlog as one stream, then compare the archive with both."""
+    work = session.run_dir(spark, "multi_topic_archive_audit")
+    target, = archive_topic(spark, root, "{sensor_feed,change_feed}", work, ["topics_archive"])
+    records = [read_records(spark, session.table_path(root, t)) for t in ("sensor_feed", "change_feed")]
+    return archive_gaps(records[0].unionByName(records[1]), read_table(spark, target))
+
+
 def topic_archive_two_tables(spark: SparkSession, root: str) -> DataFrame:
     work = session.run_dir(spark, "topic_archive_two_tables")
     targets = archive_topic(spark, root, "sensor_feed", work,
@@ -119,8 +140,9 @@ def audit_stream(spark: SparkSession, root: str, work: str,
                  max_files: int | None = None, block: int = 1 << 20) -> DataFrame:
     """Per-batch ingestion audit of the sensor topic, one row per partition.
 
-    A ledger table of record ids seen so far (keyed by topic, partition and
-    offset) tells first deliveries from redelivered copies across batches.
+    A ledger table of record ids (keyed by topic, partition and offset) keeps
+    the batch that first delivered each.  Ids of earlier batches are copies; a
+    batch that runs again finds its own ids and gives the same figures.
     The ledger is partitioned by topic partition and block of ``block``
     offsets, so a batch reads and rewrites only the blocks its offsets fall
     in, not the whole history.  Audit rows are written per batch id with
@@ -130,6 +152,19 @@ def audit_stream(spark: SparkSession, root: str, work: str,
     stream = stream_records(spark, root, glob="sensor_feed*.parquet", max_per_trigger=max_files)
     ledger = TableSpec(path=f"{work}/ledger", name=session.table_name(work, "sensor_ledger"),
                        keys=("topic", "offset"), partition_by=("partition", "offset_block"))
+    write = audit_batches(ledger, f"{work}/audit", block)
+    log = progress.watch(spark)
+    try:
+        run_to_end(stream, f"{work}/checkpoint", foreach_batch=write)
+    finally:
+        progress.unwatch(spark, log)
+    if log.events:
+        log.table(spark).write.mode("append").parquet(f"{work}/events")
+    return spark.read.parquet(f"{work}/audit")
+
+
+def audit_batches(ledger: TableSpec, path: str, block: int):
+    """``foreachBatch`` function writing a batch's audit rows (see ``audit_stream``)."""
     offset_block = F.floor(F.col("offset") / F.lit(block)).cast("long")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +178,7 @@ def audit_stream(spark: SparkSession, root: str, work: str,
                 blocks = per_record.select("partition", "offset_block").distinct()
                 seen = (read_table(spark_, ledger)
                         .join(blocks, ["partition", "offset_block"], "left_semi")
-                        .select(*RECORD_ID))
+                        .filter(F.col("first_batch") < batch_id).select(*RECORD_ID))
                 marked = per_record.join(seen.withColumn("seen", F.lit(True)), RECORD_ID, "left")
             else:
                 marked = per_record.withColumn("seen", F.lit(None).cast("boolean"))
@@ -156,20 +191,13 @@ def audit_stream(spark: SparkSession, root: str, work: str,
                           F.count(F.when(new & F.col("bad"), 1)).alias("malformed"))
                      .withColumn("copies", F.col("rows") - F.col("records"))
                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
-            audit.write.mode("overwrite").parquet(f"{work}/audit/batch={batch_id}")
-            upsert(spark_, per_record.select(*RECORD_ID, "offset_block"), ledger,
+            audit.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            upsert(spark_, marked.filter(new).select(
+                *RECORD_ID, F.lit(batch_id).cast("long").alias("first_batch"), "offset_block"), ledger,
                    token=f"batch-{batch_id}", unique=True)
         finally:
             per_record.unpersist()
-
-    log = progress.watch(spark)
-    try:
-        run_to_end(stream, f"{work}/checkpoint", foreach_batch=write)
-    finally:
-        progress.unwatch(spark, log)
-    if log.events:
-        log.table(spark).write.mode("append").parquet(f"{work}/events")
-    return spark.read.parquet(f"{work}/audit")
+    return write
 
 
 def sensor_stream_progress(spark: SparkSession, root: str) -> DataFrame:

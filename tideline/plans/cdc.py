@@ -69,6 +69,55 @@ def cdc_table_summary(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(cols, "tbl", "left").select("tbl", "rows", "columns")
 
 
+def cdc_columns_gained(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that shopdb tables gained after their first change, with the log position."""
+    return C.columns_gained(change_rows(spark, root))
+
+
+def write_history(spark: SparkSession, versions: DataFrame, work: str) -> dict[str, str]:
+    """Write ``versions`` as one named history table per source table.
+
+    One job writes them all; each catalog table lies over its own folder.
+    Returns the catalog name of each source table's history.
+    """
+    path, prefix = f"{work}/history", session.table_name(work, "history")
+    versions.withColumn("_folder", F.sha1(F.col("tbl").cast("binary"))).write.partitionBy("_folder").parquet(path)
+    names = {}
+    # Table names only: bounded by the schema, not the data.
+    for tbl, folder in spark.read.parquet(path).select("tbl", "_folder").distinct().collect():
+        names[tbl] = f"{prefix}_{catalog_name(tbl)}"
+        spark.catalog.createTable(names[tbl], path=f"{path}/_folder={folder}", source="parquet", schema=versions.schema)
+    return names
+
+
+def cdc_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version each shopdb row had: when it began, when and by what it ended."""
+    versions = C.versions(change_rows(spark, root))
+    names = write_history(spark, versions, session.run_dir(spark, "cdc_version_history"))
+    out = spark.createDataFrame([], versions.schema)
+    for name in names.values():
+        out = out.unionByName(spark.table(name))
+    return out
+
+
+def shipment_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per surviving shipment, with its account and the progress of its legs."""
+    applier = replay_stream(spark, root, session.run_dir(spark, "shipment_overview"))
+    tables = replayed_tables(spark, applier)
+
+    def table(name: str, **columns: str) -> DataFrame:
+        return tables.filter(F.col("tbl") == name).select(
+            *[F.try_element_at("row", F.lit(c)).alias(alias) for alias, c in columns.items()])
+
+    shipments = table("shipments", shipment_id="shipment_id", account_id="account_id", state="state", weight_kg="weight_kg")
+    accounts = table("accounts", account_id="account_id", handle="handle", account_status="status")
+    legs = (table("shipment_legs", shipment_id="shipment_id", done="done").groupBy("shipment_id")
+            .agg(F.count("*").alias("legs"), F.count_if(F.col("done") == "1").alias("legs_done")))
+    return (shipments.join(accounts, "account_id", "left").join(legs, "shipment_id", "left")
+            .fillna(0, ["legs", "legs_done"])
+            .select("shipment_id", "account_id", "state", "weight_kg", "handle", "account_status", "legs", "legs_done"))
+
+
 AS_OF = datetime.datetime(2026, 3, 15, tzinfo=datetime.timezone.utc)
 
 
@@ -94,6 +143,18 @@ KEY, ROW, POSITION, DELETED, TABLE_NAME, BUCKET = (
     _INTERNAL + c for c in ("key", "row", "position", "deleted", "table", "bucket"))
 
 
+def catalog_name(tbl: str) -> str:
+    """A name for source table ``tbl`` that catalogs accept.
+
+    They ignore case and allow few characters, so any but a plain name in lower
+    case is told apart by a hash.
+    """
+    if re.fullmatch("[a-z][a-z0-9_]*", tbl):
+        return tbl
+    plain = re.sub("[^a-z0-9_]", "_", tbl.lower())
+    return f"{plain}_{hashlib.sha1(tbl.encode()).hexdigest()[:10]}"
+
+
 class ChangeApplier:
     """``foreachBatch`` function replaying change messages into keyed tables.
 
@@ -120,15 +181,8 @@ class ChangeApplier:
         self.skipped: dict[int, int] = {}
 
     def spec(self, tbl: str) -> TableSpec:
-        """Where source table ``tbl`` is kept.
-
-        Catalogs ignore case and allow few characters, so any but a plain name
-        in lower case is told apart by a hash.
-        """
-        name = tbl
-        if not re.fullmatch("[a-z][a-z0-9_]*", tbl):
-            plain = re.sub("[^a-z0-9_]", "_", tbl.lower())
-            name = f"{plain}_{hashlib.sha1(tbl.encode()).hexdigest()[:10]}"
+        """Where source table ``tbl`` is kept."""
+        name = catalog_name(tbl)
         return TableSpec(path=f"{self.root}/{name}", name=f"{self.prefix}_{name}", keys=(KEY,),
                          partition_by=(BUCKET,))
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline import session
 from tideline.operators.tables import (
-    TableSpec, latest_per_key, merge, overwrite, query_table, read_table,
+    TableSpec, delete, latest_per_key, merge, overwrite, query_table, read_table,
 )
 from tideline.schemas import MEMBER_DELETE, MEMBER_WRITE
+from tideline.sources.files import from_rows
 
 WRITES = "member_writes"
 DELETES = "member_deletes"
@@ -120,3 +121,58 @@ def catalog_partitions(spark: SparkSession, spec: TableSpec) -> DataFrame:
 def member_catalog_partitions(spark: SparkSession, root: str) -> DataFrame:
     work = session.run_dir(spark, "member_catalog_partitions")
     return catalog_partitions(spark, maintain(spark, root, work))
+
+
+def change_log(written: DataFrame, removed: DataFrame) -> DataFrame:
+    """What each write did to each stored row: insert, replace or delete.
+
+    Told from the log alone, without building the table: a row is stored when
+    the last event of its identity (ts, member_id) was a write.  A delete
+    without ``ts`` is an event of every identity the member ever has; deletes
+    that find nothing stored are dropped.
+    """
+    stores = precombine(written).select("member_id", "ts", "write_no", F.lit(0).alias("gone"), "seq")
+    asked = removed.select("member_id", "write_no", F.col("ts").alias("only")).distinct()
+    deletes = (stores.select("member_id", "ts").distinct().join(asked, "member_id")
+               .filter(F.col("only").isNull() | (F.col("only") == F.col("ts")))
+               .select("member_id", "ts", "write_no", F.lit(1).alias("gone"), F.lit(None).cast("long").alias("seq"))
+               .distinct())
+    before = Window.partitionBy("member_id", "ts").orderBy("write_no", "gone")
+    events = stores.unionByName(deletes).withColumn("old", F.lag(F.struct("gone", "seq")).over(before))
+    held = F.coalesce(F.col("old.gone") == 0, F.lit(False))
+    action = (F.when(F.col("gone") == 1, F.when(held, F.lit("delete")))
+              .when(held, F.lit("replace")).otherwise(F.lit("insert")))
+    order = Window.partitionBy("member_id").orderBy("write_no", "gone", "ts")
+    return (events.withColumn("action", action).filter(F.col("action").isNotNull())
+            .select("member_id", F.row_number().over(order).alias("change_no"), "write_no", "ts", "action",
+                    F.coalesce("seq", "old.seq").alias("seq")))
+
+
+def member_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per member, in write order, the writes that inserted, replaced or deleted its rows."""
+    return change_log(writes(spark, root), deletes(spark, root))
+
+
+def erase(spark: SparkSession, spec: TableSpec, ids: list[int], report: str) -> DataFrame:
+    """Remove every stored row of ``ids`` and tell what was removed for each.
+
+    The rows' dates are written to ``report`` before the table changes.  Fails
+    if the table still holds a listed id afterwards.
+    """
+    listed = from_rows(spark, [(i,) for i in sorted(set(ids))], "member_id long")
+    (read_table(spark, spec).join(F.broadcast(listed), "member_id").groupBy("member_id")
+     .agg(F.count("*").alias("removed"), F.sort_array(F.collect_list("ts")).alias("dates"))
+     .write.parquet(report))
+    delete(spark, listed, spec)
+    if not read_table(spark, spec).join(F.broadcast(listed), "member_id", "left_semi").isEmpty():
+        raise RuntimeError(f"{spec.name} still holds members that were to be erased")
+    found = spark.read.parquet(report)
+    return listed.join(found, "member_id", "left").select(
+        "member_id", F.coalesce("removed", F.lit(0)).cast("long").alias("removed"),
+        F.coalesce("dates", F.array().cast("array<date>")).alias("dates"))
+
+
+def member_erasure(spark: SparkSession, root: str, ids: tuple[int, ...] = (1, 2, 3, 5, 5, 8, 13, 0)) -> DataFrame:
+    """Erase the listed members from the maintained table, in every partition."""
+    work = session.run_dir(spark, "member_erasure")
+    return erase(spark, maintain(spark, root, work), list(ids), f"{work}/erased")

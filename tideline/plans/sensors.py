@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline import session
-from tideline.functions.times import day_partition
+from tideline.functions.times import day_bucket
 from tideline.operators import readings as R
 from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.sinks import files as file_sinks
@@ -118,16 +118,16 @@ def sliding_min_stream(spark: SparkSession, root: str, work: str, time: str,
     The stream keeps one running minimum per sensor and pane (a tumbling
     window of length ``slide``) in the state store, with no watermark, so no
     reading is dropped for lateness.  Each trigger's updated panes replace
-    their rows in a pane table partitioned by day; the windows are folded
+    their rows in a pane table partitioned by bucket of days; the windows are folded
     from the panes when read.  State holds one entry per pane instead of one
     per window a reading falls in (``size / slide`` times fewer).
     """
     stream = stream_readings(record_stream(spark, root, max_files), dedupe=False)
     t = R.reading_time("ts") if time == "ts" else F.col(time)
     panes = (R.pane_min(stream, "id", "temperature", t, slide)
-             .withColumn("pane_day", day_partition("pane_start")))
+             .withColumn("pane_bucket", day_bucket("pane_start")))
     spec = TableSpec(path=f"{work}/panes", name=_table_name(work, "sliding_min_panes"),
-                     keys=("id", "pane_start"), partition_by=("pane_day",))
+                     keys=("id", "pane_start"), partition_by=("pane_bucket",))
     run_to_end(panes, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),
                output_mode="update")
     return R.windows_from_panes(read_table(spark, spec), "id", size, slide)
@@ -247,6 +247,27 @@ def sensor_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return file_sinks.read_csv(spark, out, "id string, ts bigint, temperature double")
 
 
+def store_hash(readings: DataFrame, spec: TableSpec, name: str, batch_id: int, preview_rows: int = 0) -> None:
+    """Set each sensor's latest reading as text in hash ``name``, unless the hash has a later one."""
+    spark = readings.sparkSession
+    texts = readings.withColumn("value", R.reading_text())
+    rows = (texts.groupBy("id")
+            .agg(F.max_by("value", "offset").alias("value"), F.max("offset").alias("offset"))
+            .select(F.lit(name).alias("hash"), F.col("id").alias("field"), "value", "offset"))
+    if spark.catalog.tableExists(spec.name):
+        stored = read_table(spark, spec).join(rows.select("hash", "field"), ["hash", "field"], "left_semi")
+        rows = (rows.unionByName(stored.select(*rows.columns)).groupBy("hash", "field")
+                .agg(F.max_by("value", "offset").alias("value"), F.max("offset").alias("offset")))
+    rows = rows.persist()
+    try:
+        upsert(spark, rows, spec, token=f"batch-{batch_id}", unique=True)
+        if preview_rows:
+            file_sinks.preview(rows.select("hash", "field", "value").orderBy("field"),
+                               name, preview_rows).show(preview_rows, truncate=False)
+    finally:
+        rows.unpersist()
+
+
 def hash_stream(spark: SparkSession, root: str, work: str, name: str = "sensor_temperature",
                 max_files: int | None = None, preview_rows: int = 20) -> TableSpec:
     """Keep each sensor's latest reading as text in hash ``name``, as a stream.
@@ -261,24 +282,7 @@ def hash_stream(spark: SparkSession, root: str, work: str, name: str = "sensor_t
     spec = TableSpec(path=f"{work}/hash", name=_table_name(work, "hash"), keys=("hash", "field"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        texts = batch.withColumn("value", R.reading_text())
-        rows = (texts.groupBy("id")
-                .agg(F.max_by("value", "offset").alias("value"), F.max("offset").alias("offset"))
-                .select(F.lit(name).alias("hash"), F.col("id").alias("field"), "value", "offset"))
-        if spark_.catalog.tableExists(spec.name):
-            stored = read_table(spark_, spec).join(rows.select("hash", "field"),
-                                                   ["hash", "field"], "left_semi")
-            rows = (rows.unionByName(stored.select(*rows.columns)).groupBy("hash", "field")
-                    .agg(F.max_by("value", "offset").alias("value"),
-                         F.max("offset").alias("offset")))
-        rows = rows.persist()
-        try:
-            upsert(spark_, rows, spec, token=f"batch-{batch_id}", unique=True)
-            file_sinks.preview(rows.select("hash", "field", "value").orderBy("field"),
-                               name, preview_rows).show(preview_rows, truncate=False)
-        finally:
-            rows.unpersist()
+        store_hash(batch, spec, name, batch_id, preview_rows)
 
     run_to_end(stream, f"{work}/checkpoint", foreach_batch=write)
     return spec
@@ -331,17 +335,78 @@ def derby_url(work: str) -> str:
     return f"jdbc:derby:{path}/sqldb;create=true"
 
 
-def sensor_last_temperature_sql(spark: SparkSession, root: str, id_length: int = 32672) -> DataFrame:
-    """Maintain SQL table ``sensor(id, temp)`` by upsert and read it back.
+class TemperatureTable:
+    """SQL table ``sensor(id, temp)``: each sensor's latest temperature.
 
     ``id_length`` defaults to the longest text column that the database has.
     """
-    work = session.run_dir(spark, "sensor_last_temperature_sql")
-    url = derby_url(work)
-    stores.execute_sql(spark, url, [
-        f"CREATE TABLE sensor (id VARCHAR({id_length}) PRIMARY KEY, temp DOUBLE)"])
-    rows = readings(spark, root).select("id", F.col("temperature").alias("temp"), "offset")
-    stores.upsert_jdbc(spark, rows, url, "sensor", ["id"], "offset",
-                       column_types=f"id VARCHAR({id_length})")
-    return read_jdbc(spark, url, "sensor").select(
-        F.col("ID").alias("id"), F.col("TEMP").alias("temp"))
+
+    def __init__(self, spark: SparkSession, url: str, id_length: int = 32672):
+        self.url, self.id_type = url, f"VARCHAR({id_length})"
+        stores.execute_sql(spark, url, [
+            f"CREATE TABLE sensor (id {self.id_type} PRIMARY KEY, temp DOUBLE)",
+            f"CREATE TABLE sensor_position (id {self.id_type} PRIMARY KEY, last_seq BIGINT)"])
+
+    def store(self, rows: DataFrame) -> None:
+        """Upsert readings; those older than what the table holds change nothing."""
+        stores.upsert_jdbc(
+            rows.sparkSession, rows.select("id", F.col("temperature").alias("temp"), "offset"),
+            self.url, "sensor", ["id"], "offset", "sensor_position", column_types=f"id {self.id_type}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_jdbc(spark, self.url, "sensor").select(F.col("ID").alias("id"), F.col("TEMP").alias("temp"))
+
+
+def sensor_last_temperature_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain SQL table ``sensor(id, temp)`` by upsert and read it back."""
+    table = TemperatureTable(spark, derby_url(session.run_dir(spark, "sensor_last_temperature_sql")))
+    table.store(readings(spark, root))
+    return table.read(spark)
+
+
+def sensor_threshold_crossings(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor, how often consecutive readings cross 30 degrees, up and down."""
+    return R.threshold_crossings(readings(spark, root))
+
+
+def fan_out_readings(spark: SparkSession, root: str, work: str, table: TemperatureTable,
+                     max_files: int | None = None) -> tuple[TableSpec, str]:
+    """Feed one stream of readings into a SQL table, a hash and an index.
+
+    Each micro-batch is parsed once and written to the three in turn.  The SQL
+    table and the hash never let an older reading replace a newer one, and the
+    index keeps a folder per batch that a repeated batch replaces, so a batch
+    that runs again changes nothing.  Malformed records are set aside.
+    """
+    records = record_stream(spark, root, max_files).dropDuplicates(R.RECORD_ID)
+    spec = TableSpec(path=f"{work}/hash", name=_table_name(work, "hash"), keys=("hash", "field"))
+    index = f"{work}/index/sensor"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = R.classify_records(batch).persist()
+        try:
+            good = rows.filter(F.col("reason").isNull())
+            table.store(good)
+            store_hash(good, spec, "sensor_temperature", batch_id)
+            documents = stores.documents(good.withColumnRenamed("timestamp", "appended").withColumnRenamed("ts", "timestamp"),
+                                         ["id", "temperature", "timestamp"])
+            documents.write.mode("overwrite").text(f"{index}/batch={batch_id}")
+            (rows.filter(F.col("reason").isNotNull()).select("partition", "offset", F.col("text").alias("value"), "reason")
+             .write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}"))
+        finally:
+            rows.unpersist()
+
+    run_to_end(records, f"{work}/checkpoint", foreach_batch=write)
+    return spec, index
+
+
+def sensor_stores_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor, what the SQL table, the hash and the index hold after one stream fed them all."""
+    work = session.run_dir(spark, "sensor_stores_fanout")
+    table = TemperatureTable(spark, derby_url(work))
+    spec, index = fan_out_readings(spark, root, work, table)
+    indexed = (stores.read_index(spark, index, "id string").groupBy("id").agg(F.count("*").alias("documents")))
+    hashed = read_table(spark, spec).select(F.col("field").alias("id"), F.col("value").alias("hash_value"))
+    return (table.read(spark).withColumnRenamed("temp", "sql_temperature")
+            .join(hashed, "id", "full").join(indexed, "id", "full")
+            .select("id", "sql_temperature", "hash_value", F.coalesce("documents", F.lit(0)).alias("documents")))

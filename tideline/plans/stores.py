@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideline import session
 from tideline.operators.tables import TableSpec, overwrite, read_table
@@ -13,6 +14,7 @@ from tideline.sources import workbooks as X
 WORKBOOKS = "workbook_files"
 INDEX_DUMP = "index_dump"
 STAFF_COLUMNS = ["emp_no", "full_name", "dept", "hired_on", "salary", "phone"]
+STAFF_FIELDS = {"emp_no": "integer", "salary": "number", "full_name": "text", "dept": "text", "hired_on": "text", "phone": "text"}
 
 
 def sheet_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -29,14 +31,35 @@ def workbook_documents(spark: SparkSession, root: str) -> DataFrame:
     return X.documents(sheet_rows(spark, root))
 
 
+def import_documents(spark: SparkSession, docs: DataFrame, work: str, index: str,
+                     fields: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Index one document per row of ``docs``; return (documents of the index, all documents).
+
+    The second frame adds ``refused_fields``.  An index with declared ``fields``
+    refuses documents that don't fit them (see ``refused_fields``); those are
+    kept with their values and the import continues.
+    """
+    refused = F.array().cast("array<string>") if fields is None else stores.refused_fields("doc", fields)
+    docs.withColumn("refused_fields", refused).write.parquet(f"{work}/documents")
+    judged = spark.read.parquet(f"{work}/documents")
+    fit = judged.filter(F.size("refused_fields") == 0)
+    stores.index_documents(stores.documents(fit, ["path", "row_no", "doc"]), index, f"{work}/index")
+    return stores.read_index(spark, f"{work}/index/{index}", "path string, row_no int, doc map<string,string>"), judged
+
+
 def workbook_import_to_index(spark: SparkSession, root: str) -> DataFrame:
-    """Index one document per data row into index ``emp`` and return them."""
+    """Index one document per data row into index ``emp`` and read the index back."""
     work = session.run_dir(spark, "workbook_import_to_index")
-    docs = workbook_documents(spark, root).persist()
-    sources = stores.documents(docs.selectExpr("path", "row_no", "doc"), ["doc"])
-    stores.index_documents(sources.selectExpr("get_json_object(source, '$.doc') AS source"),
-                           "emp", f"{work}/index")
-    return docs
+    return import_documents(spark, workbook_documents(spark, root), work, "emp")[0]
+
+
+def workbook_import_report(spark: SparkSession, root: str) -> DataFrame:
+    """For each workbook row, whether an index with declared fields holds it, or why not."""
+    work = session.run_dir(spark, "workbook_import_report")
+    indexed, judged = import_documents(spark, workbook_documents(spark, root), work, "staff", STAFF_FIELDS)
+    held = indexed.select("path", "row_no", F.lit(True).alias("indexed"))
+    return judged.join(held, ["path", "row_no"], "left").select(
+        "path", "row_no", F.coalesce("indexed", F.lit(False)).alias("indexed"), "refused_fields")
 
 
 def workbook_rows_table(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import session
-from tideline.functions.times import day_partition
+from tideline.functions.times import day_bucket
 from tideline.operators import words as W
 from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.schemas import WORD_LINE
-from tideline.sources.files import stream_lines
+from tideline.sinks.files import write_lines
+from tideline.sources.files import read_lines, stream_lines
 from tideline.streaming.merge import upsert_batches
 from tideline.streaming.runner import run_to_end
 
@@ -109,19 +110,19 @@ def windowed_count_stream(spark: SparkSession, root: str, work: str, split: str,
     No watermark bounds the windows, so late lines still count in their own
     window.  The stream counts tokens per pane (a tumbling window of length
     ``slide``, or ``size`` for tumbling windows); updated panes replace their
-    rows in a table partitioned by day, and sliding windows are summed from
+    rows in a table partitioned by bucket of days, and sliding windows are summed from
     panes on read, so state holds one entry per pane and word.
     """
     pane = slide or size
     toks = W.tokens(line_stream(spark, root, max_files), split=split, keep=("arrived",))
     panes = (W.windowed_count(toks, "arrived", pane)
              .select("window_start", "word", "n")
-             .withColumn("window_date", day_partition("window_start")))
+             .withColumn("window_bucket", day_bucket("window_start")))
     spec = TableSpec(path=f"{work}/counts", name=_table_name(work, "window_words"),
-                     keys=("window_start", "word"), partition_by=("window_date",))
+                     keys=("window_start", "word"), partition_by=("window_bucket",))
     run_to_end(panes, f"{work}/checkpoint", foreach_batch=upsert_batches(spec),
                output_mode="update")
-    stored = read_table(spark, spec).drop("window_date")
+    stored = read_table(spark, spec).drop("window_bucket")
     if slide is None:
         return stored.select("window_start", (F.col("window_start") + F.expr(
             f"INTERVAL {size}")).alias("window_end"), "word", "n")
@@ -156,3 +157,13 @@ def word_lines_archive(spark: SparkSession, root: str) -> DataFrame:
     archive_lines(spark, lines(spark, root), spec)
     return read_table(spark, spec).select("line_id", "arrived", "source", "line",
                                           "arrival_date")
+
+
+def text_files_word_report(spark: SparkSession, folder: str, archive: str, files: int = 2) -> DataFrame:
+    """Count the words of all text files in ``folder``; archive one ``(word,n)`` per line.
+
+    Replaces what ``archive`` held and returns its lines.
+    """
+    counted = W.word_count(read_lines(spark, folder), col="value")
+    write_lines(counted.select(F.concat(F.lit("("), "word", F.lit(","), F.col("n").cast("string"), F.lit(")"))), archive, files)
+    return read_lines(spark, archive).withColumnRenamed("value", "line")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Input that one micro-batch of a file stream takes at most, unless told otherwise.
+MAX_BYTES = str(64 << 30)
+
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
@@ -32,6 +35,8 @@ def stream_lines(spark: SparkSession, source: str, fmt: str = "text",
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES)
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load(source)

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.schemas import TOPIC_RECORD
+from tideline.sources.files import MAX_BYTES
+
+#: Records of a live topic that one micro-batch takes at most.
+MAX_OFFSETS = 100_000_000
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -29,6 +33,7 @@ def stream_records(spark: SparkSession, source: str, *, fmt: str = "parquet",
     (``maxOffsetsPerTrigger``) and lost offsets do not fail the query.
     ``fmt="parquet"``: ``source`` is a folder of dump files, optionally
     narrowed by ``glob``; ``max_per_trigger`` caps files per micro-batch.
+    Without it a backlog is still taken in batches of bounded size.
     """
     reader = spark.readStream
     if fmt == "kafka":
@@ -37,8 +42,7 @@ def stream_records(spark: SparkSession, source: str, *, fmt: str = "parquet",
                   .option("subscribe", ",".join(topics or []))
                   .option("startingOffsets", starting)
                   .option("failOnDataLoss", "false"))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger or MAX_OFFSETS))
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
         frame = reader.load()
@@ -48,6 +52,8 @@ def stream_records(spark: SparkSession, source: str, *, fmt: str = "parquet",
         reader = reader.option("pathGlobFilter", glob)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     frame = reader.load(source)

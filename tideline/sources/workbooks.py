@@ -23,7 +23,8 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
-SHEET_ROWS = "path string, row_no int, cells array<string>, error string"
+SHEET_ROWS = ("path string, row_no int, cells array<string>, header array<string>, header_row int, "
+              "error string")
 
 
 def _column_index(letters: str) -> int:
@@ -97,19 +98,24 @@ def sheet_rows(content: bytes) -> list[tuple[int, list[str | None]]]:
 
 def _parse_files(batches):
     import pandas as pd
+    columns = ["path", "row_no", "cells", "header", "header_row", "error"]
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                for row_no, cells in sheet_rows(bytes(content)):
-                    out.append((path, row_no, cells, None))
+                rows = sheet_rows(bytes(content))
+                head_no, head = min(rows, key=lambda r: r[0]) if rows else (None, None)
+                out = [(path, row_no, cells, head, head_no, None) for row_no, cells in rows]
             except Exception as exc:  # a broken upload is reported, not fatal
-                out.append((path, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(out, columns=["path", "row_no", "cells", "error"])
+                out = [(path, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            yield pd.DataFrame(out, columns=columns)
 
 
 def read_sheet_rows(files: DataFrame) -> DataFrame:
-    """One row per sheet row present: path, row_no, cells (and parse errors)."""
+    """One row per sheet row present: path, row_no, cells (and parse errors).
+
+    Each row carries its file's header (the first row present) and the header's
+    row number, so what follows needs neither a second parse nor a join.
+    """
     return files.select("path", "content").mapInPandas(_parse_files, SHEET_ROWS)
 
 
@@ -119,14 +125,6 @@ def read_workbooks(spark: SparkSession, glob: str) -> DataFrame:
     return read_sheet_rows(files)
 
 
-def headers(rows: DataFrame) -> DataFrame:
-    """Per file: the header (its first row present) and its row number."""
-    ok = rows.filter(F.col("error").isNull())
-    return (ok.groupBy("path")
-            .agg(F.min_by("cells", "row_no").alias("header"),
-                 F.min("row_no").alias("header_row")))
-
-
 def documents(rows: DataFrame) -> DataFrame:
     """One document per data row: path, row_no and a field-name -> text map.
 
@@ -135,9 +133,7 @@ def documents(rows: DataFrame) -> DataFrame:
     name, the rightmost column wins.  Header cells that are missing name no
     field.
     """
-    head = headers(rows)
-    data = (rows.filter(F.col("error").isNull()).join(head, "path")
-            .filter(F.col("row_no") > F.col("header_row")))
+    data = rows.filter(F.col("row_no") > F.col("header_row"))
     pairs = F.arrays_zip(F.col("header").alias("name"),
                          F.slice(F.concat(F.col("cells"),
                                           F.array_repeat(F.lit(None).cast("string"),
@@ -153,15 +149,14 @@ EXPECTED_HEADER = ["emp_no", "full_name", "dept", "hired_on", "salary", "phone"]
 
 def header_check(rows: DataFrame, expected: list[str] = EXPECTED_HEADER) -> DataFrame:
     """Per file: header, width, repeated names, data rows and whether it is expected."""
-    head = headers(rows)
-    counts = (rows.filter(F.col("error").isNull()).join(head, "path")
-              .groupBy("path")
-              .agg(F.count(F.when(F.col("row_no") > F.col("header_row"), 1)).alias("data_rows")))
+    files = (rows.filter(F.col("error").isNull()).groupBy("path")
+             .agg(F.first("header").alias("header"),
+                  F.count(F.when(F.col("row_no") > F.col("header_row"), 1)).alias("data_rows")))
     h = F.col("header")
     repeated = F.filter(F.array_distinct(h),
                         lambda x: F.size(F.filter(h, lambda y: y == x)) > 1)
     want = F.array(*[F.lit(c) for c in expected])
-    return (head.join(counts, "path")
+    return (files
             .select("path", h.alias("header"), F.size(h).alias("width"),
                     repeated.alias("repeated"), F.col("data_rows").cast("long"),
                     (F.coalesce(h == want, F.lit(False))).alias("expected")))
