@@ -48,7 +48,11 @@ def test_near_duplicates_equal_brute_force(docs):
     assert sorted(map(tuple, shingle_join.near_duplicates(docs).collect()), key=str) == want
 
 
-def test_families_across_blocks_join(spark, monkeypatch):
+@pytest.mark.parametrize("pivots", [0, 1, 4])
+def test_families_across_blocks_join(spark, monkeypatch, pivots):
+    # small blocks, and few or no pivot texts, leave most links to the joins of blocks
+    monkeypatch.setattr(shingle_join, "_BLOCK_ROWS", 2)
+    monkeypatch.setattr(shingle_join, "NEAR_PIVOTS", pivots)
     # each text differs from the one before in one word, so only neighbours link
     texts = [" ".join([f"n{k}" if k < i else f"o{k}" for k in range(70)]) for i in range(0, 12)]
     found = shingle_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))

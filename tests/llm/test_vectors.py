@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tideline.llm.components import connected_components
 from tideline.llm.vector_join import linked_vectors
 
 
@@ -23,3 +24,12 @@ def test_links_equal_brute_force(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in linked_vectors(table).collect()}
     assert got == {i: (links[i], group[i], group[i] == i) for i in range(len(rows))}
     assert linked_vectors(table.limit(0)).count() == 0
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    star = [(7, i) for i in range(1000, 1200)] + [(i, 7) for i in range(1000, 1010)]
+    ring = [(-3, -2), (-2, -1), (-1, -3), (5, 5)]
+    found = connected_components(spark.createDataFrame(chain + star + ring, "a long, b long")).collect()
+    want = {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(1000, 1200)]} | {-3: -3, -2: -3, -1: -3}
+    assert len(found) == len(want) and dict(map(tuple, found)) == want

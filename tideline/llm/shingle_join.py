@@ -134,10 +134,10 @@ def _choices(repeated):
 
 
 def _within_blocks(batches):
-    """Links between the components of each pair of blocks.
+    """Pairs of components that link in each pair of blocks.
 
     Rows come sorted by (group, low, high).  With shingle sets, links are
-    verified and given as texts; without, likely links are given as components.
+    verified; without, they are likely.
     """
     rest = None
     for batch in batches:
@@ -153,10 +153,10 @@ def _within_blocks(batches):
 
 
 def _links(group: pa.Table):
-    low, high, block, node, part, size = (group.column(k).to_numpy() for k in range(1, 7))
-    nearest = np.frombuffer(b"".join(group.column(7).to_pylist()), np.uint8).reshape(-1, PIVOTS)
-    exact = group.num_columns > 8
-    sets = [np.frombuffer(x, np.uint64) for x in group.column(8).to_pylist()] if exact else []
+    low, high, block, part, size = (group.column(k).to_numpy() for k in range(1, 6))
+    nearest = np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint8).reshape(-1, PIVOTS)
+    exact = group.num_columns > 7
+    sets = [np.frombuffer(x, np.uint64) for x in group.column(7).to_pylist()] if exact else []
     left, right = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
     now, found = part.copy(), []
     for i in left:
@@ -169,22 +169,35 @@ def _links(group: pa.Table):
             j = j[100 * both >= 80 * (size[i] + size[j] - both)]
         if len(j):
             others, first = np.unique(now[j], return_index=True)
-            found += [(node[i], node[x]) if exact else (part[i], part[x]) for x in j[first]]
+            found += [(part[i], part[x]) for x in j[first]]
             now[np.isin(now, others)] = now[i]
     if found:
         a, b = np.array(found, np.int64).T
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
-    """Join each ``group`` of ``texts`` rows with itself, in pairs of blocks of bounded size."""
-    blocks = F.ceil(F.col("texts") / _BLOCK_ROWS).cast("int")
-    more = ["shingles"] if "shingles" in rows.columns else []
+def _in_blocks(rows: DataFrame, group: str, details: DataFrame) -> DataFrame:
+    """Pairs of components that link, from each ``group`` of ``rows`` (group, node, part).
+
+    A group is joined with itself in pairs of blocks of bounded size.  Its
+    largest component has blocks of its own, which are not joined with each
+    other: a great family with a few strays costs no more than reading it.
+    ``details`` holds what is compared, by node.
+    """
+    sizes = rows.groupBy(group, "part").agg(F.count("*").alias("texts"))
+    largest = F.max(F.struct("texts", "part"))
+    groups = keep(
+        sizes.groupBy(group).agg(largest.alias("main"), F.sum("texts").alias("texts"), F.count("*").alias("parts")).filter("parts > 1")
+        .select(group, F.col("main.part").alias("main"), F.ceil(F.col("main.texts") / _BLOCK_ROWS).cast("int").alias("own"),
+                F.ceil((F.col("texts") - F.col("main.texts")) / _BLOCK_ROWS).cast("int").alias("rest")), "groups")
+    in_main, spread = F.col("part") == F.col("main"), F.xxhash64("node")
+    more = ["shingles"] if "shingles" in details.columns else []
     dealt = (
-        rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        rows.join(groups, group).join(details, "node")
+        .withColumn("block", F.when(in_main, F.pmod(spread, F.col("own"))).otherwise(F.col("own") + F.pmod(spread, F.col("rest"))).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.when(in_main, F.col("own")).otherwise(0), F.col("own") + F.col("rest") - 1)))
         .select(group, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "block", "node", "part", "n_shingles", "nearest", *more)
+                "block", "part", "n_shingles", "nearest", *more)
     )
     return (dealt.repartition(group, "low", "high").sortWithinPartitions(group, "low", "high")
             .mapInArrow(_within_blocks, "a long, b long"))
@@ -207,7 +220,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     send = docs.sparkSession.sparkContext.broadcast
     shared = keep(distinct.select("node", F.explode("regions").alias("region"))
-                  .groupBy("region").agg(F.count("*").alias("texts"), F.min("node").alias("pivot")).filter("texts > 1"), "shared")
+                  .groupBy("region").agg(F.count("*").alias("texts"), F.min("node").alias("pivot")).filter("texts > 1").drop("texts"), "shared")
     chosen = distinct.select("node", "regions").mapInArrow(
         _choices(send(bitmap(shared, "region"))), "node long, band int, region long")
     members = keep(chosen.join(shared, "region"), "members")
@@ -234,16 +247,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = keep(wanted.join(parts, "node", "left").withColumn("part", F.coalesce("label", "node"))
                   .select("node", "part", "n_shingles", "nearest"), "placed")
-    parted = members.select("region", "texts", "node").join(placed.select("node", "part"), "node")
-    open_regions = (parted.groupBy("region").agg(F.min("part").alias("least"), F.max("part").alias("most"))
-                    .filter("least <> most").select("region"))
-    likely = keep(_in_blocks(
-        parted.join(open_regions, "region").drop("part").join(placed, "node"), "region").distinct(), "likely")
-    together = connected_components(likely).select(F.col("node").alias("part"), F.col("label").alias("family"))
-    family = keep(placed.join(together, "part"), "family")
-    texts_of = keep(family.groupBy("family").agg(F.count("*").alias("texts")), "families")
-    more = keep(_in_blocks(family.join(texts_of, "family").join(sets, "node"), "family"), "links")
-    final = connected_components(links.union(more))
+    details = placed.select("node", "n_shingles", "nearest")
+    parted = members.select("region", "node").join(placed.select("node", "part"), "node")
+    likely = _in_blocks(parted, "region", details)
+    families = connected_components(likely).toDF("part", "family")
+    family = keep(placed.select("node", "part").join(families, "part"), "family")
+    more = connected_components(_in_blocks(family, "family", details.join(sets, "node"))).toDF("part", "label")
+    final = placed.select("node", "part").join(more, "part", "left").select("node", F.coalesce("label", "part").alias("label"))
 
     named = sketches.select("doc_id", "n_shingles", "node").join(final, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = keep(named.filter("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
