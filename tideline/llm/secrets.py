@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Long runs, with a digit, of the characters that keys and tokens are written in.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}+={0,2}"
+#: An equals sign belongs to a run as padding, not where a value follows it.
+CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_\-]))?"
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 300
 TRAINING_ROWS = 50_000
@@ -28,7 +29,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, path, place, before, candidate, after) for each candidate of a text.
 
     Texts are split at their candidates, so the pieces between them are the
-    neighbouring text.
+    neighbouring text.  The text before also takes in the candidate before, which
+    may be the name that a value is given to.
     """
     text = F.col("text").cast("string")
     found = (
@@ -39,8 +41,11 @@ def find_candidates(docs: DataFrame) -> DataFrame:
             F.right(g, F.lit(CONTEXT_CHARS)).alias("end"), F.left(g, F.lit(CONTEXT_CHARS)).alias("start"))))
         .drop("text")
     )
-    return found.select("doc_id", "path", "gaps", F.posexplode("found").alias("place", "candidate")).select(
-        "doc_id", "path", "place", F.element_at("gaps", F.col("place") + 1).end.alias("before"), "candidate",
+    last = F.concat(F.array(F.lit("")), F.transform("found", lambda c: F.right(c, F.lit(CONTEXT_CHARS))))
+    rows = found.withColumn("last", last).select("doc_id", "path", "gaps", "last", F.posexplode("found").alias("place", "candidate"))
+    before = F.concat(F.element_at("last", F.col("place") + 1), F.element_at("gaps", F.col("place") + 1).end)
+    return rows.select(
+        "doc_id", "path", "place", F.right(before, F.lit(CONTEXT_CHARS)).alias("before"), "candidate",
         F.element_at("gaps", F.col("place") + 2).start.alias("after"))
 
 
