@@ -5,7 +5,8 @@ inside the word), on the word as a whole and on the languages around it.  The
 forward-backward recursion gives each word's chances; a text's language is the
 one with most words by these chances.
 
-The field is trained on a bounded sample of labelled texts.  Stretches of
+The field is trained on distinct labelled texts, about as many of each language
+(``TEXTS_PER_LANGUAGE``), or all where there are fewer.  Stretches of
 different texts are put one after the other, so it also learns how often a text
 in several languages switches.
 """
@@ -21,13 +22,15 @@ from pyspark.sql import types as T
 from tideline.llm import characters
 from tideline.llm.words import mix
 
-#: Labelled texts in the training sample, and characters taken from each.
-SAMPLE_TEXTS = 2_000
+#: Distinct texts in the training sample for each language, and characters taken from each.
+TEXTS_PER_LANGUAGE = 1_000
 SAMPLE_CHARS = 600
 UNDETERMINED = "und"
 SLOTS = 1 << 18
 SEQUENCE_WORDS = 48
 SWITCH_EVERY = 16
+#: Words that a training step works on at once; bounds its memory.
+STEP_WORDS = 512 * SEQUENCE_WORDS
 STEPS = 60
 _SIZES = (1, 2, 3, 4, 5)
 _BLOCK = 32
@@ -132,32 +135,48 @@ def train(texts: list[str], labels: list[str]) -> tuple[list[str], np.ndarray, n
     order[moved] = rng.permutation(order[moved])
     words = np.array([vocabulary[h] for i in order for h in stretches[i][0].tolist()])
     truth = np.concatenate([np.full(len(stretches[i][0]), stretches[i][1]) for i in order])
-    bounds = np.append(np.arange(0, len(words), SEQUENCE_WORDS), len(words))
     n, k = len(vocabulary), len(languages)
-    weights, moves = np.zeros((SLOTS, k)), np.zeros((k, k))
-    seen_w, seen_m = np.full((SLOTS, k), 1e-8), np.full((k, k), 1e-8)
+    weights, moves = np.zeros((SLOTS, k), np.float32), np.zeros((k, k))
+    seen_w, seen_m = np.full((SLOTS, k), 1e-8, np.float32), np.full((k, k), 1e-8)
     per_word = np.maximum(np.bincount(owners, minlength=n), 1)
-    same = np.ones(len(words) - 1, bool)
-    same[bounds[1:-1] - 1] = False
+    same = np.arange(1, len(words)) % SEQUENCE_WORDS != 0
     real_moves = np.zeros((k, k))
     np.add.at(real_moves, (truth[:-1][same], truth[1:][same]), 1)
     for _ in range(STEPS):
-        scores = _word_scores(slots, owners, n, weights)[words]
-        chance = marginals(scores, bounds, moves)
-        # chance of each move, given both neighbours' chances
-        pair = chance[:-1, :, None] * np.exp(moves)[None] * chance[1:, None, :]
-        expected = (pair / pair.sum((1, 2), keepdims=True))[same].sum(0)
-        miss = -chance
-        miss[np.arange(len(words)), truth] += 1
+        scores = _word_scores(slots, owners, n, weights)
+        expected, misses = np.zeros((k, k)), np.zeros((k, n))
+        for a in range(0, len(words), STEP_WORDS):
+            part = words[a : a + STEP_WORDS]
+            chance = marginals(scores[part], np.append(np.arange(0, len(part), SEQUENCE_WORDS), len(part)), moves)
+            # chance of each move, given both neighbours' chances
+            pair = chance[:-1, :, None] * np.exp(moves)[None] * chance[1:, None, :]
+            expected += (pair / pair.sum((1, 2), keepdims=True))[same[a : a + len(part) - 1]].sum(0)
+            miss = -chance
+            miss[np.arange(len(part)), truth[a : a + STEP_WORDS]] += 1
+            for c in range(k):
+                misses[c] += np.bincount(part, miss[:, c], n)
         for c in range(k):
-            of_word = np.bincount(words, miss[:, c], n) / per_word
-            slope = np.bincount(slots, of_word[owners], SLOTS) - 1e-3 * weights[:, c]
+            slope = np.bincount(slots, (misses[c] / per_word)[owners], SLOTS) - 1e-3 * weights[:, c]
             seen_w[:, c] += slope**2
             weights[:, c] += 1.0 * slope / np.sqrt(seen_w[:, c])
         slope = real_moves - expected
         seen_m += slope**2
         moves += 0.2 * slope / np.sqrt(seen_m)
-    return languages, weights.astype(np.float32), moves
+    return languages, weights, moves
+
+
+def sample_texts(labelled: DataFrame) -> DataFrame:
+    """(lang, order, text): the training sample of ``labelled`` (text, lang).
+
+    However often a text is repeated, it counts once for each of its languages.
+    """
+    known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "lang", F.xxhash64("text").alias("order"), "text")
+    sizes = known.select("lang", "order").distinct().groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts"))
+    # hashes are spread evenly, so those under a limit are the wanted share of texts
+    within = (F.col("order") / 2.0**64 + 0.5) * F.col("texts") <= TEXTS_PER_LANGUAGE
+    return (known.join(F.broadcast(sizes), F.col("lang") == F.col("of")).filter(within)
+            .groupBy("lang", "order").agg(F.min("text").alias("text")))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -168,10 +187,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     that are null or have no letter are ``und`` with score 0, as is every text
     when nothing is labelled.
     """
-    sample = (labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-              .withColumn("order", F.xxhash64("text")).orderBy("order", "lang").limit(SAMPLE_TEXTS)
-              .select(F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"), "lang").toArrow())
-    languages, weights, moves = train(sample.column(0).to_pylist(), sample.column(1).to_pylist())
+    sample = (sample_texts(labelled).select("order", "lang", F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+              .toArrow().sort_by([("order", "ascending"), ("lang", "ascending")]))
+    languages, weights, moves = train(sample["text"].to_pylist(), sample["lang"].to_pylist())
     model = docs.sparkSession.sparkContext.broadcast((languages, weights, moves))
 
     def label(batches):
