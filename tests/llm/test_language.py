@@ -16,3 +16,12 @@ def test_repeated_texts_leave_room_for_other_languages(spark):
     asked = spark.createDataFrame([("the cat number",), ("ola mundo bonito",), ("zum gruss alle leute",)], "text string")
     found = [r.lang_pred for r in language.identify_languages(asked, labelled).orderBy("row.text").collect()]
     assert found == ["cc", "bb", "aa"]
+
+
+def test_languages_are_learnt_from_whole_texts(spark):
+    # invented texts: all open alike, and only what follows tells the languages apart
+    opening = "lorem ipsum dolor " * 50
+    own = {"aa": "zum gruss alle leute ", "bb": "the cat sat down "}
+    labelled = spark.createDataFrame([(f"{opening}{i} {words * 50}", lang) for i in range(20) for lang, words in own.items()], "text string, lang string")
+    asked = spark.createDataFrame([(words, lang) for lang, words in own.items()], "text string, lang string")
+    assert all(r.row.lang == r.lang_pred and r.score > 0.8 for r in language.identify_languages(asked, labelled).collect())

@@ -25,6 +25,7 @@ from tideline.llm.words import mix
 #: Distinct texts in the training sample for each language, and characters taken from each.
 TEXTS_PER_LANGUAGE = 1_000
 SAMPLE_CHARS = 600
+SAMPLE_STRETCHES = 6
 UNDETERMINED = "und"
 SLOTS = 1 << 18
 SEQUENCE_WORDS = 48
@@ -165,6 +166,17 @@ def train(texts: list[str], labels: list[str]) -> tuple[list[str], np.ndarray, n
     return languages, weights, moves
 
 
+def spread_stretches(text: Column) -> Column:
+    """About ``SAMPLE_CHARS`` characters from all over a text, without the words cut at their ends."""
+    size, last = SAMPLE_CHARS // SAMPLE_STRETCHES, SAMPLE_STRETCHES - 1
+    parts = []
+    for i in range(SAMPLE_STRETCHES):
+        part = text.substr(F.floor((F.length(text) - size) * i / last).cast("int") + 1, F.lit(size))
+        part = F.regexp_replace(part, r"^\S+\s", "") if i > 0 else part
+        parts.append(F.regexp_replace(part, r"\s\S+$", "") if i < last else part)
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.concat_ws(" ", *parts))
+
+
 def sample_texts(labelled: DataFrame) -> DataFrame:
     """(lang, order, text): the training sample of ``labelled`` (text, lang).
 
@@ -187,7 +199,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     that are null or have no letter are ``und`` with score 0, as is every text
     when nothing is labelled.
     """
-    sample = (sample_texts(labelled).select("order", "lang", F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+    sample = (sample_texts(labelled).select("order", "lang", F.lower(spread_stretches(F.col("text"))).alias("text"))
               .toArrow().sort_by([("order", "ascending"), ("lang", "ascending")]))
     languages, weights, moves = train(sample["text"].to_pylist(), sample["lang"].to_pylist())
     model = docs.sparkSession.sparkContext.broadcast((languages, weights, moves))
