@@ -1,24 +1,22 @@
 """Block or allow URLs by a policy's rules and by mined token combinations.
 
-FP-growth finds combinations of URL tokens that go with blocked URLs.  Those of
-enough support and confidence become rules.  They are applied through an
+Combinations of URL tokens that go with blocked URLs are counted level by level.
+Those with enough blocked URLs, however large the table, and enough confidence
+become rules.  They are applied through an
 inverted index: each rule is filed under one of its tokens, the rarest, and a
 URL is compared only with the rules filed under its own tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.tables import keep
 
-MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.8
 MIN_ROWS = 10
 MAX_TOKENS = 3
-_BLOCKED = "=blocked"
 
 
 def host_of(url: Column) -> Column:
@@ -56,14 +54,27 @@ def url_tokens(url: Column) -> Column:
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """(tokens, confidence, support) from ``labelled`` (url, blocked).
 
-    A rule needs ``MIN_ROWS`` blocked URLs, so chance finds in small tables don't count.
+    ``support`` counts the blocked URLs of a rule.  It needs ``MIN_ROWS``, so
+    chance finds don't count.  ``confidence`` is their share in all URLs that
+    have the tokens.  A token that only blocked URLs have is a rule by itself,
+    and no larger one could be surer.
     """
-    baskets = labelled.select(F.when(F.col("blocked"), F.array_append(url_tokens(F.col("url")), F.lit(_BLOCKED)))
-                              .otherwise(url_tokens(F.col("url"))).alias("items"))
-    found = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
-    enough = F.col("support") * baskets.count() >= MIN_ROWS
-    return found.filter(enough & (F.element_at("consequent", 1) == _BLOCKED) & (F.size("antecedent") <= MAX_TOKENS)).select(
-        F.sort_array("antecedent").alias("tokens"), "confidence", "support")
+    counts = [F.sum("urls").alias("urls"), F.sum("support").alias("support")]
+    sets = keep(labelled.groupBy(url_tokens(F.col("url")).alias("has")).agg(
+        F.count("*").alias("urls"), F.count_if("blocked").alias("support")).withColumn("id", F.monotonically_increasing_id()), "sets")
+    each = sets.select("id", "urls", "support", F.explode("has").alias("token"))
+    single = keep(each.groupBy("token").agg(*counts).filter(F.col("support") >= MIN_ROWS), "single")
+    open_tokens = single.filter(F.col("support") < F.col("urls")).select("token")
+    grown = keep(
+        each.join(open_tokens, "token").groupBy("id", "urls", "support").agg(F.sort_array(F.collect_list("token")).alias("has"))
+        .groupBy("has").agg(*counts), "open").withColumn("token", F.explode("has")).withColumn("tokens", F.array("token"))
+    found = single.select(F.array("token").alias("tokens"), "urls", "support")
+    for _ in range(1, MAX_TOKENS):
+        grown = (grown.withColumn("token", F.explode(F.filter("has", lambda t: t > F.col("token"))))
+                 .withColumn("tokens", F.array_append("tokens", F.col("token"))))
+        found = found.union(grown.groupBy("tokens").agg(*counts).filter(F.col("support") >= MIN_ROWS))
+    return found.withColumn("confidence", F.col("support") / F.col("urls")).filter(
+        F.col("confidence") >= MIN_CONFIDENCE).select("tokens", "confidence", "support")
 
 
 def match_rules(urls: DataFrame, mined: DataFrame) -> DataFrame:
@@ -85,22 +96,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], seed_words: tuple[str, .
     """(page_id, host, path, rule, verdict, tokens, confidence) for every row.
 
     ``rules`` maps ``host/path`` to ``block`` or ``allow`` and comes first.
-    Other URLs are blocked when a mined rule fits (then ``tokens`` names it) and
-    allowed otherwise.  URLs count as blocked for the mining when a rule blocks
-    them or their host holds one of ``seed_words``.  Null URLs and those without
+    Other URLs are blocked when their host holds one of ``seed_words`` or a mined
+    rule fits (then ``tokens`` names it) and allowed otherwise.  The mining learns
+    from the URLs that a rule or a seed word blocks.  Null URLs and those without
     ``://`` have empty host and path and are allowed.
     """
     url = F.col("url").cast("string")
     rows = keep(
         pages.select("page_id", url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
-        .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)), "urls")
-    seeded = F.arrays_overlap(F.split("host", r"[.\-]"), F.array(*map(F.lit, seed_words)))
-    mined = keep(mine_rules(rows.select("url", (seeded | F.coalesce(F.col("fit.verdict") == "block", F.lit(False))).alias("blocked"))), "rules")
+        .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
+        .withColumn("seeded", F.arrays_overlap(F.split("host", r"[.\-]"), F.array(*map(F.lit, seed_words)))), "urls")
+    mined = keep(mine_rules(rows.select("url", (F.col("seeded") | F.coalesce(F.col("fit.verdict") == "block", F.lit(False))).alias("blocked"))), "rules")
     matched = keep(match_rules(rows.filter("fit is null"), mined), "matched")
     return (
         rows.join(matched, "url", "left")
         .select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
-                F.coalesce("fit.verdict", F.when(F.col("tokens").isNotNull(), "block").otherwise("allow")).alias("verdict"),
+                F.coalesce("fit.verdict", F.when(F.col("seeded") | F.col("tokens").isNotNull(), "block").otherwise("allow")).alias("verdict"),
                 F.when(F.col("fit").isNull(), F.col("tokens")).alias("tokens"),
                 F.when(F.col("fit").isNull(), F.col("confidence")).alias("confidence"))
     )
