@@ -15,9 +15,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Long runs, with a digit, of the characters that keys and tokens are written in.
+#: What a secret is called, with the sign that gives it its value.
+_NAME = r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential)s?[\"']?\s{0,3}[:=]>?\s{0,3}"
+#: After such a name any value counts, in quotes with its spaces.
+_NAMED = (rf"(?<=[:=]>?\s{{0,3}}[\"'])(?<={_NAME}[\"'])[^\"'\n]+(?=[\"'])"
+          rf"|(?<=[:=]>?\s{{0,3}}[\"']?)(?<={_NAME}[\"']?)[^\s\"'<>:=](?:(?![&,;][\w.\-]+=)[^\s\"'<>])*(?<![.,;:)\]}}])")
+#: Elsewhere, long runs of the characters that keys and tokens are written in, but for words in small letters.
 #: An equals sign belongs to a run as padding, not where a value follows it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_\-]))?"
+_RUN = r"(?<![A-Za-z0-9+/_\-])(?=[a-z]*[A-Z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_\-]))?"
+CANDIDATE = f"{_NAMED}|{_RUN}"
 CONTEXT_CHARS = 40
 DICTIONARY_WORDS = 300
 TRAINING_ROWS = 50_000
