@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import session
-from tideline.llm import decontaminate, encode, language, mixing, shingle_join, token_files, token_lengths, toxicity, url_filter, vector_join
+from tideline.llm import decontaminate, encode, language, mixing, phrases, shingle_join, token_files, token_lengths, toxicity, url_filter, vector_join
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -89,3 +89,9 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is blocked, and by which rule."""
     session.configure(spark)
     return url_filter.judge_urls(session.load(spark, root, "pages"), URL_RULES, SEED_WORDS)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    session.configure(spark)
+    return phrases.collocations(session.load(spark, root, "documents"))

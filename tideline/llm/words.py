@@ -23,14 +23,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
+def byte_values() -> np.ndarray:
+    """A value for each byte of a word: 0 for white space, that of a-z for A-Z."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * _PRIME) | np.uint64(1)
     values[65:91] = values[97:123]
     values[[9, 10, 11, 12, 13, 32]] = 0
     return values
 
 
-_BYTES = _byte_values()
+_BYTES = byte_values()
 #: ASCII punctuation separates words too, so "end," and "end" are alike.
 _PLAIN = np.where([chr(b).isalnum() or b > 127 for b in range(256)], _BYTES, np.uint64(0))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
