@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline import session
-from tideline.llm import decontaminate, encode, language, mixing, phrases, shingle_join, token_files, token_lengths, toxicity, url_filter, vector_join
+from tideline.llm import alignment, decontaminate, encode, language, mixing, phrases, pieces, shingle_join, token_files, token_lengths, toxicity, url_filter, vector_join
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
+BYTE_LEVEL = "byte_bpe_50k.json"
 END_ID = 1
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Words of hosts that serve advertisements or adult content.
 SEED_WORDS = ("ads", "adult", "casino", "porn", "track", "xxx")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +97,24 @@ def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     session.configure(spark)
     return phrases.collocations(session.load(spark, root, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's ids and of the text they decode to."""
+    session.configure(spark)
+    model = pieces.read_model(tokenizer_path(PIECES))
+    encoded = pieces.encode_texts(session.load(spark, root, "documents").select("doc_id", "text"), model)
+    digests = encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return pieces.decode_texts(digests, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def linked_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers are linked in each document."""
+    session.configure(spark)
+    found, _ = alignment.align_tokenizers(
+        session.load(spark, root, "documents").select("doc_id", "text"), encode.read_tokenizer(tokenizer_path(BYTE_LEVEL)),
+        pieces.read_model(tokenizer_path(PIECES)), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
