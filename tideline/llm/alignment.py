@@ -11,8 +11,7 @@ links are never written out one by one.
 from __future__ import annotations
 
 import hashlib
-import os
-from array import array
+import json
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,7 @@ from tideline.llm import pieces
 from tideline.llm.tables import keep
 
 _BLOCK_ROWS = 1 << 16
-_BLOCK_CHARACTERS = 8 << 20
-_KEPT = 200_000  # stretches of text that a worker remembers before it starts again
+_BLOCK_CHARACTERS = 4 << 20
 _SCORES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -36,67 +34,80 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Aligner:
-    """Aligns stretches of text, each distinct one once, and numbers the pairs of ids it meets.
+#: How byte-level vocabularies divide texts before they join bytes.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    Both tokenizers start a new token where white space follows a word.
-    """
 
-    def __init__(self, byte_level_json: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+class Aligner:
+    """Encodes texts with both tokenizers and lays the tokens over each other."""
 
-        self.a = Tokenizer.from_str(byte_level_json)
-        self.a.encode_special_tokens = True
+    def __init__(self, byte_level_json: str, model: bytes):
+        import tiktoken
+
+        code, file = _byte_of_character(), json.loads(byte_level_json)
+        special = {t["content"] for t in file["added_tokens"]}
+        spelled = {bytes(map(code.__getitem__, t)): i for t, i in file["model"]["vocab"].items() if t not in special}
+        merged = [spelled[bytes(code[c] for c in "".join(m) if c != " ")] for m in file["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("ids of the byte-level tokenizer must follow the order of its merges")
+        self.encode_a = tiktoken.Encoding("a", pat_str=_WORDS, mergeable_ranks=spelled, special_tokens={}).encode_ordinary
         self.b = pieces.encoder(model)
-        code = _byte_of_character()
-        self.a_bytes = pieces.Lookup(lambda i: bytes(map(code.__getitem__, self.a.id_to_token(i))))
-        self.b_bytes = {i: piece.replace(pieces.SPACE, " ").encode() for piece, i in self.b.ids.items()}
-        self.b_bytes |= {i: bytes([b]) for b, i in self.b.bytes.items()}
-        self.forget()
-
-    def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        self.counts = array("q")  # of each stretch: its _SCORES
-        self.links, self.ends = array("q"), array("q", [0])
-        self.pairs = pieces.Lookup(lambda pair: len(self.pairs))
-
-    def places(self, text: str) -> list[int]:
-        """The numbers of a text's stretches."""
-        stretches = self.b.cut(f" {text}")
-        if new := list(dict.fromkeys(s for s in stretches if s not in self.place)):
-            self._learn(new)
-        return [self.place[s] for s in stretches]
-
-    def _learn(self, stretches: list[str]) -> None:
-        for text, found in zip(stretches, self.a.encode_batch_fast(stretches, add_special_tokens=False)):
-            self.place[text] = len(self.groups)
-            a, b = found.ids, array("i", self.b[text]).tolist()
-            groups, links = self._align(text.encode(), a, b)
-            self.groups.append(groups)
-            self.counts.extend((len(a), len(b), groups.count(";") + 1, len(links)) if groups else (0, 0, 0, 0))
-            self.links.extend(links)
-            self.ends.append(len(self.links))
-
-    def _align(self, text: bytes, a: list[int], b: list[int]) -> tuple[str | None, list[int]]:
-        """Groups as text and the numbers of linked pairs; no groups if the tokens don't spell the text."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            return None, []
-        links, groups, i, j, first, second = [], [], 0, 0, 0, 0
-        end_a, end_b = len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            links.append(self.pairs[a[i], b[j]])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first:i]))}|{','.join(map(str, b[second:j]))}")
-                first, second = i, j
-                if i == len(a):
-                    return ";".join(groups), links
-            end_a += len(a_bytes[i]) if step_a else 0
-            end_b += len(b_bytes[j]) if step_b else 0
+        self.a_bytes = self._lengths({i: len(t) for t, i in spelled.items()})
+        self.b_bytes = self._lengths({i: len(t.replace(pieces.SPACE, " ").encode()) for t, i in self.b.ids.items()}
+                                     | dict.fromkeys(self.b.bytes.values(), 1))
+        self.texts = [f"{i}{end}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for end in ",|;"]
+
+    @staticmethod
+    def _lengths(of: dict[int, int]) -> np.ndarray:
+        out = np.zeros(max(of) + 1, np.int64)
+        out[list(of)] = list(of.values())
+        return out
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of both; none if the pieces would turn a character of the text into a space."""
+        if not text or pieces.SPACE in text:
+            return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        return np.array(self.encode_a(f" {text}"), np.int32), np.frombuffer(self.b.encode(text), np.int32)
+
+
+class Block:
+    """The aligned tokens of some texts, laid end to end.
+
+    Between two neighbouring places where a token of either tokenizer ends lies
+    one link: the overlap of the two tokens there.
+    """
+
+    def __init__(self, own: Aligner, texts: list[tuple[np.ndarray, np.ndarray]]):
+        self.size, self.names = len(texts), own.texts
+        self.a, self.b = (np.concatenate(ids) for ids in zip(*texts))
+        self.n_a, self.n_b = (np.array([len(ids) for ids in column]) for column in zip(*texts))
+        a_ends, b_ends = np.cumsum(own.a_bytes[self.a]), np.cumsum(own.b_bytes[self.b])
+        ends = np.zeros(int(a_ends[-1]) + 1 if len(a_ends) else 1, np.uint8)
+        ends[a_ends] = 1
+        ends[b_ends] += 2
+        ends = ends[ends > 0]
+        self.ends_a, self.ends_b, self.ends_both = (ends & 1) > 0, ends > 1, ends == 3
+        # the link at which each text's last token ends
+        last = np.append(0, np.flatnonzero(self.ends_a) + 1)[np.cumsum(self.n_a)]
+        self.n_links = np.diff(last, prepend=0)
+        self.n_groups = np.diff(np.append(0, np.cumsum(self.ends_both))[last], prepend=0)
+
+    def links(self) -> np.ndarray:
+        """Each link as one number: its ids and its text."""
+        a = self.a[np.cumsum(self.ends_a) - self.ends_a].astype(np.int64)
+        b = self.b[np.cumsum(self.ends_b) - self.ends_b].astype(np.int64)
+        return a << 40 | b << 16 | np.repeat(np.arange(self.size), self.n_links)
+
+    def groups(self) -> list[str]:
+        """The groups of each text, as ``a1,a2|b1;a3|b2,b3``."""
+        group = np.cumsum(self.ends_both) - self.ends_both
+        of_a, of_b = group[self.ends_a], group[self.ends_b]
+        out = np.empty(len(of_a) + len(of_b), np.int64)
+        # A's tokens come after B's of earlier groups, and B's after A's of the same group
+        out[np.arange(len(of_a)) + np.searchsorted(of_b, of_a)] = self.a * 3 + self.ends_both[self.ends_a]
+        out[np.arange(len(of_b)) + np.searchsorted(of_a, of_b, "right")] = self.b * 3 + 2 * self.ends_both[self.ends_b]
+        ends = np.cumsum(self.n_a + self.n_b).tolist()
+        return ["".join(map(self.names.__getitem__, out[i:j].tolist()))[:-1] for i, j in zip([0, *ends], ends)]
 
 
 def pack(slots: np.ndarray, size: int) -> bytes:
@@ -114,13 +125,9 @@ def unpack(bitmap: bytes) -> np.ndarray:
     return np.frombuffer(bitmap, "<u2", len(bitmap) // 2)
 
 
-def _postings(own: Aligner, places: np.ndarray, slots: np.ndarray, size: int) -> list[pa.Array]:
+def _postings(links: np.ndarray, size: int) -> list[pa.Array]:
     """For each pair of ids in a block: a, b, documents, links, digits and their bitmaps."""
-    ends, links = np.frombuffer(own.ends, np.int64), np.frombuffer(own.links, np.int64)
-    lengths = ends[places + 1] - ends[places]
-    before = np.cumsum(lengths) - lengths
-    pairs = links[np.repeat(ends[places] - before, lengths) + np.arange(lengths.sum())]
-    found, times = np.unique(pairs * _BLOCK_ROWS + np.repeat(slots, lengths), return_counts=True)
+    found, times = np.unique(links, return_counts=True)
     digits = [np.flatnonzero(times >> k & 1) for k in range(int(times.max(initial=0)).bit_length())]
     at = np.concatenate([*digits, np.zeros(0, np.int64)])
     # all bitmaps of a pair one after the other, by digit
@@ -131,8 +138,7 @@ def _postings(own: Aligner, places: np.ndarray, slots: np.ndarray, size: int) ->
     bitmaps = [pack(slot[i:j], size) for i, j in zip(begins.tolist(), [*begins[1:].tolist(), len(slot)])]
     own_pairs, first, docs = np.unique(found // _BLOCK_ROWS, return_index=True, return_counts=True)
     offsets = pa.array(np.append(np.searchsorted(pair[begins], own_pairs), len(begins)), pa.int32())
-    ids = np.array(list(own.pairs), np.int64).reshape(-1, 2)[own_pairs]
-    return [pa.array(ids[:, 0], pa.int32()), pa.array(ids[:, 1], pa.int32()), pa.array(docs, pa.int64()),
+    return [pa.array(own_pairs >> 24, pa.int32()), pa.array(own_pairs & 0xFFFFFF, pa.int32()), pa.array(docs, pa.int64()),
             pa.array(np.add.reduceat(times, first) if len(first) else docs, pa.int64()),
             pa.ListArray.from_arrays(offsets, pa.array(digit[begins], pa.int32())),
             pa.ListArray.from_arrays(offsets, pa.array(bitmaps, pa.binary()))]
@@ -155,27 +161,19 @@ def _aligned(docs: DataFrame, byte_level_json: str, model: bytes, digest: bool)
         for batch in batches:
             first, texts = 0, batch.column(1)
             while first < len(texts):
-                if len(own.place) > _KEPT:
-                    own.forget()
-                places, ends, groups, characters, last = array("q"), [0], [], 0, first
+                found, characters, last = [], 0, first
                 while last < len(texts) and last - first < _BLOCK_ROWS and characters < _BLOCK_CHARACTERS:
                     text = texts[last].as_py() or ""
-                    of_text = own.places(text) if text else []
-                    parts = [own.groups[i] for i in of_text]
-                    if None in parts:
-                        of_text, parts = [], []
-                    joined = ";".join(parts)
-                    groups.append(hashlib.sha256(joined.encode()).hexdigest() if digest and parts else joined)
-                    places.extend(of_text)
-                    ends.append(len(places))
+                    found.append(own.encode(text))
                     characters, last = characters + len(text), last + 1
-                used, size = np.frombuffer(places, np.int64), last - first
-                counts = np.frombuffer(own.counts, np.int64).reshape(-1, len(_SCORES))[used]
-                sums = np.concatenate([np.zeros((1, len(_SCORES)), np.int64), np.cumsum(counts, 0)])[ends]
-                yield _batch(number, batch.column(0).slice(first, size), [
-                    pa.array(np.arange(size), pa.int32()), *map(pa.array, np.diff(sums, axis=0).T), pa.array(groups, pa.string())])
-                postings = _postings(own, used, np.repeat(np.arange(size), np.diff(ends)), size)
-                del used, counts
+                block = Block(own, found)
+                groups = block.groups()
+                if digest:
+                    groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
+                yield _batch(number, batch.column(0).slice(first, block.size), [
+                    pa.array(np.arange(block.size), pa.int32()), *[pa.array(getattr(block, n), pa.int64()) for n in _SCORES],
+                    pa.array(groups, pa.string())])
+                postings = _postings(block.links(), block.size)
                 yield _batch(number, pa.nulls(len(postings[0]), batch.column(0).type), None, postings)
                 number, first = number + 1, last
 
@@ -220,7 +218,7 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, model: bytes, digest
     room).  Null and empty texts, and those that the tokens don't spell exactly,
     have no tokens.  Pairs have (a, b, docs, links).
 
-    A block of documents holds eight million characters, or a single longer text.
+    A block of documents holds four million characters, or a single longer text.
     """
     aligned = _aligned(docs, byte_level_json, model, digest)
     postings = aligned.filter("posting IS NOT NULL").select("block", "posting.*")
