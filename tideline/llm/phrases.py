@@ -30,23 +30,26 @@ _BREAKS = np.isin(np.arange(256), list(_BREAK_BYTES))
 #: Bytes of words, with A-Z as a-z; breaks, space and tab have none.
 _WORDS = np.where(_BREAKS, np.uint64(0), words.byte_values())
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LENGTH = np.uint64(7)
+_SHARE = 16  # one in so many occurrences of a phrase is looked at first for its text
 _HELD = 1 << 22  # hashes that a task holds before it hands on their counts
 
 
 class Grams:
     """The phrases of some texts: ``hashes[k][i]`` is that of ``k`` words from word ``i`` on.
 
-    It holds the language too.  ``whole[k][i]`` tells whether those words lie in
+    It holds the language too, and ``k`` in its last three bits.  ``whole[k][i]`` tells whether those words lie in
     one piece of one text.
     """
 
     def __init__(self, data, starts, hashes, bounds, languages):
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         piece = np.cumsum(_BREAKS[data])[starts] + text
-        self.text, self.hashes, self.whole = text, [words.mix(languages[text])], [np.ones(len(text), bool)]
+        self.text, self.hashes, self.whole = text, [words.mix(languages[text]) & ~_LENGTH], [np.ones(len(text), bool)]
         for k in range(1, LONGEST + 1):
             n = max(len(text) - k + 1, 0)
-            self.hashes.append(words.mix(self.hashes[-1][:n] * _STEP + hashes[k - 1 : k - 1 + n]))
+            mixed = words.mix(self.hashes[-1][:n] * _STEP + hashes[k - 1 : k - 1 + n])
+            self.hashes.append(mixed & ~_LENGTH | np.uint64(k))
             self.whole.append(piece[:n] == piece[k - 1 : k - 1 + n])
 
     def to_count(self, bits: np.ndarray, fresh: np.ndarray | None, deep: bool):
@@ -138,9 +141,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     return keep(_mine(docs, least, proposed)[0], "phrases")
 
 
-def _texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+def _texts(docs: DataFrame, bits: np.ndarray, share: int) -> DataFrame:
     """The phrases of two words or more in ``bits``, once each, with text and parts.
 
+    Of their occurrences, about one in ``share`` is looked at.
     ``heads`` are the hashes of the first 1, 2, ... words, ``tails`` those of the
     rest; ``all_words`` is the hash under which the language's words are counted.
     """
@@ -158,6 +162,7 @@ def _texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                 raw, ends = data.tobytes(), np.append(starts, len(data)).tolist()
                 for k in range(2, LONGEST + 1):
                     at = np.flatnonzero(grams.whole[k] & bitmaps.may_hold(bits, grams.hashes[k]))
+                    at = at[words.mix(grams.hashes[k][at] + starts[at].astype(np.uint64)) % np.uint64(share) == 0]
                     own, once = np.unique(grams.hashes[k][at], return_index=True)
                     at = at[once[[h not in told for h in own.tolist()]]]
                     told.update(own.tolist())
@@ -178,6 +183,18 @@ def _texts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     return docs.mapInArrow(look_up, schema).distinct()
 
 
+def _with_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``counts`` of phrases with their texts and parts.
+
+    A frequent phrase has many occurrences, and tasks that each told all they
+    know would repeat each other.  So a share of the occurrences is looked at
+    first, and all of them only for the few phrases that this leaves out.
+    """
+    known = keep(_texts(docs, bitmaps.bitmap(counts, "hash"), _SHARE).join(counts, "hash"), "phrases")
+    others = keep(counts.join(known, "hash", "left_anti"), "phrases")
+    return known.unionByName(keep(_texts(docs, bitmaps.bitmap(others, "hash"), 1).join(others, "hash"), "phrases"))
+
+
 def _phrase(span: bytes) -> str:
     """The words of a stretch of text with single spaces."""
     return b" ".join(span.rstrip(_BREAK_BYTES + b" \t").lower().split()).decode()
@@ -198,7 +215,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE))
     docs = docs.select(F.col("text").cast("string").alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("language"))
     counts = frequent_phrases(docs, least)
-    phrases = keep(_texts(docs, bitmaps.bitmap(counts, "hash")).join(counts.withColumnRenamed("n", "a"), "hash"), "phrases")
+    phrases = _with_texts(docs, counts.withColumnRenamed("n", "a").filter(F.col("hash").bitwiseAND(int(_LENGTH)) > 1))
 
     def count_of(part: str, name: str) -> DataFrame:
         return counts.select(F.col("hash").alias(part), F.col("n").alias(name))
