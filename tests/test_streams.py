@@ -3,16 +3,18 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators import readings as R
 from tideline.operators import words as W
 from tideline.plans import archive, sensors, words
 from tideline.schemas import TOPIC_RECORD, WORD_LINE
+from tideline.streaming import offsets
 
 
 def split_into_files(df, order_col, parts, folder, prefix):
-    """Write ``df`` as ``parts`` files named ``<prefix>-<n>.parquet`` in order."""
+    """Write ``df`` as ``parts`` files in order."""
     staged = folder + "_staged"
     ranked = df.withColumn("__part", F.ntile(parts).over(
         __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
@@ -30,7 +32,8 @@ def split_into_files(df, order_col, parts, folder, prefix):
 def publish(files, folder, prefix, upto):
     for i, (n, path) in enumerate(files):
         if n <= upto:
-            target = f"{folder}/{prefix}-{n:03d}-{i:03d}.parquet"
+            target = f"{folder}/{prefix}.parquet/part-{n:03d}-{i:03d}.parquet"
+            os.makedirs(os.path.dirname(target), exist_ok=True)
             if not os.path.exists(target):
                 shutil.copy(path, target)
 
@@ -168,3 +171,50 @@ def test_streams_out_of_time_order_lose_nothing(spark, data_root, tmp_path, work
     got = words.running_count_stream(spark, folder, f"{work}/w", max_files=1)
     want = W.word_count(lines.dropDuplicates(["line_id"]))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_runs_of_offsets_close_their_gaps(spark, monkeypatch, work):
+    monkeypatch.setattr(offsets, "_BLOCK", 4)  # so that runs cross blocks
+    seen = offsets.SeenOffsets(work)
+    batches = [[0, 1, 2, 2, 9], [4, 5, 2, 10, 11], [], [3, 20, 3, 8, 7, 6], [2, 3, 20]]
+    kept = []
+    for number, batch in enumerate(batches):
+        df = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in batch], "topic string, partition int, offset long")
+        for _ in range(2):  # a batch that runs again gives the same rows
+            fresh = sorted(map(tuple, seen.first_deliveries(df, number).collect()))
+        kept += fresh
+    assert sorted(kept) == sorted(("t", p, o) for p in (0, 1) for o in {x for b in batches for x in b})
+    got = sorted(map(tuple, offsets.gaps(seen.latest(spark)).collect()))
+    assert got == [("t", p, *run) for p in (0, 1) for run in ((0, 11, 0, 5), (20, 20, 8, 1))]
+
+
+def test_offset_gaps_survive_restart(spark, data_root, tmp_path, work):
+    recs, folder, files = sensor_feed(spark, data_root, tmp_path)
+    publish(files, folder, "sensor_feed", 1)
+    archive.received_offsets(spark, folder, ("sensor_feed",), work, max_files=1)
+    publish(files, folder, "sensor_feed", 3)
+    got = archive.received_offsets(spark, folder, ("sensor_feed",), work, max_files=1)
+    again = archive.received_offsets(spark, folder, ("sensor_feed",), work, max_files=1)
+    want = sorted(map(tuple, offsets.gaps(offsets.offset_runs(recs)).collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, again.collect())) == want
+
+
+def test_readings_beyond_all_dates(spark, tmp_path, work):
+    # made-up readings with times in seconds, milliseconds, and beyond any timestamp
+    times = [1_772_000_000, 1_772_000_000_000, 2**62, -(2**62), 1_772_000_001]
+    rows = [(None, f"s, {t}, 1.5".encode(), "t", 0, o, None) for o, t in enumerate(times)]
+    for _ in range(2):  # the second folder file brings every record again
+        spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(f"{tmp_path}/sensor_feed.parquet")
+    stored = sensors.ingest_stream(spark, str(tmp_path), work, max_files=1)
+    assert {r["offset"]: str(r["reading_date"]) for r in stored.collect()} == {
+        0: "2026-02-25", 1: "None", 2: "None", 3: "None", 4: "2026-02-25"}
+    assert stored.count() == len(times)
+    profile = {str(r["day"]): r["readings"] for r in sensors.sensor_daily_profile(spark, str(tmp_path)).collect()}
+    assert profile == {"2026-02-25": 2, "None": 3}
+    windows = sensors.sensor_sliding_min(spark, str(tmp_path)).filter("window_start < '2100-01-01'")
+    assert windows.count() == 11
+
+
+def test_missing_tables_are_errors(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        sensors.record_stream(spark, str(tmp_path))

@@ -14,6 +14,9 @@ from tideline.functions.text import strip_control, utf8_text
 from tideline.operators.ordered import running_rank
 
 RECORD_ID = ["topic", "partition", "offset"]
+#: Seconds since 1970 that timestamps of microseconds hold, and those of the years 1 to 9999.
+_LAST_SECOND = (2**63 - 1) // 10**6
+_YEAR_1, _YEAR_9999 = -62_135_596_800, 253_402_300_799
 READING_COLUMNS = ["partition", "offset", "id", "ts", "temperature", "record_ts"]
 
 def is_decimal(text: Column) -> Column:
@@ -178,8 +181,17 @@ def windows_from_panes(panes: DataFrame, key: str, size: str, slide: str) -> Dat
 
 
 def reading_time(ts: str = "ts") -> Column:
-    """The reading time ``ts`` (epoch seconds) as a timestamp."""
-    return F.timestamp_seconds(F.col(ts))
+    """The reading time ``ts`` (epoch seconds) as a timestamp.
+
+    Null beyond what a timestamp holds (about 290,000 years), so such readings
+    lie in no window.
+    """
+    return F.timestamp_seconds(F.when(F.col(ts).between(-_LAST_SECOND, _LAST_SECOND), F.col(ts)))
+
+
+def reading_day(ts: str = "ts") -> Column:
+    """The UTC date of reading time ``ts``; null outside the years 1 to 9999, as for times in milliseconds."""
+    return F.to_date(F.timestamp_seconds(F.when(F.col(ts).between(_YEAR_1, _YEAR_9999), F.col(ts))))
 
 
 def first_time_last_value(readings: DataFrame, key: str = "id", seq: str = "offset",
@@ -210,8 +222,8 @@ def rolling_per_record(readings: DataFrame, key: str = "id", seq: str = "offset"
 
 
 def daily_profile(readings: DataFrame) -> DataFrame:
-    """Per sensor and UTC day of the reading time: count, NaN-aware min, highs."""
-    day = F.to_date(reading_time("ts"))
+    """Per sensor and UTC day of the reading time (see ``reading_day``): count, NaN-aware min, highs."""
+    day = reading_day("ts")
     return (readings.groupBy("id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  nan_min(F.col("temperature")).alias("min_temperature"),

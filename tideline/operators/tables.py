@@ -105,7 +105,7 @@ def _jvm_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _jvm_path(spark, path)
     return fs.exists(p)
 
@@ -217,7 +217,7 @@ def _publish_whole(spark: SparkSession, spec: TableSpec, merged: DataFrame, toke
     # while the same job reads it: the merged rows go to a staging folder
     # named by the token first (a retry reuses a complete one).
     staging = _staging_path(spec, token)
-    if not _exists(spark, f"{staging}/_SUCCESS"):
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
         merged.write.mode("overwrite").parquet(staging)
     view = f"tideline_staged_{uuid.uuid4().hex[:10]}"
     spark.read.schema(merged.schema).parquet(staging).createOrReplaceTempView(view)
@@ -250,7 +250,7 @@ def overwrite(spark: SparkSession, df: DataFrame, spec: TableSpec,
     token = token or uuid.uuid4().hex
     merged = _ordered(rows, spec)
     staging = _staging_path(spec, token)
-    if not _exists(spark, f"{staging}/_SUCCESS"):
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
         merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging)
     view = f"tideline_staged_{uuid.uuid4().hex[:10]}"
@@ -304,12 +304,13 @@ def _restrict(old: DataFrame, spec: TableSpec, touched: list[tuple]) -> DataFram
     types = dict(old.dtypes)
     if len(spec.partition_by) == 1:
         c = spec.partition_by[0]
-        return old.filter(F.col(c).isin([F.lit(t[0]).cast(types[c]) for t in touched]))
+        given = F.col(c).isin([F.lit(t[0]).cast(types[c]) for t in touched if t[0] is not None])
+        return old.filter(given | F.col(c).isNull() if (None,) in touched else given)
     cond = F.lit(False)
     for values in touched:
         one = F.lit(True)
         for c, v in zip(spec.partition_by, values):
-            one = one & (F.col(c) == F.lit(v).cast(types[c]))
+            one = one & F.col(c).eqNullSafe(F.lit(v).cast(types[c]))
         cond = cond | one
     return old.filter(cond)
 
@@ -395,8 +396,10 @@ def _merge(spark: SparkSession, spec: TableSpec, rows: DataFrame | None,
 
     merged = scope
     if rows is not None:
-        merged = (merged.join(rows.select(*spec.identity), spec.identity, "left_anti")
-                  .select(*old.columns).unionByName(rows))
+        # null-safe, since a row may have no partition value
+        new = rows.select(*[F.col(c).alias(f"__new_{c}") for c in spec.identity])
+        same = [F.col(c).eqNullSafe(F.col(f"__new_{c}")) for c in spec.identity]
+        merged = merged.join(new, same, "left_anti").unionByName(rows)
     if anywhere is not None:
         merged = merged.join(anywhere, list(spec.keys), "left_anti").select(*old.columns)
     if exact is not None:

@@ -12,6 +12,7 @@ from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.sinks.topics import write_topic
 from tideline.sources.topics import read_records, stream_records
 from tideline.streaming import progress
+from tideline.streaming.offsets import SeenOffsets, gaps
 from tideline.streaming.runner import run_to_end
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -57,11 +58,12 @@ def fan_out(targets: list[TableSpec], audit_path: str | None = None):
     return write
 
 
-def archive_topic(spark: SparkSession, root: str, table: str, work: str,
+def archive_topic(spark: SparkSession, root: str, tables: str | tuple[str, ...], work: str,
                   names: list[str], max_files: int | None = None) -> list[TableSpec]:
-    """Stream topic dump ``table`` (or a ``{one,other}`` pattern) into one archive table per name."""
+    """Stream one topic dump or several into one archive table per name."""
     session.configure(spark)
-    stream = stream_records(spark, root, glob=f"{table}*.parquet", max_per_trigger=max_files)
+    tables = (tables,) if isinstance(tables, str) else tables
+    stream = stream_records(spark, session.stream_path(spark, root, *tables), max_per_trigger=max_files)
     targets = [archive_spec(f"{work}/{n}", session.table_name(work, n)) for n in names]
     log = progress.watch(spark)
     try:
@@ -90,11 +92,29 @@ def archive_gaps(records: DataFrame, archived: DataFrame) -> DataFrame:
 def multi_topic_archive_audit(spark: SparkSession, root: str) -> DataFrame:
     """Archive the sensor topic and the binlog as one stream, then compare the archive with both."""
     work = session.run_dir(spark, "multi_topic_archive_audit")
-    target, = archive_topic(spark, root, "{sensor_feed,change_feed}", work, ["topics_archive"])
+    target, = archive_topic(spark, root, ("sensor_feed", "change_feed"), work, ["topics_archive"])
     records = [read_records(spark, session.table_path(root, t)) for t in ("sensor_feed", "change_feed")]
     return archive_gaps(records[0].unionByName(records[1]), read_table(spark, target))
 
 
+def received_offsets(spark: SparkSession, root: str, tables: tuple[str, ...], work: str, max_files: int | None = None) -> DataFrame:
+    """Follow topic dumps as one stream and keep which runs of offsets came, see ``offsets.gaps``."""
+    session.configure(spark)
+    stream = stream_records(spark, session.stream_path(spark, root, *tables), max_per_trigger=max_files)
+    seen = SeenOffsets(f"{work}/seen")
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        seen.add(batch.select(*RECORD_ID), batch_id)
+
+    run_to_end(stream, f"{work}/checkpoint", foreach_batch=note)
+    return gaps(seen.latest(spark))
+
+
+def topic_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Which offset ranges of the sensor topic and the binlog came, what is missing between them, and what came again."""
+    return received_offsets(spark, root, ("sensor_feed", "change_feed"), session.run_dir(spark, "topic_offset_gaps"))
+
+
 def topic_archive_two_tables(spark: SparkSession, root: str) -> DataFrame:
     work = session.run_dir(spark, "topic_archive_two_tables")
     targets = archive_topic(spark, root, "sensor_feed", work,
@@ -116,7 +136,7 @@ def relay(spark: SparkSession, root: str, work: str, suffix: str = "hello kafka"
     file sink's commit log makes the relay exactly-once across restarts.
     """
     session.configure(spark)
-    stream = stream_records(spark, root, glob="sensor_feed*.parquet", max_per_trigger=max_files)
+    stream = stream_records(spark, session.stream_path(spark, root, "sensor_feed"), max_per_trigger=max_files)
     out = append_suffix(stream, suffix).select("value", "partition", "offset", "topic")
     query = write_topic(out.withColumnRenamed("topic", "source_topic"), "sensor-relay",
                         f"{work}/checkpoint", fmt="parquet", target=f"{work}/topic")
@@ -149,7 +169,7 @@ def audit_stream(spark: SparkSession, root: str, work: str,
     ``overwrite``, so a replay does not double them.
     """
     session.configure(spark)
-    stream = stream_records(spark, root, glob="sensor_feed*.parquet", max_per_trigger=max_files)
+    stream = stream_records(spark, session.stream_path(spark, root, "sensor_feed"), max_per_trigger=max_files)
     ledger = TableSpec(path=f"{work}/ledger", name=session.table_name(work, "sensor_ledger"),
                        keys=("topic", "offset"), partition_by=("partition", "offset_block"))
     write = audit_batches(ledger, f"{work}/audit", block)

@@ -233,7 +233,7 @@ def replay_stream(spark: SparkSession, root: str, work: str, database: str = DAT
                   max_files: int | None = None) -> ChangeApplier:
     """Replay the binlog dump in ``root`` as a stream into tables under ``work``."""
     session.configure(spark)
-    stream = stream_records(spark, root, glob=f"{TABLE}*.parquet", max_per_trigger=max_files)
+    stream = stream_records(spark, session.stream_path(spark, root, TABLE), max_per_trigger=max_files)
     applier = ChangeApplier(f"{work}/tables", database, session.table_name(work, "cdc"))
     run_to_end(stream, f"{work}/checkpoint", foreach_batch=applier)
     return applier

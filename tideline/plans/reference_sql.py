@@ -69,8 +69,23 @@ SELECT "partition", "offset", id, ts, temperature,
        CASE WHEN NOT isnan(temperature) AND temperature > 30 THEN 'high' ELSE 'low' END AS route
 FROM readings"""
 
+# Null outside the years 1 to 9999.
+_READING_DAY = """CASE WHEN ts BETWEEN -62135596800 AND 253402300799
+            THEN CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) END"""
+
+OFFSET_GAPS_SQL = """WITH ids AS (
+    SELECT topic, "partition", "offset", count(*) AS n
+    FROM (SELECT topic, "partition", "offset" FROM sensor_feed UNION ALL SELECT topic, "partition", "offset" FROM change_feed)
+    GROUP BY ALL),
+placed AS (SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run FROM ids),
+runs AS (SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, CAST(sum(n) - count(*) AS BIGINT) AS copies
+         FROM placed GROUP BY topic, "partition", run)
+SELECT topic, "partition", first_offset, last_offset,
+       coalesce(first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1, 0) AS missing_before, copies
+FROM runs"""
+
 DAILY_PROFILE_SQL = f"""WITH {_READINGS}
-SELECT id, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day,
+SELECT id, {_READING_DAY} AS day,
        count(*) AS readings,
        CASE WHEN bool_or(isnan(temperature)) THEN CAST('NaN' AS DOUBLE)
             ELSE min(temperature) END AS min_temperature,
@@ -132,7 +147,7 @@ FROM (SELECT id, arg_max(temperature, "offset") AS t FROM readings GROUP BY id)"
 
 INGESTED_READINGS_SQL = f"""WITH {_READINGS}
 SELECT "partition", "offset", id, ts, temperature,
-       CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS reading_date
+       {_READING_DAY} AS reading_date
 FROM readings"""
 
 STREAM_PROGRESS_SQL = f"""WITH {_READINGS},

@@ -15,6 +15,7 @@ from tideline.sinks import stores
 from tideline.sources.sql import read_jdbc
 from tideline.sources.topics import read_records, stream_records
 from tideline.streaming.merge import upsert_batches
+from tideline.streaming.offsets import SeenOffsets
 from tideline.streaming.runner import run_to_end
 
 TABLE = "sensor_feed"
@@ -28,7 +29,7 @@ def records(spark: SparkSession, root: str) -> DataFrame:
 def record_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The sensor topic dump in ``root`` read as a stream of records."""
     session.configure(spark)
-    return stream_records(spark, root, glob=f"{TABLE}*.parquet", max_per_trigger=max_files)
+    return stream_records(spark, session.stream_path(spark, root, TABLE), max_per_trigger=max_files)
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +179,7 @@ def ingest_stream(spark: SparkSession, root: str, work: str,
         try:
             good = (rows.filter(F.col("reason").isNull())
                     .select("partition", "offset", "id", "ts", "temperature",
-                            F.to_date(R.reading_time("ts")).alias("reading_date")))
+                            R.reading_day("ts").alias("reading_date")))
             upsert(batch.sparkSession, good, spec, token=f"batch-{batch_id}")
             upsert(batch.sparkSession,
                    rows.filter(F.col("reason").isNotNull())
@@ -201,16 +202,16 @@ def routing_stream(spark: SparkSession, root: str, work: str,
                    max_files: int | None = None) -> DataFrame:
     """Route readings into separate high and low outputs, exactly once.
 
-    Redelivered copies are dropped in the stream (see ``stream_readings``).
+    Redelivered copies are told by the runs of offsets seen so far.
     Each micro-batch writes its high rows, low rows and malformed records
     (with their reason) into folders named by the batch id with
     ``overwrite``, so a replayed batch replaces its own output instead of
     adding to it.
     """
-    records = record_stream(spark, root, max_files).dropDuplicates(R.RECORD_ID)
+    records, seen = record_stream(spark, root, max_files), SeenOffsets(f"{work}/seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = R.classify_records(batch).persist()
+        rows = R.classify_records(seen.first_deliveries(batch, batch_id)).persist()
         try:
             good = rows.filter(F.col("reason").isNull())
             tagged = R.tag_by_threshold(good, name="route")
@@ -278,7 +279,8 @@ def hash_stream(spark: SparkSession, root: str, work: str, name: str = "sensor_t
     batch is teed to a bounded console preview.  A live store is written with
     ``stores.write_hash`` and a client factory instead.
     """
-    stream = stream_readings(record_stream(spark, root, max_files))
+    # a copy of a reading has its offset, so it replaces nothing
+    stream = stream_readings(record_stream(spark, root, max_files), dedupe=False)
     spec = TableSpec(path=f"{work}/hash", name=_table_name(work, "hash"), keys=("hash", "field"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -303,11 +305,11 @@ def index_stream(spark: SparkSession, root: str, work: str,
     readings at different offsets stay separate documents; ``with_ids`` adds
     a deterministic id (``partition-offset``) for stores that upsert by id.
     """
-    stream = stream_readings(record_stream(spark, root, max_files))
+    stream, seen = record_stream(spark, root, max_files), SeenOffsets(f"{work}/seen")
     target = f"{work}/index"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumnRenamed("ts", "timestamp").withColumn(
+        rows = stream_readings(seen.first_deliveries(batch, batch_id), dedupe=False).withColumnRenamed("ts", "timestamp").withColumn(
             "doc_id", F.concat_ws("-", F.col("partition").cast("string"),
                                   F.col("offset").cast("string")))
         docs = stores.documents(rows, ["id", "temperature", "timestamp"],
@@ -378,12 +380,12 @@ def fan_out_readings(spark: SparkSession, root: str, work: str, table: Temperatu
     index keeps a folder per batch that a repeated batch replaces, so a batch
     that runs again changes nothing.  Malformed records are set aside.
     """
-    records = record_stream(spark, root, max_files).dropDuplicates(R.RECORD_ID)
+    records, seen = record_stream(spark, root, max_files), SeenOffsets(f"{work}/seen")
     spec = TableSpec(path=f"{work}/hash", name=_table_name(work, "hash"), keys=("hash", "field"))
     index = f"{work}/index/sensor"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = R.classify_records(batch).persist()
+        rows = R.classify_records(seen.first_deliveries(batch, batch_id)).persist()
         try:
             good = rows.filter(F.col("reason").isNull())
             table.store(good)

@@ -33,8 +33,8 @@ def line_stream(spark: SparkSession, root: str, max_files: int | None = None) ->
     a copy from a late first delivery.
     """
     session.configure(spark)
-    raw = stream_lines(spark, root, fmt="parquet", schema=WORD_LINE,
-                       glob=f"{TABLE}*.parquet", max_files_per_trigger=max_files)
+    raw = stream_lines(spark, session.stream_path(spark, root, TABLE), fmt="parquet", schema=WORD_LINE,
+                       max_files_per_trigger=max_files)
     return raw.dropDuplicates(["line_id"])
 
 

@@ -103,6 +103,21 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_path(spark: SparkSession, root: str, *names: str) -> str:
+    """Path pattern of exactly the input tables ``names`` for a file stream.
+
+    A table may be one file or a folder of part files; file streams take a single
+    file only by a pattern.  Patterns that match nothing give an empty stream, so
+    a missing table is an error here.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        if not path.getFileSystem(conf).exists(path):
+            raise FileNotFoundError(table_path(root, name))
+    return table_path(root, "{" + ",".join(names) + "}")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
