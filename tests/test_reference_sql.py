@@ -25,6 +25,9 @@ CASES = {
     "ingested_readings": (sensors.sensor_readings_ingest, ref.INGESTED_READINGS_SQL),
     "stream_progress": (archive.sensor_stream_progress, ref.STREAM_PROGRESS_SQL),
     "suffix_relay": (archive.topic_suffix_relay, ref.SUFFIX_RELAY_SQL),
+    "published_windows": (sensors.sensor_windows_published, ref.PUBLISHED_WINDOWS_SQL),
+    "outages": (sensors.sensor_outages, ref.OUTAGES_SQL),
+    "rolling_stream": (sensors.sensor_rolling_stream, ref.ROLLING_PER_RECORD_SQL),
     "offset_gaps": (archive.topic_offset_gaps, ref.OFFSET_GAPS_SQL),
     "sensor_archive": (archive.topic_archive_two_tables, ref.SENSOR_ARCHIVE_SQL),
     "binlog_archive": (archive.binlog_archive, ref.BINLOG_ARCHIVE_SQL),
@@ -52,7 +55,7 @@ CASES = {
 }
 
 # The odd copy of the tables (nulls, repeated rows and keys) for the batch jobs.
-ODD = ["offset_gaps", "parsed_readings", "hourly_max", "word_counts_per_source", "malformed_records", "daily_profile", "late_readings",
+ODD = ["offset_gaps", "published_windows", "outages", "rolling_stream", "parsed_readings", "hourly_max", "word_counts_per_source", "malformed_records", "daily_profile", "late_readings",
        "sliding_min_hours", "rolling_per_record", "word_counts", "top_words",
        "running_per_record", "precombined_members", "final_members", "index_counts",
        "emp_dept", "change_log_audit", "accounts_table", "shipment_legs_table"]

@@ -1,5 +1,6 @@
 """Streams equal their batch form across micro-batches, restarts and replays."""
 
+import datetime
 import os
 import shutil
 
@@ -36,6 +37,7 @@ def publish(files, folder, prefix, upto):
             os.makedirs(os.path.dirname(target), exist_ok=True)
             if not os.path.exists(target):
                 shutil.copy(path, target)
+                os.utime(target, (n, n))  # streams take files by age
 
 
 def word_feed(spark, data_root, tmp_path, parts=3):
@@ -218,3 +220,49 @@ def test_readings_beyond_all_dates(spark, tmp_path, work):
 def test_missing_tables_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         sensors.record_stream(spark, str(tmp_path))
+
+
+def test_per_record_streams_survive_restart(spark, data_root, tmp_path, work):
+    recs, folder, files = sensor_feed(spark, data_root, tmp_path)
+    runs = {"rolling": sensors.rolling_stream, "outages": sensors.outage_stream}
+    publish(files, folder, "sensor_feed", 1)
+    for name, run in runs.items():
+        run(spark, folder, f"{work}/{name}", max_files=1)
+    publish(files, folder, "sensor_feed", 3)
+    got = {name: run(spark, folder, f"{work}/{name}", max_files=1) for name, run in runs.items()}
+    readings = R.parse_readings(recs)
+    want = {"rolling": R.rolling_per_record(readings), "outages": R.outages(R.live_spans(readings, "1 hour"))}
+    for name, df in got.items():
+        assert sorted(map(str, df.select(*want[name].columns).collect())) == sorted(map(str, want[name].collect()))  # NaN as text
+    # each outage was reported by the batch that ended it
+    reported = spark.read.parquet(f"{work}/outages/reported")
+    assert sorted(map(tuple, reported.drop("batch").collect())) == sorted(map(tuple, got["outages"].select(*reported.columns[:-1]).collect()))
+
+
+def test_a_late_reading_parts_or_joins_spans(spark):
+    rows = [(o, m) for o, m in ((1, 0), (2, 30), (5, 200), (9, 210))]  # offset and minute
+    def spans(points):
+        df = spark.createDataFrame([("s", 0, o, datetime.datetime(2026, 3, 1) + datetime.timedelta(minutes=m)) for o, m in points],
+                                   "id string, partition int, offset long, record_ts timestamp")
+        return R.live_spans(df, "1 hour", bucket_span=2)
+    first = spans(rows)
+    assert [r["offset"] for r in R.outages(first).collect()] == [5]
+    for late, ends in (([(3, 90), (4, 145)], []), ([(3, 100)], [3, 5])):
+        joined = R.join_spans(first.unionByName(spans(late)), "1 hour")
+        assert sorted(r["offset"] for r in R.outages(joined).collect()) == ends
+        assert sorted(map(tuple, R.outages(joined).collect())) == sorted(map(tuple, R.outages(spans(rows + late)).collect()))
+
+
+def test_windows_are_published_once(spark, data_root, tmp_path, work):
+    recs, folder, files = sensor_feed(spark, data_root, tmp_path)
+    publish(files, folder, "sensor_feed", 1)
+    sensors.published_windows(spark, folder, work, max_files=1)
+    publish(files, folder, "sensor_feed", 3)
+    got = sensors.published_windows(spark, folder, work, max_files=1)
+    whole = sensors.published_windows(spark, folder, f"{work}-whole")
+    assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+    assert got.agg(F.sum(F.col("readings") + F.col("late"))).first()[0] == 10 * R.parse_readings(recs).filter(R.in_calendar(margin=10)).count()
+    published = spark.read.parquet(f"{work}/published")
+    assert published.count() == published.select(*sensors.WINDOW).distinct().count() > 0
+    still_open = spark.read.parquet(f"{work}/open/*").filter("NOT __mark")
+    assert still_open.groupBy("__batch").count().agg(F.max("count")).first()[0] < published.count() / 10

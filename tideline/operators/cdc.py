@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.text import valid_utf8_text
+from tideline.functions.text import is_decimal, valid_utf8_text
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -96,7 +96,7 @@ def change_rows(changes: DataFrame) -> DataFrame:
     key = F.transform(F.col("pk_names"), lambda k: F.try_element_at(F.col("row"), k))
     return exploded.select("topic", "partition", "offset", "timestamp",
                            F.col("pos").cast("int").alias("pos"), "tbl", "op",
-                           key.alias("key"), "ts", "row")
+                           key.alias("key"), "ts", "row", "pk_names")
 
 
 def with_message_ts(rows: DataFrame) -> DataFrame:
@@ -126,6 +126,44 @@ def replay(records: DataFrame, database: str) -> DataFrame:
     return last_state(with_message_ts(rows))
 
 
+def final_changes(rows: DataFrame) -> DataFrame:
+    """The last change of each key, with all columns that its table ever had.
+
+    Keys that are empty or hold a null are left out.
+    """
+    order = F.struct("partition", "offset", "pos")
+    last = (rows.filter((F.size("key") > 0) & ~F.exists("key", lambda k: k.isNull())).groupBy("tbl", "key")
+            .agg(F.max_by(F.struct("op", "row", "pk_names"), order).alias("last")))
+    columns = (rows.select("tbl", F.explode(F.map_keys("row")).alias("name")).distinct()
+               .groupBy("tbl").agg(F.sort_array(F.collect_list("name")).alias("columns")))
+    return last.join(columns, "tbl").select("tbl", "key", "last.*", "columns")
+
+
+def balance_by_day(rows: DataFrame, days: DataFrame, column: str = "balance") -> DataFrame:
+    """Rows alive and the sum of ``column`` at the end of each day from ``days.first`` to ``days.last``.
+
+    The log position decides among the changes recorded until then.  A key's rows
+    are reduced to one per day, so what is put in order is bounded by the days.
+    Each day adds the difference that it made; text that is no decimal number is 0.
+    """
+    text = F.try_element_at("row", F.lit(column))
+    amount = F.when(is_decimal(text), text.try_cast("decimal(38,12)"))
+    alive = F.col("op") == "upsert"
+    change = F.struct("partition", "offset", "pos", alive.cast("long").alias("rows"),
+                      F.when(alive, F.coalesce(amount, F.lit(0))).otherwise(0).cast("decimal(38,12)").alias("amount"))
+    daily = rows.groupBy("key", F.to_date("timestamp").alias("day")).agg(F.max(change).alias("last"))
+    by_day = Window.partitionBy("key").orderBy("day")
+    state = daily.withColumn("last", F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    steps = (state.withColumn("before", F.lag("last").over(by_day))
+             .select("day", *[(F.col(f"last.{c}") - F.coalesce(f"before.{c}", F.lit(0))).alias(c) for c in ("rows", "amount")])
+             .groupBy("day").agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount")))
+    every = days.filter(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("day"))
+    until = Window.orderBy("day")  # one row per day
+    return every.join(steps, "day", "left").select(
+        "day", F.coalesce(F.sum("rows").over(until), F.lit(0)).alias("accounts"),
+        F.coalesce(F.sum("amount").over(until), F.lit(0)).cast("double").alias("balance"))
+
+
 def column_names(rows: DataFrame) -> list[str]:
     """Sorted union of payload keys.  Only names reach the driver."""
     names = (rows.select(F.explode(F.map_keys("row")).alias("c")).distinct()

@@ -14,6 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def continue_ranks(ranked: DataFrame, before: DataFrame, keys: list[str], first: tuple[str, ...] = (),
+                   name: str = "n") -> tuple[DataFrame, DataFrame]:
+    """Ranks of a stream's micro-batch, continued from the batches before it.
+
+    ``ranked`` is the batch with its own ranks (see ``running_rank``), ``before``
+    has the last rank of each key so far and its ``first`` values.  Returns the
+    batch with ranks since the stream began, and the new last ranks.
+    """
+    known = before.select(*keys, F.col(name).alias("__last"), *[F.col(c).alias(f"__{c}") for c in first])
+    rows = ranked.join(known, keys, "left").withColumns(
+        {name: F.col(name) + F.coalesce("__last", F.lit(0))}
+        | {c: F.when(F.col("__last").isNull(), F.col(c)).otherwise(F.col(f"__{c}")) for c in first})
+    rows = rows.drop("__last", *[f"__{c}" for c in first])
+    last = (rows.select(*before.columns).unionByName(before).groupBy(*keys)
+            .agg(F.max(name).alias(name), *[F.first(c).alias(c) for c in first]).select(*before.columns))
+    return rows, last
+
+
 def running_rank(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                  first: dict[str, str] | None = None, name: str = "n") -> DataFrame:
     """Add ``name`` = 1-based position of each row within its key by ``order``.

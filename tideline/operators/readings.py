@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.text import strip_control, utf8_text
+from tideline.functions.text import is_decimal, strip_control, utf8_text
 from tideline.operators.ordered import running_rank
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -19,18 +19,6 @@ _LAST_SECOND = (2**63 - 1) // 10**6
 _YEAR_1, _YEAR_9999 = -62_135_596_800, 253_402_300_799
 READING_COLUMNS = ["partition", "offset", "id", "ts", "temperature", "record_ts"]
 
-def is_decimal(text: Column) -> Column:
-    """``[+-]?(digits[.digits?] | .digits)``, tested without a regex.
-
-    With the digits removed, what is left must be at most a leading sign and
-    one point, and at least one digit must have been removed.
-    """
-    rest = F.translate(text, "0123456789", "")
-    sign = F.substring(rest, 1, 1).isin("+", "-")
-    return (rest.isin("", ".", "+", "-", "+.", "-.")
-            & (~sign | (F.substring(text, 1, 1) == F.substring(rest, 1, 1)))
-            & (F.length(text) > F.length(rest)))
-
 
 def classify_records(records: DataFrame) -> DataFrame:
     """Add ``text``, ``id``, ``ts``, ``temperature`` and ``reason`` to records.
@@ -189,9 +177,14 @@ def reading_time(ts: str = "ts") -> Column:
     return F.timestamp_seconds(F.when(F.col(ts).between(-_LAST_SECOND, _LAST_SECOND), F.col(ts)))
 
 
+def in_calendar(ts: str = "ts", margin: int = 0) -> Column:
+    """Whether reading time ``ts`` lies ``margin`` seconds or more inside the years 1 to 9999."""
+    return F.col(ts).between(_YEAR_1 + margin, _YEAR_9999 - margin)
+
+
 def reading_day(ts: str = "ts") -> Column:
     """The UTC date of reading time ``ts``; null outside the years 1 to 9999, as for times in milliseconds."""
-    return F.to_date(F.timestamp_seconds(F.when(F.col(ts).between(_YEAR_1, _YEAR_9999), F.col(ts))))
+    return F.to_date(F.timestamp_seconds(F.when(in_calendar(ts), F.col(ts))))
 
 
 def first_time_last_value(readings: DataFrame, key: str = "id", seq: str = "offset",
@@ -245,6 +238,38 @@ def reading_text(id_col: str = "id", ts: str = "ts", value: str = "temperature")
                     F.col(value).cast("string"), F.lit(")"))
 
 
+def live_spans(readings: DataFrame, silence: str, bucket_span: int = 1 << 16) -> DataFrame:
+    """Each sensor's stretches of readings, by offset, with no silence longer than ``silence``.
+
+    Columns: id, partition, and offset and time of the first and the last reading.
+    Readings are compared inside buckets of offsets, then the buckets' stretches.
+    """
+    bucket = F.floor(F.col("offset") / F.lit(bucket_span))
+    points = readings.select("id", "partition", bucket.alias("bucket"), F.col("offset").alias("first_offset"), F.col("record_ts").alias("first_ts"),
+                             F.col("offset").alias("last_offset"), F.col("record_ts").alias("last_ts"))
+    return join_spans(join_spans(points, silence, "bucket").drop("bucket"), silence)
+
+
+def join_spans(spans: DataFrame, silence: str, *within: str) -> DataFrame:
+    """Neighbouring stretches of a sensor (see ``live_spans``) as one, unless a silence parts them."""
+    keys = ["id", "partition", *within]
+    order = Window.partitionBy(*keys).orderBy("first_offset", "last_offset")
+    before = F.max(F.struct("last_offset", "last_ts")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    # a reading that falls into a stretch already known doesn't part it
+    parted = (F.col("first_offset") > before["last_offset"]) & (F.col("first_ts") > before["last_ts"] + F.expr(f"INTERVAL {silence}"))
+    return (spans.withColumn("parted", F.coalesce(parted, F.lit(True)).cast("int")).withColumn("span", F.sum("parted").over(order))
+            .groupBy(*keys, "span")
+            .agg(F.min("first_offset").alias("first_offset"), F.min_by("first_ts", "first_offset").alias("first_ts"),
+                 F.max("last_offset").alias("last_offset"), F.max_by("last_ts", "last_offset").alias("last_ts")).drop("span"))
+
+
+def outages(spans: DataFrame) -> DataFrame:
+    """The silences between a sensor's stretches, with the reading that ended each."""
+    silent_from = F.lag("last_ts").over(Window.partitionBy("id", "partition").orderBy("first_offset"))
+    return (spans.select("partition", F.col("first_offset").alias("offset"), "id", silent_from.alias("silent_from"),
+                         F.col("first_ts").alias("silent_to")).filter(F.col("silent_from").isNotNull()))
+
+
 def threshold_crossings(readings: DataFrame, threshold: float = 30.0,
                         bucket_span: int = 1 << 16) -> DataFrame:
     """Per sensor: how often consecutive readings (by offset) cross ``threshold``.

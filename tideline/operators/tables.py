@@ -128,6 +128,11 @@ def quote_column(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _named(columns: list[str]) -> list[Column]:
+    """Columns by name, dots included."""
+    return [F.col(quote_column(c)) for c in columns]
+
+
 def create_table(spark: SparkSession, spec: TableSpec, schema) -> None:
     """Create the catalog table over ``spec.path`` if it does not exist."""
     cols = ", ".join(f"{quote_column(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
@@ -159,14 +164,14 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 def _ordered(df: DataFrame, spec: TableSpec) -> DataFrame:
     # INSERT matches columns by position: data columns first, then partitions.
     data = [c for c in df.columns if c not in spec.partition_by]
-    return df.select(*data, *spec.partition_by)
+    return df.select(*_named([*data, *spec.partition_by]))
 
 
 def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str,
              touched: list[tuple] | None) -> None:
     """Replace the touched partitions (or the whole table) with ``merged``."""
     # INSERT matches columns by position, so follow the table's own order.
-    merged = merged.select(*read_table(spark, spec).columns)
+    merged = merged.select(*_named(read_table(spark, spec).columns))
     if spec.partition_by:
         _publish_partitions(spark, spec, merged, touched or [])
     else:
@@ -369,7 +374,7 @@ def _merge(spark: SparkSession, spec: TableSpec, rows: DataFrame | None,
         return
     old = read_table(spark, spec)
     if rows is not None:
-        rows = rows.select(*old.columns)
+        rows = rows.select(*_named(old.columns))
     token = token or uuid.uuid4().hex
     exact = anywhere = None
     if deletes is not None:
@@ -401,9 +406,9 @@ def _merge(spark: SparkSession, spec: TableSpec, rows: DataFrame | None,
         same = [F.col(c).eqNullSafe(F.col(f"__new_{c}")) for c in spec.identity]
         merged = merged.join(new, same, "left_anti").unionByName(rows)
     if anywhere is not None:
-        merged = merged.join(anywhere, list(spec.keys), "left_anti").select(*old.columns)
+        merged = merged.join(anywhere, list(spec.keys), "left_anti").select(*_named(old.columns))
     if exact is not None:
-        merged = merged.join(exact, spec.identity, "left_anti").select(*old.columns)
+        merged = merged.join(exact, spec.identity, "left_anti").select(*_named(old.columns))
     _publish(spark, spec, merged, token, touched)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tideline import session
 from tideline.operators import cdc as C
 from tideline.operators.tables import TableSpec, check_name, create_table, merge, quote_column, read_table
+from tideline.sinks import mysql
 from tideline.sources.topics import read_records, stream_records
 from tideline.streaming.runner import run_to_end
 
@@ -74,6 +75,26 @@ def cdc_columns_gained(spark: SparkSession, root: str) -> DataFrame:
     return C.columns_gained(change_rows(spark, root))
 
 
+def cdc_mysql_script(spark: SparkSession, root: str) -> DataFrame:
+    """A MySQL script that brings an older copy of the shopdb tables up to date, written as text files.
+
+    One statement per key that ever changed; running the script again changes nothing.
+    """
+    work = session.run_dir(spark, "cdc_mysql_script")
+    C.final_changes(change_rows(spark, root)).transform(mysql.statements).write.parquet(f"{work}/statements")
+    statements = spark.read.parquet(f"{work}/statements")
+    statements.select(F.concat("statement", F.lit(";"))).write.text(f"{work}/script")
+    return statements
+
+
+def accounts_balance_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Number of accounts and their total balance at the end of each day of the change log."""
+    log = records(spark, root)
+    days = log.agg(F.min(F.to_date("timestamp")).alias("first"), F.max(F.to_date("timestamp")).alias("last"))
+    accounts = C.change_rows(C.for_database(C.decode_changes(log), DATABASE)).filter(F.col("tbl") == "accounts")
+    return C.balance_by_day(accounts, days)
+
+
 def write_history(spark: SparkSession, versions: DataFrame, work: str) -> dict[str, str]:
     """Write ``versions`` as one named history table per source table.
 
@@ -137,6 +158,7 @@ def cdc_tables_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming replay into one table per source table ---------------------
 
+_SPELLED = "__spelled_"
 # Columns that the replay adds; payload columns can't start like this.
 _INTERNAL = "__tideline_"
 KEY, ROW, POSITION, DELETED, TABLE_NAME, BUCKET = (
@@ -155,6 +177,25 @@ def catalog_name(tbl: str) -> str:
     return f"{plain}_{hashlib.sha1(tbl.encode()).hexdigest()[:10]}"
 
 
+def stored_names(names: list[str], known: list[str]) -> list[str]:
+    """Column names for new payload columns of a table with the columns ``known``.
+
+    Catalogs ignore case, so a name that differs from another in case only gets
+    its exact spelling in hex after it.
+    """
+    taken, out = {c.lower() for c in known}, []
+    for name in names:
+        out.append(f"{name}{_SPELLED}{name.encode().hex()}" if name.lower() in taken else name)
+        taken.add(name.lower())
+    return out
+
+
+def payload_name(stored: str) -> str:
+    """The payload column that a stored column holds."""
+    _, spelled, code = stored.rpartition(_SPELLED)
+    return bytes.fromhex(code).decode() if spelled else stored
+
+
 class ChangeApplier:
     """``foreachBatch`` function replaying change messages into keyed tables.
 
@@ -207,12 +248,13 @@ class ChangeApplier:
         new_cols = C.column_names(changes.filter(F.col("op") == "upsert"))
         exists = spark.catalog.tableExists(spec.name)
         known = [c for c in read_table(spark, spec).columns if not c.startswith(_INTERNAL)] if exists else []
-        columns = sorted(set(known) | set(new_cols) | {"ts"})
+        stored_as = stored_names(sorted({*new_cols, "ts"} - {payload_name(c) for c in known}), known)
+        columns = sorted({*known, *stored_as})
         kept = F.when(F.col("op") == "upsert", F.col("row"))
         rows = changes.select(
             F.col("key").alias(KEY), kept.alias(ROW), F.col("position").alias(POSITION),
             (F.col("op") == "delete").alias(DELETED), F.lit(tbl).alias(TABLE_NAME),
-            *[F.try_element_at(kept, F.lit(c)).alias(c) for c in columns],
+            *[F.try_element_at(kept, F.lit(payload_name(c))).alias(c) for c in columns],
             F.pmod(F.xxhash64("key"), F.lit(self.buckets)).alias(BUCKET))
         if not exists:
             create_table(spark, spec, rows.schema)

@@ -73,6 +73,21 @@ FROM readings"""
 _READING_DAY = """CASE WHEN ts BETWEEN -62135596800 AND 253402300799
             THEN CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) END"""
 
+PUBLISHED_WINDOWS_SQL = f"""WITH {_READINGS},
+placed AS (SELECT id, temperature, record_ts, make_timestamp((ts - k) * 1000000) AS window_start, make_timestamp((ts - k + 10) * 1000000) AS window_end
+           FROM readings, range(10) AS steps(k) WHERE ts BETWEEN -62135596790 AND 253402300789),
+judged AS (SELECT *, epoch_us(record_ts) < epoch_us(window_end) + 600000000 AS taken FROM placed)
+SELECT id, window_start, window_end,
+       CASE WHEN bool_or(isnan(temperature)) FILTER (WHERE taken) THEN CAST('NaN' AS DOUBLE)
+            ELSE min(temperature) FILTER (WHERE taken) END AS min_temperature,
+       count(*) FILTER (WHERE taken) AS readings, count(*) FILTER (WHERE NOT taken) AS late
+FROM judged GROUP BY ALL"""
+
+OUTAGES_SQL = f"""WITH {_READINGS},
+heard AS (SELECT "partition", "offset", id, lag(record_ts) OVER (PARTITION BY id ORDER BY "offset") AS silent_from, record_ts AS silent_to
+          FROM readings)
+SELECT * FROM heard WHERE silent_to > silent_from + INTERVAL 1 HOUR"""
+
 OFFSET_GAPS_SQL = """WITH ids AS (
     SELECT topic, "partition", "offset", count(*) AS n
     FROM (SELECT topic, "partition", "offset" FROM sensor_feed UNION ALL SELECT topic, "partition", "offset" FROM change_feed)

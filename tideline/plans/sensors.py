@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tideline import session
 from tideline.functions.times import day_bucket
 from tideline.operators import readings as R
+from tideline.operators.ordered import continue_ranks
 from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.sinks import files as file_sinks
 from tideline.sinks import stores
@@ -17,6 +18,7 @@ from tideline.sources.topics import read_records, stream_records
 from tideline.streaming.merge import upsert_batches
 from tideline.streaming.offsets import SeenOffsets
 from tideline.streaming.runner import run_to_end
+from tideline.streaming.state import BatchState
 
 TABLE = "sensor_feed"
 
@@ -366,6 +368,116 @@ def sensor_last_temperature_sql(spark: SparkSession, root: str) -> DataFrame:
     return table.read(spark)
 
 
+def outage_stream(spark: SparkSession, root: str, work: str, silence: str = "1 hour", max_files: int | None = None) -> DataFrame:
+    """Report when a sensor that was silent for longer than ``silence`` is heard again.
+
+    What is kept per sensor is its stretches without such a silence, so the state
+    grows with the outages, not with the readings.  A reading that comes late by
+    offset joins the stretches around it, and copies change nothing.  Each batch
+    writes the outages that its readings ended; the result is that of all batches.
+    """
+    state = BatchState(f"{work}/spans", "id string, partition int, first_offset long, first_ts timestamp, last_offset long, last_ts timestamp")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = state.after(spark, batch_id - 1)
+        spans = R.live_spans(stream_readings(batch, dedupe=False), silence)
+        after = state.replace(R.join_spans(spans.unionByName(before), silence), batch_id)
+        (R.outages(after).join(R.outages(before), ["partition", "offset"], "left_anti")
+         .write.mode("overwrite").parquet(f"{work}/reported/batch={batch_id}"))
+
+    run_to_end(record_stream(spark, root, max_files), f"{work}/checkpoint", foreach_batch=write)
+    return R.outages(state.latest(spark))
+
+
+def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Every time a sensor fell silent for more than an hour."""
+    return outage_stream(spark, root, session.run_dir(spark, "sensor_outages"))
+
+
+WINDOW = ["id", "window_start", "window_end"]
+
+
+def published_windows(spark: SparkSession, root: str, work: str, delay: str = "10 minutes", seconds: int = 10,
+                      max_files: int | None = None) -> DataFrame:
+    """Publish each sensor's lowest temperature per window once the window has closed.
+
+    Windows start every second.  One takes the readings appended before its end
+    plus ``delay``; later ones go to a table of late readings.  It closes when its
+    topic partition has come that far, since a sensor always uses one partition.
+    Only open windows are kept between batches.  Readings outside the calendar are
+    set aside.  The result has the published windows and those still open, with
+    their late readings counted.
+    """
+    seen = SeenOffsets(f"{work}/seen")
+    windows = BatchState(f"{work}/open", "id string, window_start timestamp, window_end timestamp, partition int, "
+                                         "min_temperature double, readings long")
+    progress = BatchState(f"{work}/progress", "partition int, reached timestamp")
+    closes = F.col("window_end") + F.expr(f"INTERVAL {delay}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = stream_readings(seen.first_deliveries(batch, batch_id), dedupe=False).persist()
+        try:
+            rows.filter(~R.in_calendar(margin=seconds)).write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+            reached = progress.replace(
+                rows.select("partition", F.col("record_ts").alias("reached")).unionByName(progress.after(spark, batch_id - 1))
+                .groupBy("partition").agg(F.max("reached").alias("reached")), batch_id)
+            # One row per reading and window it lies in.
+            window = F.window(R.reading_time("ts"), f"{seconds} seconds", "1 second")
+            placed = (rows.filter(R.in_calendar(margin=seconds)).withColumn("w", window)
+                      .withColumns({"window_start": F.col("w.start"), "window_end": F.col("w.end")}).drop("w"))
+            placed.filter(F.col("record_ts") >= closes).write.mode("overwrite").parquet(f"{work}/late/batch={batch_id}")
+            taken = placed.filter(F.col("record_ts") < closes).withColumn("readings", F.lit(1).cast("long")).withColumnRenamed(
+                "temperature", "min_temperature").select("partition", *WINDOW, "min_temperature", "readings")
+            merged = (taken.unionByName(windows.after(spark, batch_id - 1)).groupBy("partition", *WINDOW)
+                      .agg(R.nan_min(F.col("min_temperature")).alias("min_temperature"), F.sum("readings").alias("readings"))
+                      .join(reached, "partition").withColumn("closed", F.col("reached") >= closes).drop("reached")).persist()
+            try:
+                merged.filter("closed").drop("closed").write.mode("overwrite").parquet(f"{work}/published/batch={batch_id}")
+                windows.replace(merged.filter("NOT closed").drop("closed"), batch_id)
+            finally:
+                merged.unpersist()
+        finally:
+            rows.unpersist()
+
+    run_to_end(record_stream(spark, root, max_files), f"{work}/checkpoint", foreach_batch=write)
+    published = spark.read.schema(windows.schema).parquet(f"{work}/published/batch=*")
+    late = spark.read.schema("id string, window_start timestamp, window_end timestamp").parquet(f"{work}/late/batch=*")
+    counted = published.unionByName(windows.latest(spark)).drop("partition").withColumn("late", F.lit(0).cast("long"))
+    return (counted.unionByName(late.withColumn("late", F.lit(1).cast("long")), allowMissingColumns=True).groupBy(*WINDOW)
+            .agg(R.nan_min(F.col("min_temperature")).alias("min_temperature"), F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
+                 F.sum("late").alias("late")))
+
+
+def sensor_windows_published(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's lowest temperature per 10-second window, published when the window has closed."""
+    return published_windows(spark, root, session.run_dir(spark, "sensor_windows_published"))
+
+
+def rolling_stream(spark: SparkSession, root: str, work: str, max_files: int | None = None) -> DataFrame:
+    """As ``rolling_per_record``, one row per reading in the batch that brings it.
+
+    Only each sensor's count and first time are kept between batches.  Batches
+    must bring a sensor's readings in order of offset, as topics do.
+    """
+    seen = SeenOffsets(f"{work}/seen")
+    state = BatchState(f"{work}/counts", "id string, n long, first_ts long")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = stream_readings(seen.first_deliveries(batch, batch_id), dedupe=False)
+        rows, counts = continue_ranks(R.rolling_per_record(new), state.after(spark, batch_id - 1), ["id"], ("first_ts",))
+        rows.write.mode("overwrite").parquet(f"{work}/rows/batch={batch_id}")
+        state.replace(counts, batch_id)
+
+    run_to_end(record_stream(spark, root, max_files), f"{work}/checkpoint", foreach_batch=write)
+    return spark.read.parquet(f"{work}/rows").drop("batch")
+
+
+def sensor_rolling_stream(spark: SparkSession, root: str) -> DataFrame:
+    """For every reading, as it comes, its sensor's first reading time and running count."""
+    return rolling_stream(spark, root, session.run_dir(spark, "sensor_rolling_stream")).select(
+        "partition", "offset", "id", "first_ts", "temperature", "n")
+
+
 def sensor_threshold_crossings(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor, how often consecutive readings cross 30 degrees, up and down."""
     return R.threshold_crossings(readings(spark, root))
