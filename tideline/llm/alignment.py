@@ -225,7 +225,8 @@ def align_tokenizers(docs: DataFrame, byte_level_json: str, model: bytes, digest
     pairs = keep(postings.groupBy("a", "b").agg(F.sum("docs").alias("docs"), F.sum("links").alias("links")), "pairs")
     most = pairs.groupBy("b").agg(F.max("links").alias("most"))
     scores = pairs.join(most, "b").select("a", "b", F.col("links").alias("count"), (F.col("links") == F.col("most")).alias("is_best"))
-    summed = (postings.select("block", "a", "b", "digits", "bitmaps").join(scores, ["a", "b"]).drop("a", "b")
+    # Pairs grow with the corpus, so they are never sent to every task.
+    summed = (postings.select("block", "a", "b", "digits", "bitmaps").join(scores.hint("merge"), ["a", "b"]).drop("a", "b")
               .groupBy("block").applyInArrow(_score_block, "block long, slot int, n_best long, count_sum long"))
     found = (aligned.filter("doc IS NOT NULL").select("block", "doc.slot", "row", "doc").join(summed, ["block", "slot"], "left")
              .select("row.*", *[f"doc.{n}" for n in _SCORES], F.coalesce("n_best", F.lit(0)).alias("n_best"),
