@@ -116,12 +116,12 @@ def test_streaming_replay_across_batches_and_restart(spark, work, tmp_path):
             .write.mode("overwrite").parquet(f"{src}/part{n}")
     import shutil
     feed = str(tmp_path / "feed")
-    os.makedirs(feed)
+    os.makedirs(f"{feed}/change_feed.parquet")
 
     def publish(n):
         for f in os.listdir(f"{src}/part{n}"):
             if f.endswith(".parquet"):
-                shutil.copy(f"{src}/part{n}/{f}", f"{feed}/change_feed-{n}.parquet")
+                shutil.copy(f"{src}/part{n}/{f}", f"{feed}/change_feed.parquet/part-{n}.parquet")
 
     publish(0)
     publish(1)
@@ -154,7 +154,8 @@ def test_redelivered_changes_leave_later_rows(spark, work, tmp_path):
         part = str(tmp_path / f"part{n}")
         spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.parquet(part)
         (name,) = [f for f in os.listdir(part) if f.endswith(".parquet")]
-        os.rename(f"{part}/{name}", feed / f"change_feed-{n}.parquet")
+        os.makedirs(feed / "change_feed.parquet", exist_ok=True)
+        os.rename(f"{part}/{name}", feed / "change_feed.parquet" / f"part-{n}.parquet")
     applier = plans.replay_stream(spark, str(feed), work, database="app", max_files=1)
     assert sum(applier.skipped.values()) == 1
     got = sorted((r.tbl, r.key, r.row) for r in plans.replayed_tables(spark, applier).collect())
