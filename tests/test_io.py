@@ -6,6 +6,7 @@ import os
 import sys
 
 import pyspark.cloudpickle
+import pytest
 from pyspark.sql import functions as F
 
 from tideline.sinks import files as file_sinks
@@ -32,6 +33,18 @@ class FolderHash:
             json.dump(mapping, f)
 
 
+class CountingIndex:
+    """A made-up index client that notes each call in a folder and refuses nothing."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def bulk(self, index, docs):
+        import uuid
+        with open(f"{self.folder}/{index}-{uuid.uuid4().hex}.json", "w") as f:
+            json.dump(docs, f)
+
+
 class PickyIndex:
     """A made-up index client that rejects documents mentioning 'bad'."""
 
@@ -52,14 +65,23 @@ def test_write_hash_sends_last_value_per_field_once_per_partition(spark, tmp_pat
     assert 1 <= len(calls) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_index_documents_returns_rejected_rows(spark):
+def test_index_documents_returns_rejected_rows(spark, work):
     df = spark.createDataFrame([("ok",), ("bad one",), ("fine",)], "text string")
     docs = stores.documents(df, ["text"])
-    failed = stores.index_documents(docs, "emp", "unused", client_factory=PickyIndex)
+    failed = stores.index_documents(docs, "emp", work, client_factory=PickyIndex)
     rows = failed.collect()
     assert [(json.loads(r["source"])["text"], r["error"]) for r in rows] == [("bad one", "rejected")]
 
 
+def test_index_documents_sends_each_batch_once(spark, work, tmp_path):
+    folder = str(tmp_path)
+    docs = stores.documents(spark.range(0, 50, 1, 2), ["id"])
+    refused = stores.index_documents(docs, "emp", work, client_factory=lambda: CountingIndex(folder), batch_size=10)
+    assert refused.count() == 0 and refused.collect() == []
+    sent = [d for path in glob.glob(f"{folder}/emp-*.json") for d in json.load(open(path))]
+    assert sorted(json.loads(d)["id"] for d in sent) == list(range(50))
+
+
 def test_documents_write_nan_as_null(spark):
     df = spark.createDataFrame([("a", float("nan"), 5)], "id string, temperature double, ts long")
     src = stores.documents(df, ["id", "temperature", "ts"]).first()["source"]
@@ -67,7 +89,7 @@ def test_documents_write_nan_as_null(spark):
 
 
 def test_csv_round_trip_with_quotes_and_nan(spark, work):
-    rows = [('a,b', 1, float("nan")), ('q"x', 2, 1.5), ("plain", 3, -0.25)]
+    rows = [('a,b', 1, float("nan")), ('q"x', 2, 1.5), ("plain", 3, -0.25), ("two\nlines\r\n", 4, 0.5)]
     df = spark.createDataFrame(rows, "id string, ts long, temperature double")
     out = f"{work}/csv"
     file_sinks.write_csv(df, out, files=2)
@@ -76,7 +98,7 @@ def test_csv_round_trip_with_quotes_and_nan(spark, work):
     back = file_sinks.read_csv(spark, out, "id string, ts long, temperature double")
     got = sorted((r["id"], r["ts"], "nan" if r["temperature"] != r["temperature"] else r["temperature"])
                  for r in back.collect())
-    assert got == [("a,b", 1, "nan"), ("plain", 3, -0.25), ('q"x', 2, 1.5)]
+    assert got == [("a,b", 1, "nan"), ("plain", 3, -0.25), ('q"x', 2, 1.5), ("two\nlines\r\n", 4, 0.5)]
     assert len([f for f in os.listdir(out.replace("file:", "")) if f.endswith(".csv")]) == 2
 
 
@@ -123,3 +145,49 @@ def test_text_stream_with_progress_log(spark, work, tmp_path):
     assert events[0] == "start" and events[-1] == "end" and events.count("progress") >= 3
     assert log.table(spark).filter(F.col("event") == "progress").agg(
         F.sum("input_rows")).first()[0] == 6
+
+
+def test_text_files_in_another_charset(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes("你好 世界\n\nabc\r\n".encode("gbk"))
+    got = [r["value"] for r in file_sources.read_lines(spark, str(tmp_path), "GBK").collect()]
+    assert got == ["你好 世界", "", "abc"]
+    with pytest.raises(ValueError, match="UTF-16"):
+        file_sources.read_lines(spark, str(tmp_path), "UTF-16")
+
+
+def test_stream_reports_its_offsets_per_batch(spark, work):
+    for k in range(3):
+        spark.range(10 * k, 10 * k + 10, 1, 1).withColumnRenamed("id", "offset").write.mode("append").parquet(f"{work}/in")
+    stream = spark.readStream.schema("offset long").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    log = progress.watch(spark)
+    try:
+        run_to_end(progress.observe_offsets(stream), f"{work}/ck", fmt="parquet", path=f"{work}/out")
+    finally:
+        progress.unwatch(spark, log)
+    batches = [r["metrics"] for r in log.table(spark).filter("event = 'progress' and input_rows > 0").collect()]
+    assert sorted((int(m["offsets.first"]), int(m["offsets.last"]), int(m["offsets.records"])) for m in batches) == [
+        (0, 9, 10), (10, 19, 10), (20, 29, 10)]
+
+
+def test_jdbc_ranges_follow_the_rows(spark, work):
+    from tideline.plans.sensors import derby_url
+    from tideline.sources.sql import read_jdbc_evenly
+
+    # most keys are small, one key repeats, a few are huge or missing
+    keys = [*range(900), *[5000] * 300, *range(10**6, 10**6 + 100), 10**12, None]
+    url = derby_url(f"{work}-even")
+    spark.createDataFrame([(k,) for k in keys], "K long").write.jdbc(url, "skewed")
+    got = read_jdbc_evenly(spark, url, "skewed", "K", 8)
+    parts = got.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted((r[0] is None, r[0] or 0) for r in got.collect()) == sorted((k is None, k or 0) for k in keys)
+    assert max(r["count"] for r in parts) <= 2 * len(keys) / 8
+
+
+def test_upserts_in_the_sql_of_mysql():
+    late, rows, places = stores.upsert_statements("jdbc:mysql://db/shop", "sensor", "sensor_staging", "seen", ["id"], ["temp"])
+    assert rows == ("INSERT INTO sensor (id, temp) SELECT s.`id`, s.`temp` FROM sensor_staging s "
+                    "ON DUPLICATE KEY UPDATE temp = VALUES(temp)")
+    assert places == ("INSERT INTO seen (id, last_seq) SELECT s.`id`, s.`last_seq` FROM sensor_staging s "
+                      "ON DUPLICATE KEY UPDATE last_seq = VALUES(last_seq)")
+    assert late == ("DELETE FROM sensor_staging WHERE EXISTS (SELECT 1 FROM seen p "
+                    "WHERE p.id = sensor_staging.`id` AND p.last_seq >= sensor_staging.`last_seq`)")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.functions.text import split_on_space, split_on_whitespace, strip_control
+from tideline.functions.text import keep_number_text, number_text, split_on_space, split_on_whitespace, strip_control
 from tideline.operators import words as W
 
 
@@ -76,3 +76,31 @@ def test_heavy_hitters_report_exact_counts(spark):
     df = spark.createDataFrame([(w,) for w in words], "word string")
     got = {r["word"]: r["n_est"] for r in W.heavy_hitters(df).collect()}
     assert got == {"big": 100.0}
+
+
+@pytest.mark.parametrize("value, text", [
+    ("1.50", "1.50"),
+    ("12345678901234567890.125", "12345678901234567890.125"),
+    ("12345678901234567890", "12345678901234567890"),
+    ("-0", "-0"),
+    ("1E+2", "1E+2"),
+    ('"1.50 \\" 2.0"', '1.50 " 2.0'),
+    ('{"b":1.50,"c":["x",2.0]}', '{"b":1.50,"c":["x",2.0]}'),
+    ("true", "true"),
+    ("null", None),
+])
+def test_numbers_in_json_keep_their_text(spark, value, text):
+    body = f'{{"n": 7, "a": {value}, "z": "3.10, 4.0"}}'
+    json = keep_number_text(F.col("b"))
+    row = spark.createDataFrame([(body,)], "b string").select(
+        number_text(F.get_json_object(json, "$.a")), number_text(F.from_json(json, "map<string,string>")["a"]),
+        F.get_json_object(json, "$.z")).first()
+    assert tuple(row) == (text, text, "3.10, 4.0")
+
+
+@pytest.mark.parametrize("broken", ['{"a": 01.5}', '{"a": 1.5.2}', '{"a": 1.50', "", '{"a": "1.5}'])
+def test_broken_json_is_not_repaired(spark, broken):
+    got = spark.createDataFrame([(broken,)], "b string").select(
+        F.get_json_object(keep_number_text(F.col("b")), "$.b"), F.from_json(keep_number_text(F.col("b")), "a string, bad string", {
+            "columnNameOfCorruptRecord": "bad"}).alias("d")).first()
+    assert got["d"] is None or got["d"]["bad"] is not None or broken == ""

@@ -1,6 +1,7 @@
 """Workbook parsing on small .xlsx files built here (made-up staff rows)."""
 
 import io
+import tracemalloc
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -27,7 +28,7 @@ def sheet(rows):
             + "".join(body) + "</sheetData></worksheet>")
 
 
-def workbook(first, second=None):
+def workbook(first, second=None, shared=None):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         sheets = '<sheet name="staff" sheetId="1" r:id="rId1"/>'
@@ -41,7 +42,9 @@ def workbook(first, second=None):
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
                    f'relationships">{rels}</Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", sheet(first))
+        if shared is not None:
+            z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{shared}</sst>')
+        z.writestr("xl/worksheets/sheet1.xml", first if isinstance(first, str) else sheet(first))
     return buf.getvalue()
 
 
@@ -89,3 +92,36 @@ def test_broken_upload_is_reported(spark):
     df = spark.createDataFrame([("bad.xlsx", bytearray(b"not a zip"))], "path string, content binary")
     rows = X.read_sheet_rows(df).collect()
     assert len(rows) == 1 and rows[0]["error"].startswith("BadZipFile")
+
+
+def test_every_file_has_a_header_check(spark):
+    # Made-up uploads: an empty sheet, a cut-off file and a sheet that ends too early.
+    whole = workbook([(1, ["emp_no"]), (2, ["1"])])
+    uploads = {"empty": workbook([]), "cut": whole[:200], "torn": workbook(sheet([(1, ["a"]), (2, ["b"])])[:-20]), "whole": whole}
+    df = spark.createDataFrame([(p, bytearray(c)) for p, c in uploads.items()], "path string, content binary")
+    rows = X.read_sheet_rows(df)
+    got = {r["path"]: (r["header"], r["width"], r["repeated"], r["data_rows"], r["expected"]) for r in X.header_check(rows).collect()}
+    nothing = ([], 0, [], 0, False)
+    assert got == {"empty": nothing, "cut": nothing, "torn": nothing, "whole": (["emp_no"], 1, [], 1, False)}
+    assert {r["path"] for r in rows.filter("error is not null").collect()} == {"cut", "torn"}
+    assert [r["path"] for r in X.documents(rows).collect()] == ["whole"]
+
+
+def test_phonetic_guides_are_no_cell_text():
+    shared = ('<si><t>plain</t></si><si><r><t>two </t></r><r><t>runs</t></r></si>'
+              '<si><t>emp</t><rPh sb="0" eb="1"><t>reading</t></rPh></si>')
+    cells = "".join(f'<c t="s"><v>{i}</v></c>' for i in range(3))
+    first = f'<worksheet xmlns="{MAIN}"><sheetData><row>{cells}</row></sheetData></worksheet>'
+    assert list(X.sheet_rows(workbook(first, shared=shared))) == [(1, ["plain", "two runs", "emp"])]
+
+
+def test_memory_stays_flat_for_a_long_sheet():
+    def peak(n):
+        content = workbook([(i, [i, "text"]) for i in range(1, n + 1)])
+        tracemalloc.start()
+        assert sum(1 for _ in X.sheet_rows(content)) == n
+        top = tracemalloc.get_traced_memory()[1] - len(content)
+        tracemalloc.stop()
+        return top
+
+    assert peak(40_000) < 1.5 * peak(4_000) + 200_000

@@ -67,3 +67,26 @@ def split_on_whitespace(col: Column | str) -> Column:
     """Tokens of ``col`` split on runs of ASCII whitespace (``\\s+``), JVM rules."""
     c = F.col(col) if isinstance(col, str) else col
     return _jvm_split(c, r"\s+", r"\s+\z")
+
+
+# A noncharacter of Unicode: no text that is exchanged holds it.
+_MARK = "\ufdd0"
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_WHOLE = r"(?:[1-9][0-9]*+|0)(?![0-9.eE])"
+_OTHER = rf'(?:[^"0-9\-]++|{_QUOTED}|{_WHOLE}|-[1-9][0-9]*+(?![0-9.eE]))*+'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?"
+
+
+def keep_number_text(json: Column) -> Column:
+    """JSON in which numbers that Spark would write anew (``1.50``, ``1e3``, ``-0``) are marked texts.
+
+    Read values of the result through ``number_text``.  Whole numbers keep their
+    digits in Spark and stay numbers.  Invalid JSON stays invalid.
+    """
+    number = rf"(?s)\G({_OTHER})({_FRACTION})(?=[\s,\]}}]|\z)"
+    return F.regexp_replace(json, number, f'$1"{_MARK}$2{_MARK}"')
+
+
+def number_text(value: Column) -> Column:
+    """A value read from ``keep_number_text`` as the JSON had it, numbers inside objects and arrays included."""
+    return F.regexp_replace(value, f'"{_MARK}|{_MARK}"|{_MARK}', "")

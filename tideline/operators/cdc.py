@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.functions.text import is_decimal, valid_utf8_text
+from tideline.functions.text import is_decimal, keep_number_text, number_text, valid_utf8_text
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -37,9 +37,10 @@ def parse_messages(records: DataFrame) -> DataFrame:
     """Add ``msg`` (the decoded envelope) and ``valid`` to topic records.
 
     A value that is not valid UTF-8 or JSON (truncated, empty or null) gives
-    ``valid = false``.
+    ``valid = false``.  Numbers inside ``data`` are to be read through
+    ``number_text``.
     """
-    text = valid_utf8_text("value")
+    text = keep_number_text(valid_utf8_text("value"))
     msg = F.from_json(text, ENVELOPE, {"columnNameOfCorruptRecord": "_corrupt",
                                        "mode": "PERMISSIVE"})
     return (records.withColumn("msg", msg)
@@ -51,6 +52,7 @@ def decode_changes(records: DataFrame, distinct: bool = True) -> DataFrame:
 
     Columns: topic, partition, offset, timestamp, database, tbl, type, ts,
     is_ddl, pk_names, data.  Redelivered copies count once when ``distinct``.
+    Numbers in ``data`` keep their text, however many digits they have.
     """
     records = records.select("topic", "partition", "offset", "timestamp", "value")
     if distinct:
@@ -60,7 +62,7 @@ def decode_changes(records: DataFrame, distinct: bool = True) -> DataFrame:
     rows = parse_messages(records).filter("valid")
     # Rebuilding each map applies the last-wins rule to a key named twice.
     data = F.transform(F.col("msg.data"),
-                       lambda m: F.map_from_entries(F.map_entries(m)))
+                       lambda m: F.transform_values(F.map_from_entries(F.map_entries(m)), lambda _, v: number_text(v)))
     return rows.select(
         "topic", "partition", "offset", "timestamp",
         F.col("msg.database").alias("database"), F.col("msg.table").alias("tbl"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.text import keep_number_text, number_text
 from tideline.operators.tables import check_name
 
 
@@ -22,4 +23,4 @@ def read_documents(docs: DataFrame, index: str, field: str) -> DataFrame:
     """
     check_name(field)
     return (docs.filter(F.col("index_name") == F.lit(index))
-            .select("doc_key", F.get_json_object("body", f"$.{field}").alias("value")))
+            .select("doc_key", number_text(F.get_json_object(keep_number_text(F.col("body")), f"$.{field}")).alias("value")))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Input that one micro-batch of a file stream takes at most, unless told otherwise.
@@ -11,9 +15,23 @@ MAX_BYTES = str(64 << 30)
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per UTF-8 line of the text files at ``path`` (column ``value``)."""
-    return spark.read.schema(LINE_SCHEMA).text(path)
+def read_lines(spark: SparkSession, path: str, charset: str = "UTF-8") -> DataFrame:
+    """One row per line of the text files at ``path`` (column ``value``).
+
+    Files may be in any ``charset`` that writes a line end as UTF-8 does, such as
+    GBK, Big5 or Latin-1; bytes that it doesn't know become U+FFFD.
+    """
+    rows = spark.read.schema(LINE_SCHEMA).text(path)
+    if codecs.lookup(charset).name == "utf-8":
+        return rows
+    if "\r\n".encode(charset) != b"\r\n":
+        raise ValueError(f"lines in {charset} can't be told apart by their bytes")
+
+    @F.pandas_udf("string")
+    def decoded(values: pd.Series) -> pd.Series:
+        return values.map(lambda b: bytes(b).decode(charset, "replace"))
+
+    return rows.select(decoded(F.col("value").cast("binary")).alias("value"))
 
 
 def stream_lines(spark: SparkSession, source: str, fmt: str = "text",
