@@ -108,10 +108,39 @@ def test_benchmark_items_are_found(spark, docs):
     item = " ".join(BASE[20:50])
     items = spark.createDataFrame([(1, item), (2, "one two"), (3, None), (4, "never seen " * 8)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in decontaminate.find_items(spark, docs, items).collect()}
-    assert found == {(d, 1, 20, 30) for d in (1, 2, 3)}
+    assert found == {(d, 1, 20, 30) for d in (1, 2, 3)} | {(d, 2, 0, 2) for d in (6, 7)}
     assert decontaminate.find_items(spark, docs, items.limit(0)).count() == 0
 
 
+def test_shortened_benchmark_items_are_found(spark, data_root):
+    # items of the benchmark with words cut off their ends, alone and inside other words
+    items = spark.read.parquet(f"{data_root}/sf0.1/benchmark.parquet").select("item_id", "text")
+    plain = {r.item_id: re.sub(r"[!-/:-@\[-`{-~]", " ", r.text.lower()).split() for r in items.collect()}
+    weight = {}
+    for w in plain.values():
+        for g in {tuple(w[i : i + 5]) for i in range(len(w) - 4)}:
+            weight[g] = weight.get(g, 0) + 1
+    top = 1 + np.log(len(plain))
+
+    def similarity(a, b):
+        a, b = ({tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (a, b))
+        total = {g: top - np.log(weight.get(g, 1)) for g in a | b}
+        return sum(total[g] for g in a & b) / sum(total.values())
+
+    rows, want = [], set()
+    for item, w in plain.items():
+        for cut in range(9):
+            rest = w[: len(w) - cut]
+            around = [f"before{k}" for k in range(30)], [f"after{k}" for k in range(60)]
+            for text, window in ((rest, rest), (around[0] + rest + around[1], rest + around[1][:cut])):
+                if len(rest) > 4 and similarity(window, w) >= 0.8 + 1e-9:
+                    want.add((len(rows), item))
+                rows.append((len(rows), " ".join(text)))
+    found = decontaminate.find_items(spark, spark.createDataFrame(rows, "doc_id long, text string"), items)
+    missed = want - {(r.doc_id, r.item_id) for r in found.collect()}
+    assert len(want) > 1000 and not missed
+
+
 def test_languages_of_held_out_texts(spark, docs, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     held = F.col("doc_id") % 4 == 0
