@@ -19,32 +19,45 @@ from tideline import session
 from tideline.llm import decontaminate, encode, language, mixing, queries, shingle_join, token_files
 
 
+def _with_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is (``left_semi``) or isn't (``left_anti``) among ``ids``; null is an id."""
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(ids.select("doc_id").distinct(), F.col("row.doc_id").eqNullSafe(F.col("doc_id")), how).select("row.*")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts that are null or have no letter; a missing ``lang`` becomes the language found.
+
+    Without any labelled row no language can be told, and nothing is kept.
+    """
     session.configure(spark)
-    found = language.identify_languages(docs, docs.select("text", "lang"))
-    kept = found.filter(F.col("lang_pred") != language.UNDETERMINED).select("row.*", F.col("lang_pred").alias("_found"))
-    return kept.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+    found = language.identify_languages(docs, docs.select("text", "lang")).filter(F.col("lang_pred") != language.UNDETERMINED)
+    return found.select(*[
+        (F.coalesce("row.lang", "lang_pred") if c == "lang" else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near duplicates, and of repeated rows one."""
     session.configure(spark)
     groups = shingle_join.near_duplicates(docs)
-    stay = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    stay = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return _with_id(docs, stay, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold an item of table ``benchmark``; null and empty texts hold none."""
     session.configure(spark)
-    found = decontaminate.find_items(spark, docs, session.load(spark, sf_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return _with_id(docs, decontaminate.find_items(spark, docs, session.load(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that sources meet their weights; a null source is a source."""
     session.configure(spark)
     return mixing.repeat_rows(docs, mixing.mix_sources(docs))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Write each text's ids and an end id as blocks; return each document's place in them (null texts: the end id)."""
     session.configure(spark)
     path = f"{session.run_dir(spark, 'corpus')}/blocks"
     token_files.write_tokens(spark, docs, path, encode.read_tokenizer(queries.tokenizer_path()), queries.END_ID)

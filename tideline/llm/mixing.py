@@ -176,10 +176,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFr
 
 
 def repeat_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as ``copies`` (doc_id, copies) says."""
-    per_id = copies.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    """``docs`` with each row as often as ``copies`` (doc_id, copies) says, whatever its columns are called."""
+    per_id = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return (
-        docs.join(per_id.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-        .drop("_id", "_copies", "_copy")
+        docs.select(F.struct("*").alias("row")).join(per_id, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+        .select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
+        .select("row.*")
     )
