@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideline.llm.tables import keep
+
 #: What a secret is called, with the sign that gives it its value.
 _NAME = r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credential)s?[\"']?\s{0,3}[:=]>?\s{0,3}"
 #: After such a name any value counts, in quotes with its spaces.
@@ -83,12 +85,21 @@ def _features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         (1 - _left_over(F.lower(c), pattern) / size).alias("covered"), near.alias("near"))
 
 
-def train(findings: DataFrame) -> tuple[PipelineModel, list[str]]:
-    """Forest and dictionary from ``findings`` (path, before, candidate, after, is_secret).
+def sample_findings(findings: DataFrame) -> DataFrame:
+    """About ``TRAINING_ROWS`` labelled findings, or all if there are fewer.
 
-    At most ``TRAINING_ROWS`` findings are used, chosen by hash.
+    A finding is taken if its hash lies under a limit, so every task picks its
+    own.  Repeated findings count once.
     """
-    rows = findings.filter(F.col("is_secret").isNotNull()).orderBy(F.xxhash64("candidate", "before")).limit(TRAINING_ROWS)
+    labelled = findings.filter(F.col("is_secret").isNotNull()).select("path", "before", "candidate", "after", "is_secret")
+    total = labelled.count()
+    if total > TRAINING_ROWS:
+        labelled = labelled.filter((F.xxhash64("candidate", "before") / 2.0**64 + 0.5) * total <= TRAINING_ROWS)
+    return keep(labelled.distinct(), "findings")
+
+
+def train(rows: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """Forest and dictionary from labelled findings (path, before, candidate, after, is_secret) of both kinds."""
     dictionary = common_words(rows)
     stages = [HashingTF(numFeatures=256, binary=True, inputCol="near", outputCol="near_words"),
               VectorAssembler(inputCols=[*_NUMBERS, "near_words"], outputCol="features"),
@@ -101,9 +112,15 @@ def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """(doc_id, place, before, candidate, after, score, is_secret) for each candidate.
 
     ``place`` counts a text's candidates from 0.  Null and empty texts have
-    none.  Repeated rows are each scanned.
+    none.  Repeated rows are each scanned.  ``findings`` of one kind only teach
+    nothing but that kind; without any, no candidate is known to be false and all
+    count as secrets.
     """
-    model, dictionary = train(findings)
-    scored = model.transform(_features(find_candidates(docs), dictionary))
-    score = vector_to_array("probability")[1]
+    known = sample_findings(findings)
+    kinds = {r.is_secret for r in known.select("is_secret").distinct().collect()}
+    if len(kinds) == 2:
+        model, dictionary = train(known)
+        scored, score = model.transform(_features(find_candidates(docs), dictionary)), vector_to_array("probability")[1]
+    else:
+        scored, score = find_candidates(docs), F.lit(0.0 if kinds == {False} else 1.0)
     return scored.select("doc_id", "place", "before", "candidate", "after", score.alias("score"), (score >= 0.5).alias("is_secret"))
