@@ -3,12 +3,14 @@
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
 from tideline import session
 from tideline.operators import cdc as C
 from tideline.operators import readings as R
+from tideline.operators.ordered import next_value
 from tideline.operators.tables import TableSpec, read_table
 from tideline.plans import archive, cdc, members, sensors, stores, words
 from tideline.sinks.stores import refused_fields
@@ -174,3 +176,12 @@ def test_audit_batch_run_twice_keeps_its_figures(spark, work):
     write(records, 1)
     assert figures() == once
     assert spark.read.parquet(f"{work}/audit").agg(F.sum("records")).first()[0] == records.select(*archive.RECORD_ID).distinct().count()
+
+
+@pytest.mark.parametrize("span", [1, 7, 1000])
+def test_next_values_cross_buckets(spark, span):
+    # one hot key, a rare one and a null one; some stretches hold nothing of a key
+    rows = [("hot" if i % 9 else "rare" if i % 2 else None, i) for i in range(200) if not 50 < i < 80]
+    df = spark.createDataFrame(rows, "k string, i long")
+    got = {r["i"]: r["after"] for r in next_value(df, ["k"], ["i"], F.floor(F.col("i") / span), F.col("i"), "after").collect()}
+    assert got == {i: next((j for m, j in rows if m == k and j > i), None) for k, i in rows}

@@ -266,3 +266,35 @@ def test_windows_are_published_once(spark, data_root, tmp_path, work):
     assert published.count() == published.select(*sensors.WINDOW).distinct().count() > 0
     still_open = spark.read.parquet(f"{work}/open/*").filter("NOT __mark")
     assert still_open.groupBy("__batch").count().agg(F.max("count")).first()[0] < published.count() / 10
+
+
+@pytest.mark.parametrize("order, slide", [("arrived", None), ("line", "1 second")])
+def test_word_windows_count_or_set_aside_every_token(spark, data_root, tmp_path, work, order, slide):
+    lines = spark.read.schema(WORD_LINE).parquet(f"{data_root}/sf0.001/word_lines.parquet")
+    folder = str(tmp_path / "feed")
+    files = split_into_files(lines.unionByName(lines.filter("line_id % 7 = 0")), order, 3, folder, "word_lines")
+    options = {"delay": "1 minute", "slide": slide, "max_files": 1}
+    publish(files, folder, "word_lines", 1)
+    words.closed_window_counts(spark, folder, work, **options)
+    publish(files, folder, "word_lines", 3)
+    got = words.closed_window_counts(spark, folder, work, **options)
+    want = W.windowed_count(W.tokens(W.distinct_lines(lines), keep=("arrived",)), "arrived", "2 seconds", slide)
+    assert sorted(map(tuple, got.withColumn("n", F.col("n") + F.col("late")).drop("late").collect())) == sorted(map(tuple, want.collect()))
+    # lines in order of arrival are never late, others are; a window is published once
+    assert (got.agg(F.sum("late")).first()[0] > 0) == (order != "arrived")
+    published = spark.read.parquet(f"{work}/published")
+    window = ["window_start", "word"]
+    assert published.count() == published.select(window).distinct().count() > 0
+    assert spark.read.parquet(f"{work}/open/*").filter("NOT __mark").groupBy("__batch").count().agg(F.max("count")).first()[0] < published.count()
+
+
+def test_running_tokens_as_a_stream_equal_the_batch(spark, data_root, tmp_path, work):
+    lines = spark.read.schema(WORD_LINE).parquet(f"{data_root}/sf0.001/word_lines.parquet")
+    folder = str(tmp_path / "feed")
+    files = split_into_files(lines.unionByName(lines.filter("line_id % 7 = 0")), "line_id", 3, folder, "word_lines")
+    publish(files, folder, "word_lines", 1)
+    words.running_token_stream(spark, folder, work, max_files=1)
+    publish(files, folder, "word_lines", 3)
+    got = words.running_token_stream(spark, folder, work, max_files=1)
+    want = W.running_per_record(W.tokens(W.distinct_lines(lines), keep=("line_id",), with_pos=True)).select("line_id", "pos", "word", "n")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

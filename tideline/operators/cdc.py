@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.functions.text import is_decimal, keep_number_text, number_text, valid_utf8_text
+from tideline.operators.ordered import next_value
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -236,14 +237,15 @@ def columns_gained(rows: DataFrame) -> DataFrame:
             .select("tbl", "column_name", "at.*"))
 
 
-def versions(rows: DataFrame) -> DataFrame:
+def versions(rows: DataFrame, offset_span: int = 1 << 16) -> DataFrame:
     """Every version each row had: an upsert, and the key's next change that ends it.
 
     The log position alone decides what comes next; times are given as recorded.
+    A key's changes are put in order by stretches of ``offset_span`` offsets.
     """
-    later = Window.partitionBy("tbl", "key").orderBy("partition", "offset", "pos")
-    return (with_message_ts(rows)
-            .withColumn("end", F.lead(F.struct("timestamp", "op")).over(later))
+    stretch = F.struct("partition", F.floor(F.col("offset") / offset_span))
+    return (next_value(with_message_ts(rows), ["tbl", "key"], ["partition", "offset", "pos"], stretch,
+                       F.struct("timestamp", "op"), "end")
             .filter(F.col("op") == "upsert")
             .select("partition", "offset", "pos", "tbl", "key", "row",
                     F.col("timestamp").alias("valid_from"), F.col("end.timestamp").alias("valid_to"),

@@ -32,6 +32,22 @@ def continue_ranks(ranked: DataFrame, before: DataFrame, keys: list[str], first:
     return rows, last
 
 
+def next_value(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: Column, name: str) -> DataFrame:
+    """Add ``name`` = ``value`` of the key's next row by ``order``, null for its last.
+
+    ``bucket`` is as in ``running_rank``.  Each bucket is closed by a row that
+    holds the first value of the key's next bucket, so a hot key is spread over as
+    many tasks as it has buckets.  Null keys are keys.
+    """
+    rows = df.withColumns({"__bucket": bucket, "__value": value, "__end": F.lit(False)})
+    first = rows.groupBy(*keys, "__bucket").agg(F.min_by("__value", F.struct(*order)).alias("__value"))
+    later = Window.partitionBy(*keys).orderBy("__bucket")
+    ends = first.withColumns({"__value": F.lead("__value").over(later), "__end": F.lit(True)})
+    within = Window.partitionBy(*keys, "__bucket").orderBy("__end", *order)
+    return (rows.unionByName(ends, allowMissingColumns=True).withColumn(name, F.lead("__value").over(within))
+            .filter(~F.col("__end")).drop("__bucket", "__value", "__end"))
+
+
 def running_rank(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                  first: dict[str, str] | None = None, name: str = "n") -> DataFrame:
     """Add ``name`` = 1-based position of each row within its key by ``order``.

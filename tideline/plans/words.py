@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tideline import session
 from tideline.functions.times import day_bucket
 from tideline.operators import words as W
+from tideline.operators.ordered import continue_ranks
 from tideline.operators.tables import TableSpec, read_table, upsert
 from tideline.schemas import WORD_LINE
 from tideline.sinks.files import write_lines
 from tideline.sources.files import read_lines, stream_lines
 from tideline.streaming.merge import upsert_batches
+from tideline.streaming.offsets import SeenOffsets
 from tideline.streaming.runner import run_to_end
+from tideline.streaming.state import BatchState
 
 TABLE = "word_lines"
 
@@ -25,6 +28,12 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return W.distinct_lines(raw)
 
 
+def raw_lines(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """The line feed as a stream, replayed copies included."""
+    return stream_lines(spark, session.stream_path(spark, root, TABLE), fmt="parquet", schema=WORD_LINE,
+                        max_files_per_trigger=max_files)
+
+
 def line_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The line feed as a stream, each line once.
 
@@ -33,9 +42,7 @@ def line_stream(spark: SparkSession, root: str, max_files: int | None = None) ->
     a copy from a late first delivery.
     """
     session.configure(spark)
-    raw = stream_lines(spark, session.stream_path(spark, root, TABLE), fmt="parquet", schema=WORD_LINE,
-                       max_files_per_trigger=max_files)
-    return raw.dropDuplicates(["line_id"])
+    return raw_lines(spark, root, max_files).dropDuplicates(["line_id"])
 
 
 def counts(spark: SparkSession, root: str) -> DataFrame:
@@ -141,6 +148,91 @@ def sliding_word_count(spark: SparkSession, root: str) -> DataFrame:
     return windowed_count_stream(spark, root, work, "whitespace", "2 seconds", "1 second")
 
 
+class NewLines(SeenOffsets):
+    """Lines that a stream hasn't had yet, known by runs of ``line_id`` instead of one entry each."""
+
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        ids = {"topic": F.lit(TABLE), "partition": F.lit(0), "offset": F.col("line_id")}
+        return self.first_deliveries(batch.withColumns(ids), batch_id).drop(*ids)
+
+
+def closed_window_counts(spark: SparkSession, root: str, work: str, delay: str = "10 minutes", split: str = "space",
+                         size: str = "2 seconds", slide: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Count tokens per window of arrival time and publish a window once it has closed.
+
+    A window closes when the batches so far hold a line that arrived ``delay``
+    after its end.  Only open windows are kept between batches, so state doesn't
+    grow with the feed.  Tokens of windows that closed before their batch are set
+    aside in a table; the result counts them as ``late``, so ``n + late`` is what
+    the window holds however the feed is cut.
+    """
+    session.configure(spark)
+    seen = NewLines(f"{work}/seen")
+    windows = BatchState(f"{work}/open", "window_start timestamp, window_end timestamp, word string, n long")
+    progress = BatchState(f"{work}/progress", "reached long")
+
+    def closed(reached: int | None):
+        """Whether a window closed by ``reached``, the latest arrival in microseconds."""
+        return F.unix_micros(F.col("window_end") + F.expr(f"INTERVAL {delay}")) <= F.lit(reached) if reached is not None else F.lit(False)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = seen.of(batch, batch_id).persist()
+        try:
+            before = progress.after(spark, batch_id - 1)
+            arrived = lines.select(F.unix_micros("arrived").alias("reached"))
+            reached = progress.replace(before.unionByName(arrived).agg(F.max("reached").alias("reached")), batch_id).first()
+            earlier = before.first()
+            known = closed(earlier and earlier["reached"])
+            counts = W.windowed_count(W.tokens(lines, split=split, keep=("arrived",)), "arrived", size, slide)
+            counts.filter(known).write.mode("overwrite").parquet(f"{work}/late/batch={batch_id}")
+            merged = (counts.filter(~known).unionByName(windows.after(spark, batch_id - 1))
+                      .groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))).persist()
+            try:
+                now = closed(reached["reached"])
+                merged.filter(now).write.mode("overwrite").parquet(f"{work}/published/batch={batch_id}")
+                windows.replace(merged.filter(~now), batch_id)
+            finally:
+                merged.unpersist()
+        finally:
+            lines.unpersist()
+
+    run_to_end(raw_lines(spark, root, max_files), f"{work}/checkpoint", foreach_batch=write)
+    stored = {kind: spark.read.schema(windows.schema).parquet(f"{work}/{kind}/batch=*") for kind in ("published", "late")}
+    none = F.lit(0).cast("long")
+    counted = stored["published"].unionByName(windows.latest(spark)).withColumn("late", none)
+    return (counted.unionByName(stored["late"].withColumns({"late": F.col("n"), "n": none}))
+            .groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"), F.sum("late").alias("late")))
+
+
+def word_windows_published(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens per two-second window, published when the window has closed, late ones apart."""
+    return closed_window_counts(spark, root, session.run_dir(spark, "word_windows_published"))
+
+
+def running_token_stream(spark: SparkSession, root: str, work: str, max_files: int | None = None) -> DataFrame:
+    """As ``running_word_count_per_record``, one row per token in the batch that brings it.
+
+    Only each word's count is kept between batches.  Within a batch lines count
+    in order of ``line_id``; batches count in the order in which they come.
+    """
+    session.configure(spark)
+    seen, state = NewLines(f"{work}/seen"), BatchState(f"{work}/counts", "word string, n long")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        toks = W.tokens(seen.of(batch, batch_id), keep=("line_id",), with_pos=True)
+        rows, counts = continue_ranks(W.running_per_record(toks), state.after(spark, batch_id - 1), ["word"])
+        rows.select("line_id", "pos", "word", "n").write.mode("overwrite").parquet(f"{work}/rows/batch={batch_id}")
+        state.replace(counts, batch_id)
+
+    run_to_end(raw_lines(spark, root, max_files), f"{work}/checkpoint", foreach_batch=write)
+    return spark.read.schema("line_id long, pos int, word string, n long").parquet(f"{work}/rows/batch=*")
+
+
+def running_words_stream(spark: SparkSession, root: str) -> DataFrame:
+    """For every token, as it comes, how often its word has occurred so far."""
+    return running_token_stream(spark, root, session.run_dir(spark, "running_words_stream"))
+
+
 def archive_lines(spark: SparkSession, lines_df: DataFrame, spec: TableSpec,
                   token: str | None = None) -> None:
     """Upsert lines by ``line_id`` into a table partitioned by arrival date."""
