@@ -38,6 +38,8 @@ CASES = {
     "hourly_max": (sensors.sensor_hourly_max, ref.HOURLY_MAX_SQL),
     "running_per_record": (words.running_word_count_per_record, ref.RUNNING_PER_RECORD_SQL),
     "heavy_hitters": (words.approx_heavy_hitter_words, ref.HEAVY_HITTERS_SQL),
+    "running_tokens_stream": (words.running_words_stream, ref.RUNNING_PER_RECORD_SQL),
+    "published_word_windows": (words.word_windows_published, ref.PUBLISHED_WORD_WINDOWS_SQL),
     "interval_counts": (words.microbatch_word_count, ref.INTERVAL_COUNTS_SQL),
     "sliding_counts": (words.sliding_word_count, ref.SLIDING_COUNTS_SQL),
     "archived_lines": (words.word_lines_archive, ref.ARCHIVED_LINES_SQL),
@@ -55,7 +57,7 @@ CASES = {
 }
 
 # The odd copy of the tables (nulls, repeated rows and keys) for the batch jobs.
-ODD = ["offset_gaps", "published_windows", "outages", "rolling_stream", "parsed_readings", "hourly_max", "word_counts_per_source", "malformed_records", "daily_profile", "late_readings",
+ODD = ["running_tokens_stream", "published_word_windows", "offset_gaps", "published_windows", "outages", "rolling_stream", "parsed_readings", "hourly_max", "word_counts_per_source", "malformed_records", "daily_profile", "late_readings",
        "sliding_min_hours", "rolling_per_record", "word_counts", "top_words",
        "running_per_record", "precombined_members", "final_members", "index_counts",
        "emp_dept", "change_log_audit", "accounts_table", "shipment_legs_table"]

@@ -245,6 +245,9 @@ SELECT make_timestamp(s * 1000000) AS window_start,
 FROM (SELECT CAST(floor(epoch_us(arrived) / 2000000) AS BIGINT) * 2 AS s, word FROM tokens)
 GROUP BY 1, 2, 3"""
 
+# Read in one batch, no token is late.
+PUBLISHED_WORD_WINDOWS_SQL = f"SELECT *, 0 AS late FROM ({INTERVAL_COUNTS_SQL})"
+
 # JVM split on \\s+: space, tab, LF, VT, FF, CR.
 SLIDING_COUNTS_SQL = r"""
 WITH lines AS (SELECT DISTINCT line_id, arrived, line FROM word_lines),
