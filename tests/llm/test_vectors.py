@@ -2,7 +2,9 @@
 
 import numpy as np
 
+from tideline.llm import vector_join
 from tideline.llm.components import connected_components
+from tideline.llm.tables import keep
 from tideline.llm.vector_join import linked_vectors
 
 
@@ -26,6 +28,27 @@ def test_links_equal_brute_force(spark):
     assert linked_vectors(table.limit(0)).count() == 0
 
 
+def test_blocks_are_not_sent_to_each_partner(spark, monkeypatch):
+    """Shuffled data must not grow with the number of block pairs."""
+    kept = {}
+
+    def watch(df, label):
+        kept[label] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(df, label)
+
+    monkeypatch.setattr(vector_join, "keep", watch)
+    monkeypatch.setattr(vector_join, "BLOCK_ROWS", 4)
+    rows = [(i, [float(i % 7 + 1), float(i % 5), float(i % 3)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in vector_join.linked_vectors(table).collect()}
+    x = np.array([v for _, v in rows])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    assert got == dict(enumerate(((x @ x.T >= 0.9).sum(1) - 1).tolist()))
+    plan = kept["found"]
+    assert "CartesianProduct" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "vectors" in line]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(1000, 1200)] + [(i, 7) for i in range(1000, 1010)]

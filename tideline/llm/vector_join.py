@@ -10,10 +10,13 @@ single blocks.  Only then are vectors compared, in double precision.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideline.llm.components import connected_components
 from tideline.llm.tables import keep
@@ -26,13 +29,24 @@ _FAN = 4
 _SLACK = 1e-6
 
 
-def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that hold only finite numbers and are not zero, at unit length; and their places."""
-    rows = [(i, np.asarray(v, np.float64)) for i, v in enumerate(column.to_pylist()) if v and None not in v]
-    rows = [(i, v / np.abs(v).max()) for i, v in rows if np.isfinite(v).all() and v.any()]
-    places = np.array([i for i, _ in rows], np.int64)
-    units = [v / np.linalg.norm(v) for _, v in rows]
-    return places, units
+def _matrix(column: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the vectors of ``width`` that are finite and not zero, and these at unit length."""
+    places = np.flatnonzero(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False) == width)
+    # a null component becomes NaN
+    x = column.take(pa.array(places)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+    most = np.abs(x).max(1, initial=0)
+    fit = np.isfinite(most) & (most > 0)
+    return places[fit], _units(x[fit])
+
+
+def _units(x: np.ndarray) -> np.ndarray:
+    x = x / np.abs(x).max(1, keepdims=True)
+    return x / np.sqrt((x * x).sum(1, keepdims=True))
+
+
+def _unpacked(values: bytes, kind: str, rows: int) -> np.ndarray:
+    """Packed vectors at unit length."""
+    return _units(np.frombuffer(values, kind).astype(np.float64).reshape(rows, -1))
 
 
 def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
@@ -41,10 +55,8 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     def moments(batches):
         total = np.zeros((width, width))
         for batch in batches:
-            units = [u for u in _matrix(batch.column(0))[1] if len(u) == width]
-            if units:
-                x = np.stack(units)
-                total += x.T @ x
+            x = _matrix(batch.column(0), width)[1]
+            total += x.T @ x
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(total.tolist(), pa.list_(pa.float64()))], ["row", "sums"])
 
     sums = (vectors.mapInArrow(moments, "row long, sums array<double>")
@@ -53,7 +65,7 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return axes[:, ::-1][:, :AXES]
 
 
-def _blocks(ordered: DataFrame, axes: np.ndarray) -> DataFrame:
+def _blocks(ordered: DataFrame, axes: np.ndarray, kind: str) -> DataFrame:
     """Blocks of the sorted order with their bounding boxes on the axes."""
 
     def cut(batches):
@@ -62,9 +74,9 @@ def _blocks(ordered: DataFrame, axes: np.ndarray) -> DataFrame:
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def block(rows: pa.Table):
-            x = np.frombuffer(b"".join(rows.column(2).to_pylist()), np.float64).reshape(len(rows), -1) @ axes
-            values = [part, number, rows.column(0).to_pylist(), rows.column(1).to_pylist(),
-                      b"".join(rows.column(2).to_pylist()), x.min(0).tolist(), x.max(0).tolist()]
+            vectors = b"".join(rows.column(2).to_pylist())
+            x = _unpacked(vectors, kind, len(rows)) @ axes
+            values = [part, number, rows.column(0).to_pylist(), rows.column(1).to_pylist(), vectors, x.min(0).tolist(), x.max(0).tolist()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
 
         for batch in batches:
@@ -77,10 +89,10 @@ def _blocks(ordered: DataFrame, axes: np.ndarray) -> DataFrame:
         if size:
             yield block(pa.concat_tables(held))
 
-    names = ["part", "number", "nodes", "copies", "units", "least", "most"]
+    names = ["part", "number", "nodes", "copies", "vectors", "least", "most"]
     types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.float64()), pa.list_(pa.float64())]
     return ordered.mapInArrow(
-        cut, "part int, number int, nodes array<long>, copies array<long>, units binary, least array<double>, most array<double>")
+        cut, "part int, number int, nodes array<long>, copies array<long>, vectors binary, least array<double>, most array<double>")
 
 
 def _near(radius: float):
@@ -94,7 +106,7 @@ def _block_pairs(boxes: DataFrame, count: int, radius: float) -> DataFrame:
     levels = [boxes.select("place", "least", "most")]
     size = count
     while size > 1:
-        corner = lambda fold, c: F.array(*[fold(F.col(c)[k]) for k in range(AXES)]).alias(c)
+        corner = lambda fold, c: F.array(*[fold(F.get(c, F.lit(k))) for k in range(AXES)]).alias(c)
         levels.append(keep(
             levels[-1].withColumn("place", F.floor(F.col("place") / _FAN)).withColumn("axes", F.size("least"))
             .groupBy("place").agg(corner(F.min, "least"), corner(F.max, "most"))
@@ -113,20 +125,24 @@ def _block_pairs(boxes: DataFrame, count: int, radius: float) -> DataFrame:
     return pairs
 
 
-def _join_blocks(least: float):
+def _join_blocks(least: float, kind: str):
     """Link counts and the joined vectors of each block pair."""
 
     def join(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for place in range(len(batch)):
+                row = batch.slice(place, 1).to_pylist()[0]
                 a, b = (np.array(row[k], np.int64) for k in ("nodes", "other_nodes"))
-                x, y = (np.frombuffer(row[k], np.float64).reshape(n, -1) for k, n in (("units", len(a)), ("other_units", len(b))))
-                if x.shape[1] != y.shape[1]:
-                    continue
+                x, y = _unpacked(row["vectors"], kind, len(a)), _unpacked(row["other_vectors"], kind, len(b))
+                # Single precision, with room for its rounding, finds the candidates that double precision decides.
+                near, rough_x, rough_y = least - 2e-7 * (x.shape[1] + 8), x.astype(np.float32), y.astype(np.float32).T
                 hits = []
                 for i in range(0, len(a), 256):
-                    r, c = np.nonzero(x[i : i + 256] @ y.T >= least)
-                    hits.append((r + i, c))
+                    r, c = np.nonzero(rough_x[i : i + 256] @ rough_y >= near)
+                    r += i
+                    linked = np.concatenate([np.einsum("ij,ij->i", x[r[k : k + 65536]], y[c[k : k + 65536]]) >= least
+                                             for k in range(0, len(r) + 1, 65536)])
+                    hits.append((r[linked], c[linked]))
                 r, c = (np.concatenate(h) for h in zip(*hits, strict=True))
                 same = row["a"] == row["b"]
                 r, c = (r[a[r] != b[c]], c[a[r] != b[c]]) if same else (r, c)
@@ -162,61 +178,90 @@ def linked_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Da
     rows.
     """
 
-    def units(batches):
-        for batch in batches:
-            places, found = _matrix(batch.column(1))
-            unit: list = [None] * len(batch)
-            for i, u in zip(places, found, strict=True):
-                unit[i] = u.tobytes()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(unit, pa.binary())], ["vec_id", "unit"])
-
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    all_units = keep(rows.mapInArrow(units, "vec_id long, unit binary").withColumn("key", F.sha2("unit", 256)), "units")
-    distinct = keep(
-        all_units.filter("unit is not null").groupBy("key")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
-        .withColumn("width", (F.length("unit") / 8).cast("int")), "distinct")
+    # Vectors travel as packed numbers of their own precision.
+    number = "float" if isinstance(vectors.schema["embedding"].dataType.elementType, T.FloatType) else "double"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
     found = None
-    for width in sorted(r.width for r in distinct.select("width").distinct().collect()):
-        part = _links_of_width(distinct.filter(F.col("width") == width), rows, width, least_cosine)
+    for width in sorted(r.width for r in rows.select(F.size("embedding").alias("width")).filter("width > 0").distinct().collect()):
+        part = _links_of_width(rows.filter(F.size("embedding") == width), width, least_cosine, "f4" if number == "float" else "f8")
         found = part if found is None else found.union(part)
     if found is None:
-        return all_units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     found = keep(found, "found")
     labels = connected_components(found.select("a", "b"))
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
+    keys = keep(rows.mapInArrow(_keyed(None), "vec_id long, key binary"), "keys")
+    distinct = keys.filter("key is not null").groupBy("key").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = keep(
-        distinct.select("key", "node", "copies").join(counts, F.col("node") == F.col("a"), "left")
+        distinct.join(counts, F.col("node") == F.col("a"), "left")
         .join(labels.withColumnRenamed("node", "id"), F.col("node") == F.col("id"), "left")
         .select("key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("label", "node").alias("component_id")),
         "nodes")
     component = F.coalesce("component_id", "vec_id")
-    return all_units.select("vec_id", "key").join(nodes, "key", "left").select(
+    return keys.join(nodes, "key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 
-def _links_of_width(distinct: DataFrame, rows: DataFrame, width: int, least: float) -> DataFrame:
+def _keyed(kind: str | None):
+    """Name each vector by a hash of its direction, null if it links with nothing; with ``kind``, pack it too."""
+
+    def key(batches):
+        for batch in batches:
+            column = batch.column(1)
+            keys: list = [None] * len(batch)
+            packed: list = [None] * len(batch)
+            for width in np.unique(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)):
+                if not width:
+                    continue
+                places, units = _matrix(column, width)
+                # adding zero turns -0.0 into 0.0
+                for i, u in zip(places, units + 0.0, strict=True):
+                    keys[i] = hashlib.blake2b(u.tobytes(), digest_size=16).digest()
+                if kind:
+                    x = column.take(pa.array(places)).flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(-1, width)
+                    for i, v in zip(places, x, strict=True):
+                        packed[i] = v.tobytes()
+            columns = [batch.column(0), pa.array(keys, pa.binary())] + ([pa.array(packed, pa.binary())] if kind else [])
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "key", "vector"][: len(columns)])
+
+    return key
+
+
+def _links_of_width(rows: DataFrame, width: int, least: float, kind: str) -> DataFrame:
     radius = max(float(np.sqrt(max(2 - 2 * least, 0))), 1e-3)
-    axes = _principal_axes(rows.filter(F.size("embedding") == width).select("embedding"), width)
+    axes = _principal_axes(rows.select("embedding"), width)
 
     def cells(batches):
         for batch in batches:
-            x = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float64).reshape(len(batch), -1) @ axes if len(batch) else np.zeros((0, 1))
-            cell = np.floor(x / radius).astype(np.int64).tolist()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.list_(pa.int64()))], ["node", "copies", "unit", "cell"])
-
-    ordered = (distinct.select("node", "copies", "unit").mapInArrow(cells, "node long, copies long, unit binary, cell array<long>")
-               .repartitionByRange("cell", "node").sortWithinPartitions("cell", "node").select("node", "copies", "unit"))
-    blocks = keep(_blocks(ordered, axes), "blocks")
+            if len(batch):
+                x = _unpacked(b"".join(batch.column(2).to_pylist()), kind, len(batch)) @ axes
+                # unsigned and with the high byte first, so that bytes sort as the cells do
+                cell = (np.floor(x / radius) + 2**15).astype(">u2")
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([c.tobytes() for c in cell], pa.binary())],
+                                                 ["node", "copies", "vector", "cell"])
+
+    distinct = (rows.mapInArrow(_keyed(kind), "vec_id long, key binary, vector binary").filter("key is not null").groupBy("key")
+                .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+    ordered = (distinct.select("node", "copies", "vector").mapInArrow(cells, "node long, copies long, vector binary, cell binary")
+               .repartitionByRange("cell", "node").sortWithinPartitions("cell", "node").select("node", "copies", "vector"))
+    blocks = keep(_blocks(ordered, axes, kind), "blocks")
     # only the number of blocks of each part comes to the driver
     base, count = {}, 0
     for part, n in sorted(map(tuple, blocks.groupBy("part").count().collect())):
         base[part], count = count, count + n
+    if not count:
+        return rows.sparkSession.createDataFrame([], "a long, b long, links long")
     starts = F.create_map(*[F.lit(v) for item in base.items() for v in item])
     placed = blocks.withColumn("place", (starts[F.col("part")] + F.col("number")).cast("long"))
     pairs = _block_pairs(keep(placed.select("place", "least", "most"), "boxes"), count, radius)
-    body = placed.select("place", "nodes", "copies", "units")
-    other = body.select(F.col("place").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("nodes", "copies", "units")])
-    return (pairs.repartition("a", "b").join(body.withColumnRenamed("place", "a"), "a").join(other, "b")
-            .mapInArrow(_join_blocks(least), "a long, b long, links long"))
+    # Each pair is put under one of its two blocks, by turns, so that all have about as many.
+    turned = (F.col("a") + F.col("b")) % 2 == 1
+    partners = keep(pairs.select(F.when(turned, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(turned, F.col("a")).otherwise(F.col("b")).alias("b"))
+                    .groupBy("a").agg(F.collect_list("b").alias("partners")), "partners")
+    body = placed.select("place", "nodes", "copies", "vectors")
+    other = body.select(F.col("place").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("nodes", "copies", "vectors")])
+    # A block has many partners.  Sending it to each would move data that grows with the square of the table,
+    # so tasks read the blocks where they are stored.
+    return (body.withColumnRenamed("place", "a").join(partners, "a").join(other.hint("shuffle_replicate_nl"), F.array_contains("partners", F.col("b")))
+            .drop("partners").mapInArrow(_join_blocks(least, kind), "a long, b long, links long"))
