@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,27 @@ def test_sliding_min_propagates_nan_and_counts_windows(spark):
     assert got[BASE + 20] == 1.0
 
 
+def test_sliding_min_equals_brute_force_and_shuffles_panes_only(spark):
+    rng = random.Random(5)
+    # times around 1970 and around the end of a stretch of panes that one task folds
+    times = [rng.choice([-8, 16384 * 3 - 20, BASE]) + rng.randrange(60) for _ in range(200)]
+    rows = [(rng.choice(["a", "A", "b"]), t, rng.choice([float("nan"), 1.0, 2.0, -3.5, 7.25, 7.5, 8.0])) for t in times]
+    df = spark.createDataFrame(rows, "id string, ts long, temperature double")
+    for size, slide, length, step in (("10 seconds", "1 second", 10, 1), ("1 minute", "15 seconds", 60, 15), ("7 seconds", "3 seconds", 7, 3)):
+        want = {}
+        for key, t, value in rows:
+            for start in range(t // step * step, t - length, -step):
+                want.setdefault((key, start), []).append(value)
+        want = {k: "nan" if any(map(math.isnan, v)) else min(v) for k, v in want.items()}
+        out = R.sliding_min(df, "id", "temperature", R.reading_time("ts"), size, slide)
+        got = [((r.id, r.s), r.e - r.s, "nan" if math.isnan(r.min_temperature) else r.min_temperature) for r in out.select(
+            "id", F.unix_seconds("window_start").alias("s"), F.unix_seconds("window_end").alias("e"), "min_temperature").collect()]
+        assert len(got) == len(want) and {k: v for k, _, v in got} == want and {n for _, n, _ in got} == {length}
+    plan = R.sliding_min(df, "id", "temperature", R.reading_time("ts"), "10 seconds", "1 second")._jdf.queryExecution().executedPlan().toString()
+    # the rows multiply after the last shuffle, which a plan lists below
+    assert plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
+
+
 def test_first_time_last_value_by_arrival(spark):
     # Two readings share a time; arrival (offset) decides.
     rows = [("1", 0, 199, 12.0), ("1", 1, 200, 35.0), ("1", 2, 150, 12.0),
