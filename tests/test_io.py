@@ -1,5 +1,6 @@
 """Sources and sinks: files, globs, text streams, client-backed stores, progress."""
 
+import datetime
 import glob
 import json
 import os
@@ -9,6 +10,8 @@ import pyspark.cloudpickle
 import pytest
 from pyspark.sql import functions as F
 
+from tideline.plans import sensors
+from tideline.schemas import TOPIC_RECORD
 from tideline.sinks import files as file_sinks
 from tideline.sinks import stores
 from tideline.sources import files as file_sources
@@ -102,6 +105,17 @@ def test_csv_round_trip_with_quotes_and_nan(spark, work):
     assert len([f for f in os.listdir(out.replace("file:", "")) if f.endswith(".csv")]) == 2
 
 
+def test_readings_are_exported_to_more_files_as_they_grow(spark, work):
+    row = (b"k", b"a,1,2.5", "sensor-readings", 0)
+    when = datetime.datetime(2026, 3, 1)
+    spark.createDataFrame([(*row, i, when) for i in range(50)], TOPIC_RECORD).write.parquet(f"{work}/sensor_feed.parquet")
+    for limit, files in ((10, 5), (1000, 2)):
+        out = f"{work}/csv-{limit}"
+        sensors.export_readings(spark, work, out, rows_per_file=limit)
+        sizes = [r["count"] for r in spark.read.text(out).groupBy(F.input_file_name()).count().collect()]
+        assert len(sizes) == files and sum(sizes) == 50 and max(sizes) <= max(limit, 25)
+
+
 def test_write_lines_and_read_lines(spark, work):
     df = spark.createDataFrame([(1, "x"), (2, None)], "a int, b string")
     file_sinks.write_lines(df, f"{work}/text", files=1)
