@@ -152,3 +152,27 @@ def test_parse_counts_malformed_rows(spark):
     obs = Observation("counts")
     R.parse_readings(records(spark, ODD_VALUES), observation=obs).count()
     assert obs.get == {"rows": len(ODD_VALUES), "malformed": 8}
+
+
+def test_folded_runs_tell_the_same_of_every_window(spark):
+    # made-up runs around the start of a stretch of time, around 1970 and far from all others
+    rng = random.Random(3)
+    rows = []
+    for start in [*(rng.choice((-5, 16_380, 90_000)) + rng.randrange(25) for _ in range(150)), 500_000]:
+        late = rng.random() < 0.2
+        low = None if late else float("nan") if rng.random() < 0.05 else float(rng.randrange(40))
+        rows.append((rng.choice("ab"), start, start + rng.randrange(10), low, int(not late), int(late)))
+    want = {}
+    for key, first, last, low, readings, late in rows:
+        for second in range(first, last + 1):
+            lows, counts = want.setdefault((key, second), ([], [0, 0]))
+            lows += [] if low is None else [low]
+            counts[0] += readings
+            counts[1] += late
+    runs = spark.createDataFrame(rows, "id string, first long, last long, min_temperature double, readings long, late long")
+    got = {}
+    for r in R.fold_runs(runs, ["id"], 10).collect():
+        for second in range(r["first"], r["last"] + 1):
+            assert (r["id"], second) not in got
+            got[r["id"], second] = (str(r["min_temperature"]), r["readings"], r["late"])
+    assert got == {k: (str(float("nan") if any(x != x for x in lows) else min(lows, default=None)), *counts) for k, (lows, counts) in want.items()}

@@ -268,6 +268,15 @@ def test_windows_are_published_once(spark, data_root, tmp_path, work):
     assert still_open.groupBy("__batch").count().agg(F.max("count")).first()[0] < published.count() / 10
 
 
+def test_published_windows_take_few_rows_per_reading(spark, data_root, tmp_path, work):
+    recs, folder, files = sensor_feed(spark, data_root, tmp_path)
+    publish(files, folder, "sensor_feed", 3)
+    sensors.published_windows(spark, folder, work)
+    readings = R.parse_readings(recs).count()  # each lies in ten windows
+    stored = sum(spark.read.parquet(f"{work}/{table}").count() for table in ("published", "late"))
+    assert readings / 2 < stored < 3 * readings
+
+
 @pytest.mark.parametrize("order, slide", [("arrived", None), ("line", "1 second")])
 def test_word_windows_count_or_set_aside_every_token(spark, data_root, tmp_path, work, order, slide):
     lines = spark.read.schema(WORD_LINE).parquet(f"{data_root}/sf0.001/word_lines.parquet")
