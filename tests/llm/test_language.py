@@ -25,3 +25,13 @@ def test_languages_are_learnt_from_whole_texts(spark):
     labelled = spark.createDataFrame([(f"{opening}{i} {words * 50}", lang) for i in range(20) for lang, words in own.items()], "text string, lang string")
     asked = spark.createDataFrame([(words, lang) for lang, words in own.items()], "text string, lang string")
     assert all(r.row.lang == r.lang_pred and r.score > 0.8 for r in language.identify_languages(asked, labelled).collect())
+
+
+def test_only_texts_are_sent_to_the_model_and_once(spark):
+    # invented texts
+    labelled = spark.createDataFrame([("zum gruss alle leute", "aa"), ("the cat sat down", "bb")], "text string, lang string")
+    asked = spark.createDataFrame([("the cat", "x" * 50), (None, "y"), ("12 34", "z")], "text string, note string")
+    found = language.identify_languages(asked, labelled).filter(F.col("lang_pred") != language.UNDETERMINED)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "MapInArrow" not in plan
+    assert [(r.row.note, r.lang_pred) for r in found.collect()] == [("x" * 50, "bb")]

@@ -17,9 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tideline.llm import characters
+from tideline.llm import characters, words
 from tideline.llm.words import mix
 
 #: Distinct texts in the training sample for each language, and characters taken from each.
@@ -30,7 +29,7 @@ UNDETERMINED = "und"
 SLOTS = 1 << 18
 SEQUENCE_WORDS = 48
 SWITCH_EVERY = 16
-#: Words that a training step works on at once; bounds its memory.
+#: Words that training and labelling work on at once; bounds their memory.
 STEP_WORDS = 512 * SEQUENCE_WORDS
 STEPS = 60
 _SIZES = (1, 2, 3, 4, 5)
@@ -202,26 +201,30 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     sample = (sample_texts(labelled).select("order", "lang", F.lower(spread_stretches(F.col("text"))).alias("text"))
               .toArrow().sort_by([("order", "ascending"), ("lang", "ascending")]))
     languages, weights, moves = train(sample["text"].to_pylist(), sample["lang"].to_pylist())
+    row = F.struct("*").alias("row")
+    if not languages:
+        return docs.select(row, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     model = docs.sparkSession.sparkContext.broadcast((languages, weights, moves))
 
-    def label(batches):
+    def label(texts: pa.Array) -> pa.Array:
         languages, weights, moves = model.value
-        for batch in batches:
-            best, share = [], []
-            letters = batch.column(2).to_numpy(zero_copy_only=False)
-            for piece in characters.pieces(batch.column(1)):
-                slots, owners = _spellings(piece)
-                chance = marginals(_word_scores(slots, owners, len(piece.lengths), weights)[piece.which], piece.bounds, moves)
+        best, share = [], []
+        for piece in characters.pieces(texts):
+            slots, owners = _spellings(piece)
+            scores = _word_scores(slots, owners, len(piece.lengths), weights)
+            for first, last in words._pieces(piece.bounds, STEP_WORDS):
+                bounds = piece.bounds[first : last + 1] - piece.bounds[first]
+                chance = marginals(scores[piece.which[piece.bounds[first] : piece.bounds[last]]], bounds, moves)
                 running = np.concatenate([np.zeros((1, len(languages))), np.cumsum(chance, 0)])
-                total = running[piece.bounds[1:]] - running[piece.bounds[:-1]]
-                known = letters[piece.first : piece.first + len(total)].astype(bool) & (total.sum(1) > 0)
+                total = running[bounds[1:]] - running[bounds[:-1]]
+                known = total.sum(1) > 0
                 best += [languages[i] if ok else UNDETERMINED for i, ok in zip(total.argmax(1), known, strict=True)]
                 share += np.where(known, total.max(1) / np.maximum(total.sum(1), 1e-9), 0.0).clip(0, 1).tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best, pa.string()), pa.array(share, pa.float64())], ["row", "lang_pred", "score"])
-
-    has_letter: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    texts = docs.select(F.struct("*").alias("row"), F.lower(F.col("text").cast("string")).alias("text"), has_letter.alias("letters"))
-    if not languages:
-        return texts.select("row", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    row = texts.schema["row"].dataType
-    return texts.mapInArrow(label, T.StructType().add("row", row).add("lang_pred", "string").add("score", "double"))
+        return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(share, pa.float64())], ["lang_pred", "score"])
+
+    # Only texts go to Python; the rest of a row stays with Spark.  A filter on the
+    # language must not run the model again, which Spark does for deterministic functions.
+    found = F.arrow_udf(label, "lang_pred string, score double").asNondeterministic()
+    text = F.col("text").cast("string")
+    return (docs.select(row, found(F.when(text.rlike(r"\p{L}"), F.lower(text))).alias("found"))
+            .select("row", "found.lang_pred", "found.score"))

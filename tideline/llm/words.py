@@ -45,11 +45,11 @@ def _grown(name: str, step: np.uint64, size: int) -> np.ndarray:
     return _powers[name]
 
 
-def _pieces(offsets: np.ndarray):
-    """Ranges of texts of about a megabyte, one text at least."""
+def _pieces(offsets: np.ndarray, size: int = _PIECE_BYTES):
+    """Ranges of texts of ``size`` together (about a megabyte), one text at least."""
     first, n = 0, len(offsets) - 1
     while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + _PIECE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), n)
         yield first, last
         first = last
