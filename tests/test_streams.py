@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from tideline import session
 from tideline.operators import readings as R
 from tideline.operators import words as W
 from tideline.plans import archive, sensors, words
@@ -113,6 +114,27 @@ def test_archive_replay_changes_nothing(spark, data_root, tmp_path, work):
     assert audit.agg(F.sum("rows")).first()[0] == recs.count()
 
 
+def test_archive_tables_take_copies_and_nulls_over_batches(spark, work):
+    def batch(*rows):
+        return spark.createDataFrame([
+            (None if k is None else bytearray(k, "utf-8"), None if v is None else bytearray(v, "utf-8"), "t", p, o,
+             datetime.datetime(2024, 5, day, 12, tzinfo=datetime.timezone.utc)) for k, v, p, o, day in rows], TOPIC_RECORD)
+
+    targets = [archive.archive_spec(f"{work}/{n}", session.table_name(work, n)) for n in ("one", "two")]
+    write = archive.fan_out(targets, f"{work}/audit")
+    first = batch(("k", "v", 0, 1, 1), ("k", "v", 0, 1, 1), (None, None, 0, 2, 1), ("", "", 1, 1, 2))
+    later = batch((None, None, 0, 2, 1), ("k", "new", 0, 3, 1), ("k", "new", 0, 3, 1), ("k", None, 1, 2, 3))
+    for batch_id, rows in ((0, first), (1, later), (1, later), (2, later.limit(0))):
+        write(rows, batch_id)
+    want = {("0-1", "k", "v", "2024-05-01"), ("0-2", None, None, "2024-05-01"), ("1-1", "", "", "2024-05-02"),
+            ("0-3", "k", "new", "2024-05-01"), ("1-2", "k", None, "2024-05-03")}
+    for spec in targets:
+        got = [tuple(r) for r in spark.table(spec.name).select("kafka_partition_offset", "kafka_key", "kafka_value", "partition_date").collect()]
+        assert len(got) == len(want) and set(got) == want
+    audit = spark.read.parquet(f"{work}/audit").select("batch_id", "partition", "first_offset", "last_offset", "rows")
+    assert {tuple(r) for r in audit.collect()} == {(0, 0, 1, 2, 3), (0, 1, 1, 1, 1), (1, 0, 2, 3, 3), (1, 1, 2, 2, 1)}
+
+
 def test_progress_audit_sums_over_batches(spark, data_root, tmp_path, work):
     recs, folder, files = sensor_feed(spark, data_root, tmp_path)
     publish(files, folder, "sensor_feed", 2)

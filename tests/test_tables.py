@@ -3,6 +3,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from tideline import session
+from tideline.operators import tables
 from tideline.operators.tables import TableSpec, delete, merge, overwrite, read_table, upsert
 
 SCHEMA = "id int, name string, ts date, seq long"
@@ -103,3 +104,17 @@ def test_merge_reads_only_touched_partitions(spark, work):
     files = scoped.inputFiles()
     assert files and all("ts=2010-01-02" in f for f in files)
     assert "PartitionFilters: [isnotnull(ts" in scoped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_laid_out_by_the_caller_are_not_moved_again(spark, work, monkeypatch):
+    spec = spec_for(work)
+    rows = frame(spark, [(1, "a", "2010-01-01", 0), (2, "b", "2010-01-02", 1)]).hint("rebalance", "ts")
+    merged, publish = [], tables._publish
+    monkeypatch.setattr(tables, "_publish", lambda spark, spec, df, *rest: (merged.append(df), publish(spark, spec, df, *rest)))
+    rows = tables.persist_rebalanced(rows)
+    upsert(spark, rows, spec, unique=True, laid_out=True)
+    upsert(spark, frame(spark, [(2, "c", "2010-01-02", 2), (3, None, "2010-01-02", 3)]), spec, unique=True, laid_out=True)
+    rows.unpersist()
+    assert sorted(map(str, stored(spark, spec))) == sorted(map(str, [(1, "a", "2010-01-01"), (2, "c", "2010-01-02"), (3, None, "2010-01-02")]))
+    for df in merged:
+        assert not df._jdf.queryExecution().optimizedPlan().toString().startswith("RebalancePartitions")

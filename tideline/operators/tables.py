Topic archive: lay out a batch by date once for all its tables

Symptom: topic_archive_two_tables moved every batch through the network once to remove copies and once more for each table it writes.
Evidence: over 2.3 million records it wrote 475 MB of shuffle, of which 2 x 158 MB were the same rows, already formatted as text, brought together by date.
Fix: the batch is brought together by date once, before its records become text, and kept for all tables; a merge then moves only rows that are stored already. A hot date is still split over several tasks. A date that gets more rows later may have a file more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 935 -> 1032 s, shuffle 5.31 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 26.30 -> 20.81 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 235 -> 537 MB; at 6 GB of input CPU 3590 -> 3012 s, shuffle 31.76 -> 14.02 GB, spill 0.00 -> 0.00 GB, read 158.26 -> 111.12 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 811 -> 660 s, shuffle 5.31 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 26.30 -> 20.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 537 MB.

@@ -167,6 +167,23 @@ def _ordered(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*_named([*data, *spec.partition_by]))
 
 
+def persist_rebalanced(df: DataFrame) -> DataFrame:
+    """Cache a frame that ends in a rebalance.
+
+    Spark splits and joins the parts of a cached shuffle only if told so;
+    otherwise a value with a large share of the rows stays in one task.
+    """
+    with _conf(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        return df.persist()
+
+
+def _lay_out(df: DataFrame, spec: TableSpec) -> DataFrame:
+    # Rebalancing on the partition columns writes each partition value from
+    # few tasks (few files) while AQE still splits a value that holds a large
+    # share of the rows.
+    return df.hint("rebalance", *spec.partition_by)
+
+
 def _publish(spark: SparkSession, spec: TableSpec, merged: DataFrame, token: str,
              touched: list[tuple] | None) -> None:
     """Replace the touched partitions (or the whole table) with ``merged``."""
@@ -184,15 +201,12 @@ def _publish_partitions(spark: SparkSession, spec: TableSpec, merged: DataFrame,
                         touched: list[tuple]) -> None:
     # A dynamic partition overwrite commits all partitions it wrote after
     # every task has finished reading, so ``merged`` may read the very
-    # partitions it replaces.  Rebalancing on the partition columns writes
-    # each partition value from few tasks (few files) while AQE still splits
-    # a value that holds a large share of the rows.  The partition values
-    # written are observed during the write (a set bounded by ``touched``).
+    # partitions it replaces.  The partition values written are observed
+    # during the write (a set bounded by ``touched``).
     seen = Observation(f"partitions_{uuid.uuid4().hex[:8]}")
     part_text = F.struct(*[F.col(c).cast("string").alias(c) for c in spec.partition_by])
     with _conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        (merged.hint("rebalance", *spec.partition_by)
-         .observe(seen, F.collect_set(part_text).alias("parts"))
+        (merged.observe(seen, F.collect_set(part_text).alias("parts"))
          .write.insertInto(_quote(spec.name), overwrite=True))
     written = {tuple(r) for r in (seen.get.get("parts") or [])}
     emptied = [values for values in touched if tuple(values) not in written]
@@ -336,7 +350,7 @@ def _delete_scope(old: DataFrame, deletes: DataFrame, spec: TableSpec):
 
 def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None,
           deletes: DataFrame | None = None, seq: str | None = None,
-          token: str | None = None, unique: bool = False) -> None:
+          token: str | None = None, unique: bool = False, laid_out: bool = False) -> None:
     """Apply one write: upsert ``upserts``, then remove the ``deletes`` keys.
 
     Upserts are reduced to one row per identity (greatest ``order_by``, then
@@ -347,7 +361,9 @@ def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None
     partitions that receive a row or lose one are read and rewritten, and
     the whole change is published with one overwrite.  ``unique=True``
     skips the per-identity reduction when the caller already guarantees one
-    row per identity.  The incoming rows are cached for the duration of the
+    row per identity.  ``laid_out=True`` is for upserts whose rows the caller
+    has rebalanced on the partition columns, say for several tables at once:
+    only stored rows are then moved.  The incoming rows are cached for the duration of the
     merge, since they are read several times; rows that the caller has cached
     stay cached.  A write without rows or deletes leaves the files alone.
     """
@@ -360,14 +376,14 @@ def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None
         if rows is not None and deletes is None and rows.isEmpty():
             create_table(spark, spec, _ordered(rows, spec).schema)
             return
-        _merge(spark, spec, rows, deletes, token)
+        _merge(spark, spec, rows, deletes, token, laid_out and deletes is None)
     finally:
         if rows is not None and not cached:
             rows.unpersist()
 
 
 def _merge(spark: SparkSession, spec: TableSpec, rows: DataFrame | None,
-           deletes: DataFrame | None, token: str | None) -> None:
+           deletes: DataFrame | None, token: str | None, laid_out: bool) -> None:
     if rows is not None:
         create_table(spark, spec, _ordered(rows, spec).schema)
     elif not spark.catalog.tableExists(_quote(spec.name)):
@@ -404,18 +420,21 @@ def _merge(spark: SparkSession, spec: TableSpec, rows: DataFrame | None,
         # null-safe, since a row may have no partition value
         new = rows.select(*[F.col(c).alias(f"__new_{c}") for c in spec.identity])
         same = [F.col(c).eqNullSafe(F.col(f"__new_{c}")) for c in spec.identity]
-        merged = merged.join(new, same, "left_anti").unionByName(rows)
+        merged = merged.join(new, same, "left_anti")
+        merged = (_lay_out(merged, spec) if laid_out else merged).unionByName(rows)
     if anywhere is not None:
         merged = merged.join(anywhere, list(spec.keys), "left_anti").select(*_named(old.columns))
     if exact is not None:
         merged = merged.join(exact, spec.identity, "left_anti").select(*_named(old.columns))
+    if spec.partition_by and not laid_out:
+        merged = _lay_out(merged, spec)
     _publish(spark, spec, merged, token, touched)
 
 
-def upsert(spark: SparkSession, df: DataFrame, spec: TableSpec,
-           seq: str | None = None, token: str | None = None, unique: bool = False) -> None:
+def upsert(spark: SparkSession, df: DataFrame, spec: TableSpec, seq: str | None = None,
+           token: str | None = None, unique: bool = False, laid_out: bool = False) -> None:
     """Add new identities and replace the whole stored row of existing ones."""
-    merge(spark, spec, upserts=df, seq=seq, token=token, unique=unique)
+    merge(spark, spec, upserts=df, seq=seq, token=token, unique=unique, laid_out=laid_out)
 
 
 def delete(spark: SparkSession, keys_df: DataFrame, spec: TableSpec,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideline import session
 from tideline.operators import readings as R
 from tideline.operators.messages import ENVELOPE_COLUMNS, append_suffix, archive_rows
-from tideline.operators.tables import TableSpec, read_table, upsert
+from tideline.operators.tables import TableSpec, persist_rebalanced, read_table, upsert
 from tideline.sinks.topics import write_topic
 from tideline.sources.topics import read_records, stream_records
 from tideline.streaming import progress
@@ -44,11 +44,13 @@ def fan_out(targets: list[TableSpec], audit_path: str | None = None):
         cached = batch.persist()
         # Copies of a record are exact copies.  Hash-partitioning the records
         # on their identity is the one shuffle the dedupe needs; the distinct
-        # and the envelope formatting then run inside each partition.
-        rows = archive_rows(cached.repartition(*RECORD_ID).distinct()).persist()
+        # then runs inside each partition.  The records left are brought
+        # together by date once for all targets, before they grow into text.
+        records = cached.repartition(*RECORD_ID).distinct().withColumn("date", F.to_date("timestamp"))
+        rows = persist_rebalanced(archive_rows(records.hint("rebalance", "date")))
         try:
             for spec in targets:
-                upsert(batch.sparkSession, rows, spec, token=f"batch-{batch_id}", unique=True)
+                upsert(batch.sparkSession, rows, spec, token=f"batch-{batch_id}", unique=True, laid_out=True)
             if audit_path:
                 (batch_audit(cached, batch_id).write.mode("overwrite")
                  .parquet(f"{audit_path}/batch={batch_id}"))
