@@ -116,5 +116,7 @@ def test_rows_laid_out_by_the_caller_are_not_moved_again(spark, work, monkeypatc
     upsert(spark, frame(spark, [(2, "c", "2010-01-02", 2), (3, None, "2010-01-02", 3)]), spec, unique=True, laid_out=True)
     rows.unpersist()
     assert sorted(map(str, stored(spark, spec))) == sorted(map(str, [(1, "a", "2010-01-01"), (2, "c", "2010-01-02"), (3, None, "2010-01-02")]))
-    for df in merged:
-        assert not df._jdf.queryExecution().optimizedPlan().toString().startswith("RebalancePartitions")
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in merged]
+    assert not any(p.startswith("RebalancePartitions") for p in plans)
+    # Only dates that hold rows already are compared with the new ones.
+    assert ["Join LeftAnti" in p for p in plans] == [False, True]

Topic archive: compare a batch only with dates that hold rows

Symptom: multi_topic_archive_audit shuffled the identities of all incoming records to compare them with an archive that had no rows on their dates.
Evidence: over 2.4 million records this moved 25 MB of identities for a comparison with nothing.
Fix: when a batch that is already laid out by date meets only empty dates, it is written without the comparison. Dates with stored rows are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 670 s, shuffle 3.86 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 15.04 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 269 -> 537 MB; at 6 GB of input CPU 3504 -> 3488 s, shuffle 23.04 -> 17.45 GB, spill 0.62 -> 0.62 GB, read 106.18 -> 73.70 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 736 -> 729 s, shuffle 3.86 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 15.03 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 269 -> 537 MB.

@@ -363,9 +363,10 @@ def merge(spark: SparkSession, spec: TableSpec, upserts: DataFrame | None = None
     skips the per-identity reduction when the caller already guarantees one
     row per identity.  ``laid_out=True`` is for upserts whose rows the caller
     has rebalanced on the partition columns, say for several tables at once:
-    only stored rows are then moved.  The incoming rows are cached for the duration of the
-    merge, since they are read several times; rows that the caller has cached
-    stay cached.  A write without rows or deletes leaves the files alone.
+    only stored rows are then moved, if there are any.  The incoming rows are
+    cached for the duration of the merge, since they are read several times;
+    rows that the caller has cached stay cached.  A write without rows or
+    deletes leaves the files alone.
     """
     rows = None
     if upserts is not None:
@@ -416,7 +417,11 @@ def _merge(spark: SparkSession, spec: TableSpec, rows: DataFrame | None,
         scope = _restrict(old, spec, touched)
 
     merged = scope
-    if rows is not None:
+    if laid_out and scope.isEmpty():
+        # A large write to new partitions has no stored row to be compared
+        # with, which would move the identities of all its rows.
+        merged = rows
+    elif rows is not None:
         # null-safe, since a row may have no partition value
         new = rows.select(*[F.col(c).alias(f"__new_{c}") for c in spec.identity])
         same = [F.col(c).eqNullSafe(F.col(f"__new_{c}")) for c in spec.identity]
