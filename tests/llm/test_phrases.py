@@ -1,9 +1,13 @@
 """Phrase mining against plain counting."""
 
+import random
 import re
 from collections import Counter
 
-from tideline.llm import phrases
+import numpy as np
+from pyspark.sql import functions as F
+
+from tideline.llm import bitmaps, phrases
 
 
 def expected(rows, least, top):
@@ -39,5 +43,26 @@ def test_phrases_equal_plain_counting(spark):
         assert got == expected(rows, least, top)
 
 
+def test_one_more_pass_finds_what_the_proposals_lack(spark, monkeypatch):
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("abcdefgh", [40, 20, 10, 8, 5, 3, 2, 1], k=40)) for _ in range(40)]
+    texts += ["p q r s t u " * 9, "p q r s t u " * 9, "", None, texts[0], texts[0]]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("language", F.xxhash64(F.lit("en"))).repartition(3)
+    counts = Counter(tuple(w[i : i + k]) for w in [(t or "").split() for t in texts] for k in range(1, 6) for i in range(len(w) - k + 1))
+    least = 12
+    want = sorted([sum(len((t or "").split()) for t in texts), *[n for n in counts.values() if n >= least]])
+    passes, count = [], phrases._count
+    monkeypatch.setattr(phrases, "_count", lambda *args: passes.append(args) or count(*args))
+    every, _ = phrases._mine(docs, least)
+    hashes = every.orderBy("hash")
+    assert sorted(r["n"] for r in every.collect()) == want
+    for share in (0, 2, 3):  # proposals: none, and some phrases without their parts or what they are part of
+        proposed = np.zeros(bitmaps.BITS // 64, np.int64) if not share else bitmaps.bitmap(hashes.filter(F.pmod(F.shiftright("hash", 3), F.lit(share)) == 0), "hash")
+        passes.clear()
+        got, _ = phrases._mine(docs, least, proposed)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, every.collect()))
+        assert len(passes) == 2
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0

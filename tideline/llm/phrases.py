@@ -3,9 +3,9 @@
 Toivonen's method finds every phrase of up to five words that occurs often
 enough.  A sample proposes phrases.  A pass over all documents counts them and
 their negative border exactly: the phrases not proposed whose two longest parts
-are.  If one of the border turns out to be frequent, another pass counts what
-then lies on the border, until nothing new is found.  So the sample decides how
-many passes are needed, never what is found.
+are.  If one of the border turns out to be frequent, a second pass counts every
+phrase that may be frequent because of it.  So the sample decides whether that
+pass is needed, never what is found.
 
 Phrases are counted by 64-bit hash and language; texts are only looked up for
 phrases that are frequent.
@@ -115,16 +115,20 @@ def _mine(docs: DataFrame, least: int, proposed: np.ndarray | None = None) -> tu
     ``proposed`` is a bitmap of phrases to start with.  Every part of a frequent
     phrase is frequent, so once a pass finds nothing that the bitmap lacks, no
     phrase is missing.  Where proposals fall short, the next pass looks at longer
-    phrases around the new ones too; there are few of them, and it spares a pass
-    for each length.
+    phrases around the new ones too, as there are few of them.  That pass is the
+    last: a frequent phrase that the first one didn't count holds one of the new
+    ones, and so do those of its parts that weren't counted either.  The bitmap
+    then lacks what the last pass found.
     """
     found = keep(_count(docs, proposed, None, False).filter(F.col("n") >= least), "phrases")
     bits = np.zeros(bitmaps.BITS // 64, np.int64) if proposed is None else proposed
-    last = found
+    deep, last = proposed is not None, found
     while (fresh := bitmaps.bitmap(last, "hash") & ~bits).any():
         bits = bits | fresh
-        last = keep(_count(docs, bits, fresh, proposed is not None).filter(F.col("n") >= least), "phrases")
+        last = keep(_count(docs, bits, fresh, deep).filter(F.col("n") >= least), "phrases")
         found = found.unionByName(last)
+        if deep:
+            break
     # a phrase counted by two passes has the same count in both
     return found.distinct(), bits
 
